@@ -1,0 +1,42 @@
+"""A table keyed by one column, upserted in batches and merged on read.
+
+Each write appends a batch folder (replaced if the batch is redone, so
+retries are idempotent).  Reading keeps, per key, the row with the greatest
+ordering value -- e.g. (broker time, partition, offset) -- so later writes
+replace earlier rows.  Writes never rewrite old data; the read is one
+aggregation with map-side partial aggregation, so a hot key costs no more
+than a cold one. 
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ORDER = "_order"
+
+
+class UpsertTable:
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.columns = list(columns)
+
+    def write(self, df: DataFrame, order: Column, batch_id: int) -> None:
+        """Upsert ``df``'s rows; ``order`` ranks versions of a key (greater wins)."""
+        rows = df.select(*self.columns, order.alias(ORDER))
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+
+    def read(self) -> DataFrame:
+        """One row per key: its latest version."""
+        log = self.spark.read.parquet(self.path)
+        data = [c for c in self.columns if c != self.key]
+        latest = log.groupBy(self.key).agg(F.max_by(F.struct(*data), F.col(ORDER)).alias("_row"))
+        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in data]).select(*self.columns)
+
+    def read_versions(self) -> DataFrame:
+        """Every written version, with its ordering value."""
+        return self.spark.read.parquet(self.path)
