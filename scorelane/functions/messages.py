@@ -7,7 +7,7 @@ expressions, so they run inside generated code on batch and streaming plans.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 # JSON options shared by parsing and encoding.  Non-numeric numbers (bare NaN)
 # are accepted when parsing, as the message producers emit them.
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ENCODE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
@@ -78,10 +79,8 @@ def agent_timestamp(clock: datetime | Column | None = None) -> Column:
         ts = clock
     else:
         if clock.tzinfo is None:
-            from datetime import timezone
-
             clock = clock.replace(tzinfo=timezone.utc)
-        epoch_us = int(clock.timestamp()) * 1_000_000 + clock.microsecond
+        epoch_us = (clock - _EPOCH) // timedelta(microseconds=1)
         ts = F.timestamp_micros(F.lit(epoch_us))
     return utc_iso_millis(ts)
 

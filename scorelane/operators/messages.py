@@ -118,6 +118,25 @@ def with_validity(parsed: DataFrame, spec: TopicSpec, valid_col: str = "_valid",
     return parsed.withColumn(valid_col, valid).withColumn(reason_col, reason)
 
 
+def _status(spec: TopicSpec, parsed: Column) -> Column:
+    """struct(valid, reason) of one parsed message, evaluated once per record.
+
+    The checks read the parsed struct through a lambda, so however many
+    fields they test, the JSON behind it is parsed a single time.
+    """
+
+    def check(p: Column) -> Column:
+        fields = {
+            name: utc_time_text(p.getField(name)) if (spec is TRIPS and name == "dt") else p.getField(name)
+            for name in spec.fields
+        }
+        valid = _is_valid(spec, fields)
+        reason = F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD))
+        return F.struct(valid.alias("valid"), reason.alias("reason"))
+
+    return F.transform(F.array(parsed), check).getItem(0)
+
+
 def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
     """Every record of the known topics with ``_valid`` and ``_reason``.
 
@@ -127,26 +146,9 @@ def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
     specs = list(specs)
     topic = F.col("topic")
     text = decode_payload("value")
-    staged = records.filter(topic.isin([s.topic for s in specs])).select(
-        *records.columns,
-        *[F.when(topic == s.topic, parse_json(text, s.schema)).alias(f"_p{i}") for i, s in enumerate(specs)],
-    )
-    valid_branches, reason_branches = [], []
-    for i, s in enumerate(specs):
-        fields = {
-            name: utc_time_text(F.col(f"_p{i}.{name}")) if (s is TRIPS and name == "dt") else F.col(f"_p{i}.{name}")
-            for name in s.fields
-        }
-        valid = _is_valid(s, fields)
-        valid_branches.append(F.when(topic == s.topic, valid))
-        reason_branches.append(
-            F.when(topic == s.topic, F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD)))
-        )
-    return staged.select(
-        *records.columns,
-        F.coalesce(*valid_branches).alias("_valid"),
-        F.coalesce(*reason_branches).alias("_reason"),
-    )
+    status = F.coalesce(*[F.when(topic == s.topic, _status(s, parse_json(text, s.schema))) for s in specs])
+    staged = records.filter(topic.isin([s.topic for s in specs])).select(*records.columns, status.alias("_st"))
+    return staged.select(*records.columns, F.col("_st.valid").alias("_valid"), F.col("_st.reason").alias("_reason"))
 
 
 def dead_letters(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:

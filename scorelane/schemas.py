@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "timestamp": T.TimestampType(), "binary": T.BinaryType(), "array<double>": T.ArrayType(T.DoubleType()),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from 'name type, name type, ...' over the few types used here."""
+    fields = []
+    for item in spec.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, _TYPES[dtype.lower()]))
+    return T.StructType(fields)
 
 
 # Clinical screening records as exported: nine cell scores 1..10 and the

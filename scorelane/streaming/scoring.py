@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from scorelane.schemas import _struct
 from scorelane.functions.messages import ENCODE_OPTIONS, agent_timestamp, location, vector_json
 from scorelane.operators import messages as msg
 from scorelane.sources import topics
@@ -97,9 +98,7 @@ def gbt_job(model) -> ScoringJob:
             F.col("_agent_timestamp").alias("agent_timestamp"), F.col("_location").alias("location"),
         ]
 
-    schema = T.StructType.fromDDL(
-        "Date STRING, Energy_restante DOUBLE, prediction DOUBLE, agent_timestamp STRING, location STRING"
-    )
+    schema = _struct("Date string, Energy_restante double, prediction double, agent_timestamp string, location string")
     return ScoringJob("stream_gbt", msg.ENERGY, model, cols, schema)
 
 
@@ -112,9 +111,7 @@ def kmeans_job(model) -> ScoringJob:
             vector_to_array("features").alias("features"), F.col("prediction"),
         ]
 
-    schema = T.StructType.fromDDL(
-        "dt TIMESTAMP, lat DOUBLE, lon DOUBLE, base STRING, features ARRAY<DOUBLE>, prediction INT"
-    )
+    schema = _struct("dt timestamp, lat double, lon double, base string, features array<double>, prediction int")
     return ScoringJob("stream_kmeans", msg.TRIPS, model, cols, schema, stamped=False)
 
 
