@@ -262,18 +262,21 @@ def read_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
 
 
-def run_streams(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Block until every query stops; if any fails, stop the others and raise its error."""
-    active = list(queries)
-    while any(q.isActive for q in active):
-        try:
-            spark.streams.awaitAnyTermination()
-        except Exception:
-            for q in active:
-                if q.isActive:
-                    q.stop()
-            raise
-        spark.streams.resetTerminated()
-    for q in active:
-        if q.exception() is not None:
-            raise q.exception()
+def run_streams(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Block until every query stops; as soon as one fails, stop the others and raise its error.
+
+    Waits on the given queries only, so failures of unrelated queries in the
+    same session play no part.
+    """
+    pending = list(queries)
+    while pending:
+        for q in list(pending):
+            try:
+                finished = q.awaitTermination(poll_seconds)
+            except Exception:
+                for other in queries:
+                    if other.isActive:
+                        other.stop()
+                raise
+            if finished:
+                pending.remove(q)
