@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelane import schemas
+from scorelane import schemas, storage
 from scorelane.models import estimators, inspect
 from scorelane.operators import cleaning, evaluation, features, scoring, splits
 from scorelane.plans.registry import get_model, model_dir
@@ -258,17 +258,15 @@ def score_with_model(model, rows: DataFrame) -> DataFrame:
 
 
 def batch_score_clinical_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Score every cleaned record with the saved logistic model and write the table at ``out_path``."""
+    """Score every cleaned record with the saved logistic model and write the table as the new folder ``out_path``."""
     model = logistic_model(spark, data_dir)
-    score_with_model(model, scorable(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    storage.write_new(spark, score_with_model(model, scorable(spark, data_dir)), out_path)
     return spark.read.parquet(out_path)
 
 
 def batch_score_clinical(spark: SparkSession, data_dir: str) -> DataFrame:
-    from scorelane import storage
-
-    out = storage.workspace(spark, "tables", storage.fingerprint(spark, f"{data_dir.rstrip('/')}/{TABLE}.parquet"), "clinical_scores")
-    return batch_score_clinical_to(spark, data_dir, out)
+    """Score every cleaned record into a new table under the shared folder."""
+    return batch_score_clinical_to(spark, data_dir, storage.fresh_dir(spark, "clinical-scores"))
 
 
 def _evaluate(model, split: DataFrame) -> DataFrame:

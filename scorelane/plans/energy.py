@@ -90,16 +90,16 @@ def score_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score_energy_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Score every valid reading with the saved model and write the table at ``out_path``."""
+    """Score every valid reading with the saved model and write the table as the new folder ``out_path``."""
     model = gbt_model(spark, data_dir)
     scored = model.transform(scorable(readings(spark, data_dir)))
-    scored.select(*schemas.ENERGY.fieldNames(), "prediction").write.mode("overwrite").parquet(out_path)
+    storage.write_new(spark, scored.select(*schemas.ENERGY.fieldNames(), "prediction"), out_path)
     return spark.read.parquet(out_path)
 
 
 def batch_score_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = storage.workspace(spark, "tables", storage.fingerprint(spark, table_path(data_dir, TABLE)), "energy_scores")
-    return batch_score_energy_to(spark, data_dir, out)
+    """Score every valid reading into a new table under the shared folder."""
+    return batch_score_energy_to(spark, data_dir, storage.fresh_dir(spark, "energy-scores"))
 
 
 def evaluate_gbt_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

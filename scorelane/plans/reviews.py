@@ -7,6 +7,8 @@ table keyed by review id that writers upsert and readers see merged.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,12 +84,18 @@ def score_reviews(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*COLUMNS)
 
 
-def batch_score_reviews_to(spark: SparkSession, data_dir: str, table_dir: str, batch_id: int = 0) -> DataFrame:
-    """Score every review and upsert the results by review id into the table at ``table_dir``."""
+def batch_score_reviews_to(spark: SparkSession, data_dir: str, table_dir: str, run_id: int | None = None) -> DataFrame:
+    """Score every review and upsert the results by review id into the table at ``table_dir``.
+
+    Each run adds one batch numbered by ``run_id`` (default: the run's start
+    time in milliseconds), so a later run's rows win and a rerun leaves the
+    same table.
+    """
+    run_id = int(time.time() * 1000) if run_id is None else run_id
     table = UpsertTable(spark, table_dir, "_id", COLUMNS)
     scored = score_reviews(review_model(spark, data_dir), reviews(spark, data_dir))
-    # Repeated ids are identical copies, so any version may win; the batch id orders reruns.
-    table.write(scored, F.struct(F.lit(batch_id).cast("bigint").alias("run")), batch_id)
+    # Repeated ids are identical copies, so any of them may stand for the id.
+    table.write(scored, F.struct(F.lit(run_id).cast("bigint").alias("run")), run_id)
     return table.read()
 
 

@@ -99,16 +99,16 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_assign_trips_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Tag every valid pickup with its saved-model cluster and write the table at ``out_path``."""
+    """Tag every valid pickup with its saved-model cluster and write the table as the new folder ``out_path``."""
     model = kmeans_model(spark, data_dir, BATCH_K)
     tagged = model.transform(usable(conform(spark, data_dir)))
-    tagged.select(*schemas.TRIP.fieldNames(), "prediction").write.mode("overwrite").parquet(out_path)
+    storage.write_new(spark, tagged.select(*schemas.TRIP.fieldNames(), "prediction"), out_path)
     return spark.read.parquet(out_path)
 
 
 def batch_assign_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = storage.workspace(spark, "tables", storage.fingerprint(spark, table_path(data_dir, TABLE)), "trip_clusters")
-    return batch_assign_trips_to(spark, data_dir, out)
+    """Tag every valid pickup into a new table under the shared folder."""
+    return batch_assign_trips_to(spark, data_dir, storage.fresh_dir(spark, "trip-clusters"))
 
 
 def evaluate_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Saving and loading models, one directory per model.
-
-A save replaces an earlier save of a model at the same path, but refuses a
-path that holds anything else -- in particular a parent folder of other
-saved models, which an overwrite would delete.
+"""Saving and loading models.
+
+A model path is a model home: each save adds a complete version folder
+(``v-<time>-<id>``) and loading takes the newest one, so a new save
+supersedes an earlier one without deleting anything.  A save is refused when
+the path holds anything other than versions of one model -- in particular a
+parent folder of other models.  Plain MLlib saves (a folder with
+``metadata/``) load as they are.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from scorelane import storage
 
+VERSION_PREFIX = "v-"
+
 
 class ModelPathError(RuntimeError):
     """The target directory holds other models or files."""
@@ -24,27 +30,38 @@ def _is_model_dir(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path.rstrip('/')}/metadata")
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folder names of a model home, oldest first."""
+    return sorted(n for n, is_dir in storage.list_dir(spark, path) if is_dir and n.startswith(VERSION_PREFIX))
+
+
 def can_save(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is missing, empty, or holds exactly one earlier model save."""
+    """True when ``path`` is missing, empty, or a model home holding only versions of its model."""
     if not storage.exists(spark, path):
         return True
-    entries = storage.list_dir(spark, path)
+    entries = [(n, d) for n, d in storage.list_dir(spark, path) if not n.startswith((".", "_"))]
     if not entries:
         return True
-    own = {"metadata", "stages", "data", "treesMetadata"}
-    return _is_model_dir(spark, path) and all(name in own or name.startswith(".") or name.startswith("_") for name, _ in entries)
+    if _is_model_dir(spark, path):
+        return False
+    return all(d and n.startswith(VERSION_PREFIX) and _is_model_dir(spark, f"{path}/{n}") for n, d in entries)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Persist ``model`` (with its feature list) at ``path``, replacing an earlier model there.
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save ``model`` (with its feature list) as the newest version at ``path``; returns the version folder.
 
-    Raises ``ModelPathError``, leaving the disk unchanged, when ``path`` or a
-    folder below it holds another model's files or anything that is not a
-    model save.
+    Raises ``ModelPathError``, writing nothing, when ``path`` holds other
+    models or files.
     """
+    path = path.rstrip("/")
     if not can_save(spark, path):
-        raise ModelPathError(f"refusing to overwrite {path}: it holds other models or files")
-    model.write().overwrite().save(path)
+        raise ModelPathError(f"refusing to save into {path}: it holds other models or files")
+    version = f"{VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    staging = f"{path}/_staging/{version}"
+    model.write().save(staging)
+    if not storage.rename(spark, staging, f"{path}/{version}"):
+        raise ModelPathError(f"could not move the model into {path}/{version}")
+    return f"{path}/{version}"
 
 
 def try_save_model(spark: SparkSession, model: PipelineModel, path: str) -> bool:
@@ -56,8 +73,11 @@ def try_save_model(spark: SparkSession, model: PipelineModel, path: str) -> bool
         return False
 
 
-def load_model(spark: SparkSession, path: str):
-    """Load a saved model of any kind: a pipeline, or a bare MLlib model."""
+def has_model(spark: SparkSession, path: str) -> bool:
+    return _is_model_dir(spark, path) or bool(versions(spark, path))
+
+
+def _load_dir(spark: SparkSession, path: str):
     meta = storage.read_text(spark, f"{path.rstrip('/')}/metadata/part-00000")
     cls = json.loads(meta.splitlines()[0])["class"] if meta else "org.apache.spark.ml.PipelineModel"
     if cls.endswith("PipelineModel"):
@@ -71,19 +91,20 @@ def load_model(spark: SparkSession, path: str):
     raise ValueError(f"unknown model class {cls} at {path}")
 
 
-def ensure_model(spark: SparkSession, path: str, train):
-    """Load the model at ``path``; when there is none, train it, save it, and load it back.
-
-    ``train()`` returns the fitted model.  The save goes to a staging folder
-    first and is renamed into place, so a reader never sees half a model.
-    """
+def load_model(spark: SparkSession, path: str):
+    """Load a model of any kind: the newest version of a model home, or a plain MLlib save."""
+    path = path.rstrip("/")
     if _is_model_dir(spark, path):
+        return _load_dir(spark, path)
+    found = versions(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return _load_dir(spark, f"{path}/{found[-1]}")
+
+
+def ensure_model(spark: SparkSession, path: str, train):
+    """Load the model at ``path``; when there is none, train it, save it, and load it back."""
+    if has_model(spark, path):
         return load_model(spark, path)
-    model = train()
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    model.write().save(staging)
-    if not storage.rename(spark, staging, path):
-        storage.delete_own(spark, staging)
-        if not _is_model_dir(spark, path):
-            raise ModelPathError(f"could not move the model into {path}")
+    save_model(spark, train(), path)
     return load_model(spark, path)

@@ -111,9 +111,9 @@ def read_records_stream(
 def write_records(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
     """Publish a micro-batch (or a batch run) of ``value`` rows, with optional ``key``.
 
-    Folder sinks write one sub-folder per batch id and replace it when the
-    batch is redone, so replays after a failure add no duplicates.  Kafka
-    sinks are at least once.
+    Folder sinks write one sub-folder per batch id, once: a batch redone
+    after a failure finds its folder complete and adds nothing, so replays
+    add no duplicates.  Kafka sinks are at least once.
     """
     cols = [F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value")]
@@ -121,7 +121,7 @@ def write_records(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
     if sink.kind == "kafka":
         out.write.format("kafka").options(**sink.options).option("topic", sink.topic).save()
         return
-    out.write.mode("overwrite").parquet(f"{sink.path.rstrip('/')}/batch={int(batch_id)}")
+    storage.write_once(out.sparkSession, out, f"{sink.path.rstrip('/')}/batch={int(batch_id)}")
 
 
 def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:
@@ -130,5 +130,5 @@ def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:
 
 
 def write_table_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of rows to a folder table, replacing that batch if it is redone."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
+    """Write one batch of rows to a folder table, once per batch id."""
+    storage.write_once(df.sparkSession, df, f"{path.rstrip('/')}/batch={int(batch_id)}")

@@ -1,7 +1,7 @@
 """A table keyed by one column, upserted in batches and merged on read.
 
-Each write appends a batch folder (replaced if the batch is redone, so
-retries are idempotent).  Reading keeps, per key, the row with the greatest
+Each write adds a batch folder, once per batch id, so a redone batch adds
+nothing and no write ever replaces or removes data.  Reading keeps, per key, the row with the greatest
 ordering value -- e.g. (broker time, partition, offset) -- so later writes
 replace earlier rows.  Writes never rewrite old data; the read is one
 aggregation with map-side partial aggregation, so a hot key costs no more
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane import storage
+
 ORDER = "_order"
 
 
@@ -28,7 +30,7 @@ class UpsertTable:
     def write(self, df: DataFrame, order: Column, batch_id: int) -> None:
         """Upsert ``df``'s rows; ``order`` ranks versions of a key (greater wins)."""
         rows = df.select(*self.columns, order.alias(ORDER))
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        storage.write_once(self.spark, rows, f"{self.path}/batch={int(batch_id)}")
 
     def read(self) -> DataFrame:
         """One row per key: its latest version."""

@@ -86,9 +86,36 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, q))
 
 
+def write_once(spark: SparkSession, df, target: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` as the folder ``target`` unless a complete one is already there.
+
+    The data goes to a hidden staging folder first and is renamed into place,
+    so readers never see a partial folder and nothing already written is
+    replaced or removed.  Returns False when ``target`` already existed: a
+    redone batch keeps its first complete write.
+    """
+    target = target.rstrip("/")
+    if exists(spark, target):
+        return False
+    parent, name = target.rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(staging)
+    if exists(spark, target) or not rename(spark, staging, target):
+        delete_own(spark, staging)
+        return False
+    return True
+
+
+def write_new(spark: SparkSession, df, target: str, fmt: str = "parquet") -> None:
+    """Write ``df`` as the new folder ``target``; an existing folder is never replaced."""
+    if not write_once(spark, df, target, fmt):
+        raise FileExistsError(f"{target} already exists; write results to a new location")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it already exists."""
     p, fs = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
