@@ -150,3 +150,16 @@ def test_review_table_keeps_latest_record_per_id(spark, tiny):
         want = latest[r["_id"]][1]
         assert (r["overall"], r["summary"], r["reviewText"], r["label"]) == (want["overall"], want["summary"], want["reviewText"], want["label"])
         assert r["prediction"] in (0.0, 1.0)
+
+
+def test_processing_time_is_one_per_micro_batch(spark, tiny, scratch):
+    job = jobs.build_job(spark, tiny, "stream_logistic")
+    log_dir, paths = f"{scratch}/log", jobs.RunPaths(f"{scratch}/run")
+    records = _log(spark, tiny, job.spec.topic)
+    for i, part in enumerate(records.randomSplit([0.5, 0.5], 3)):
+        _stage(spark, part, log_dir, f"p{i}")
+    source = topics.TopicSource(topic=job.spec.topic, kind="files", path=log_dir, max_files_per_trigger=1)
+    jobs.start_topic_stream(spark, job, source, paths).awaitTermination()
+    stamped = spark.read.parquet(paths.out).select("batch", F.get_json_object(F.col("value").cast("string"), "$.agent_timestamp").alias("t"))
+    per_batch = stamped.groupBy("batch").agg(F.countDistinct("t").alias("n")).collect()
+    assert len(per_batch) >= 2 and all(r["n"] == 1 for r in per_batch)
