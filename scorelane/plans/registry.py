@@ -11,7 +11,7 @@ from scorelane.sources.tables import table_path
 
 def model_dir(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
     """The model folder for ``name`` trained on ``table`` of ``data_dir``."""
-    return storage.workspace(spark, "models", storage.fingerprint(spark, table_path(data_dir, table)), name)
+    return storage.workspace(spark, "registry", storage.fingerprint(spark, table_path(data_dir, table)), name)
 
 
 def get_model(spark: SparkSession, path: str, train):
