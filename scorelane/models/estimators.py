@@ -33,10 +33,26 @@ GBT_PARAMS = dict(
 KMEANS_PARAMS = dict(maxIter=5, tol=1e-4, initMode="k-means||", initSteps=2, seed=-1689246527, distanceMeasure="euclidean")
 
 
+def fit_on_cached(train: DataFrame, features: Sequence[str], estimator, keep: Sequence[str] = ()) -> PipelineModel:
+    """Assemble the features once, keep those rows in memory for the iterations, fit, release.
+
+    Iterative fits pass over their input many times; without this each pass
+    would re-read and re-clean the source.  Only the feature vector and the
+    ``keep`` columns (label) are cached.
+    """
+    assemble = assembler(features)
+    rows = assemble.transform(train).select("features", *keep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = estimator.fit(rows)
+    finally:
+        rows.unpersist()
+    return PipelineModel(stages=[assemble, fitted])
+
+
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str, **overrides) -> PipelineModel:
     """Binary elastic-net logistic regression on standardised features."""
     lr = LogisticRegression(featuresCol="features", labelCol=label, **{**LOGISTIC_PARAMS, **overrides})
-    return Pipeline(stages=[assembler(features), lr]).fit(train)
+    return fit_on_cached(train, features, lr, [label])
 
 
 def fit_mlp(train: DataFrame, features: Sequence[str], label: str, layers: Sequence[int] = MLP_LAYERS, **overrides) -> PipelineModel:
@@ -44,13 +60,13 @@ def fit_mlp(train: DataFrame, features: Sequence[str], label: str, layers: Seque
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=label, layers=list(layers), **{**MLP_PARAMS, **overrides}
     )
-    return Pipeline(stages=[assembler(features), mlp]).fit(train)
+    return fit_on_cached(train, features, mlp, [label])
 
 
 def fit_gbt(train: DataFrame, features: Sequence[str], label: str, **overrides) -> PipelineModel:
     """Gradient-boosted regression trees with squared loss."""
     gbt = GBTRegressor(featuresCol="features", labelCol=label, **{**GBT_PARAMS, **overrides})
-    return Pipeline(stages=[assembler(features), gbt]).fit(train)
+    return fit_on_cached(train, features, gbt, [label])
 
 
 def nearest_centre_sql(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
@@ -78,13 +94,8 @@ def fit_kmeans(train: DataFrame, features: Sequence[str], k: int, **overrides) -
     stable across refits that find the same centres.  The assembled training
     rows are kept in memory for the iterations and released afterwards.
     """
-    assemble = assembler(features)
-    points = assemble.transform(train).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        km = KMeans(featuresCol="features", predictionCol="_raw_cluster", k=k, **{**KMEANS_PARAMS, **overrides})
-        km_model = km.fit(points)
-    finally:
-        points.unpersist()
+    km = KMeans(featuresCol="features", predictionCol="_raw_cluster", k=k, **{**KMEANS_PARAMS, **overrides})
+    assemble, km_model = fit_on_cached(train, features, km).stages
     centres = ordered_centres([c.tolist() for c in km_model.clusterCenters()])
     renumber = SQLTransformer(
         statement=f"SELECT *, CAST({nearest_centre_sql(features, centres)} AS INT) AS prediction FROM __THIS__"
@@ -108,6 +119,6 @@ def fit_text_classifier(train: DataFrame, text: str, label: str, **overrides) ->
     tokens = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_GAPS, gaps=True, toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=REVIEW_HASH_FEATURES)
     idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
-    params = dict(maxIter=100, regParam=0.01, elasticNetParam=0.0, family="binomial", standardization=False)
+    params = dict(maxIter=100, tol=1e-4, regParam=0.01, elasticNetParam=0.0, family="binomial", standardization=False)
     lr = LogisticRegression(featuresCol="features", labelCol=label, **{**params, **overrides})
     return Pipeline(stages=[to_text, tokens, tf, idf, lr]).fit(train)
