@@ -1,11 +1,18 @@
 """A table keyed by one column, upserted in batches and merged on read.
 
-Each write adds a batch folder, once per batch id, so a redone batch adds
-nothing and no write ever replaces or removes data.  Reading keeps, per key, the row with the greatest
-ordering value -- e.g. (broker time, partition, offset) -- so later writes
-replace earlier rows.  Writes never rewrite old data; the read is one
+Layout under the table's folder:
+
+* ``log/batch=<id>/`` -- the rows of one write, written once per batch id,
+  so a redone batch adds nothing and no write replaces or removes data;
+* ``snapshots/upto=<id>/`` -- the merged view of every batch up to ``id``.
+
+Reading takes the newest snapshot plus only the log batches after it (a
+partition filter, so older batch folders are not scanned) and keeps, per
+key, the row with the greatest ordering value -- e.g. (broker time,
+partition, offset) -- so later writes replace earlier rows.  The merge is one
 aggregation with map-side partial aggregation, so a hot key costs no more
-than a cold one. 
+than a cold one.  ``compact`` writes a new snapshot, bounding read cost by
+the data written since the last one rather than by the table's history.
 """
 
 from __future__ import annotations
@@ -27,18 +34,64 @@ class UpsertTable:
         self.key = key
         self.columns = list(columns)
 
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.log_path) or storage.exists(self.spark, self.snapshot_path)
+
     def write(self, df: DataFrame, order: Column, batch_id: int) -> None:
         """Upsert ``df``'s rows; ``order`` ranks versions of a key (greater wins)."""
         rows = df.select(*self.columns, order.alias(ORDER))
-        storage.write_once(self.spark, rows, f"{self.path}/batch={int(batch_id)}")
+        storage.write_once(self.spark, rows, f"{self.log_path}/batch={int(batch_id)}")
+
+    def _ids(self, folder: str, prefix: str) -> list[int]:
+        return sorted(int(n[len(prefix):]) for n, is_dir in storage.list_dir(self.spark, folder) if is_dir and n.startswith(prefix))
+
+    def _latest_snapshot(self, upto: int | None = None) -> int | None:
+        ids = [i for i in self._ids(self.snapshot_path, "upto=") if upto is None or i <= upto]
+        return ids[-1] if ids else None
+
+    def read_versions(self, upto: int | None = None) -> DataFrame:
+        """The rows to merge -- the newest snapshot and every later write (up to batch ``upto``) -- with their ordering values."""
+        snap = self._latest_snapshot(upto)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(f"{self.snapshot_path}/upto={snap}"))
+        if storage.exists(self.spark, self.log_path):
+            log = self.spark.read.parquet(self.log_path)
+            if snap is not None:
+                log = log.filter(F.col("batch") > snap)
+            if upto is not None:
+                log = log.filter(F.col("batch") <= upto)
+            parts.append(log.drop("batch"))
+        if not parts:
+            raise FileNotFoundError(f"no table at {self.path}")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        """Per key, the version with the greatest ordering value (ordering kept)."""
+        data = [c for c in self.columns if c != self.key]
+        latest = versions.groupBy(self.key).agg(F.max_by(F.struct(*data, F.col(ORDER)), F.col(ORDER)).alias("_row"))
+        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in [*data, ORDER]])
 
     def read(self) -> DataFrame:
         """One row per key: its latest version."""
-        log = self.spark.read.parquet(self.path)
-        data = [c for c in self.columns if c != self.key]
-        latest = log.groupBy(self.key).agg(F.max_by(F.struct(*data), F.col(ORDER)).alias("_row"))
-        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in data]).select(*self.columns)
+        return self._merge(self.read_versions()).select(*self.columns)
 
-    def read_versions(self) -> DataFrame:
-        """Every written version, with its ordering value."""
-        return self.spark.read.parquet(self.path)
+    def compact(self) -> int | None:
+        """Write the merged view of every batch so far as a new snapshot; returns its last batch id."""
+        batches = self._ids(self.log_path, "batch=")
+        if not batches or batches[-1] == self._latest_snapshot():
+            return None
+        upto = batches[-1]
+        storage.write_once(self.spark, self._merge(self.read_versions(upto)), f"{self.snapshot_path}/upto={upto}")
+        return upto

@@ -176,13 +176,14 @@ def review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     that arrived since.
     """
     fp = storage.fingerprint(spark, table_path(data_dir, "broker_records"), table_path(data_dir, reviews.TABLE))
-    root = storage.workspace(spark, "tables", fp, "review_table")
+    root = storage.workspace(spark, "tables", fp, "review-upserts")
     paths = RunPaths(f"{root}/stream")
     table_dir = f"{root}/data"
     start_review_table_stream(spark, data_dir, table_dir, paths).awaitTermination()
-    if not storage.exists(spark, table_dir):
+    table = UpsertTable(spark, table_dir, "_id", reviews.COLUMNS)
+    if not table.exists():
         return spark.createDataFrame([], scoring.review_job(None).schema)
-    return UpsertTable(spark, table_dir, "_id", reviews.COLUMNS).read()
+    return table.read()
 
 
 def stream_reviews_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,14 +167,21 @@ class PublishSink:
 
 @dataclass
 class UpsertSink:
-    """Upsert scored rows into a keyed table; the latest record of a key wins."""
+    """Upsert scored rows into a keyed table; the latest record of a key wins.
+
+    Every ``compact_every`` micro-batches the table folds its log into a new
+    snapshot, so reads stay proportional to recent writes.
+    """
 
     table: UpsertTable
     order: tuple[str, ...] = ("timestamp", "partition", "offset")
     carry: tuple[str, ...] = field(default=("timestamp", "partition", "offset"))
+    compact_every: int = 100
 
     def write(self, scored: DataFrame, batch_id: int) -> None:
         self.table.write(scored, F.struct(*[F.col(c) for c in self.order]), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact()
 
 
 # ---- the stream ---------------------------------------------------------------

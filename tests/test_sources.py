@@ -92,3 +92,22 @@ def test_preview_is_first_rows_in_order(spark, odd):
     key = lambda r: tuple((v is not None, v if v is not None else 0) for v in r)
     want = sorted((tuple(r.values()) for r in src), key=key)[:5]
     assert [key(g) for g in got] == [key(w) for w in want]
+
+
+def test_upsert_table_merges_and_compacts(spark, scratch):
+    from scorelane.sources.upsert import UpsertTable
+
+    t = UpsertTable(spark, scratch, "k", ["k", "v"])
+    # Made-up versions: key b is rewritten later, key c only after the first snapshot.
+    t.write(spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("b", 2, 0)], "k string, v int, o int"), F.struct("o"), 0)
+    t.write(spark.createDataFrame([("b", 3, 5)], "k string, v int, o int"), F.struct("o"), 1)
+    t.write(spark.createDataFrame([("b", 9, 5)], "k string, v int, o int"), F.struct("o"), 1)  # a redone batch adds nothing
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 3)]
+    assert t.compact() == 1 and t.compact() is None
+    t.write(spark.createDataFrame([("c", 7, 0), ("a", 2, 0)], "k string, v int, o int"), F.struct("o"), 2)
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 3), ("c", 7)]
+    t.write(spark.createDataFrame([("a", 4, 2)], "k string, v int, o int"), F.struct("o"), 3)
+    assert t.compact() == 3
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 4), ("b", 3), ("c", 7)]
+    plan = t.read()._jdf.queryExecution().executedPlan().toString()
+    assert "upto=3" in plan
