@@ -52,6 +52,35 @@ class TopicSink:
     options: dict = field(default_factory=dict)
 
 
+def kafka_source(
+    servers: str,
+    topic: str,
+    group_id: str | None = None,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    **extra: str,
+) -> TopicSource:
+    """A Kafka topic source with its consumer options spelled the way the connector reads them.
+
+    The consumer group goes in ``kafka.group.id``: a bare ``group.id`` is not
+    passed to the consumer.  ``max_offsets_per_trigger`` caps a micro-batch;
+    ``min_partitions`` splits large topic partitions over more tasks.
+    """
+    options = {"kafka.bootstrap.servers": servers, **extra}
+    if group_id:
+        options["kafka.group.id"] = group_id
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        options["minPartitions"] = str(int(min_partitions))
+    return TopicSource(topic=topic, kind="kafka", options=options)
+
+
+def kafka_sink(servers: str, topic: str, **extra: str) -> TopicSink:
+    """A Kafka topic sink (at least once)."""
+    return TopicSink(topic=topic, kind="kafka", options={"kafka.bootstrap.servers": servers, **extra})
+
+
 def _file_reader(reader, source: TopicSource):
     reader = reader.schema(schemas.BROKER_RECORD)
     if source.glob:

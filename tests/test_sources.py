@@ -111,3 +111,16 @@ def test_upsert_table_merges_and_compacts(spark, scratch):
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 4), ("b", 3), ("c", 7)]
     plan = t.read()._jdf.queryExecution().executedPlan().toString()
     assert "upto=3" in plan
+
+
+def test_kafka_options_reach_the_consumer():
+    src = topics.kafka_source("broker:9092", "tumour_screening", group_id="scorers", max_offsets_per_trigger=10000, min_partitions=64)
+    assert src.kind == "kafka" and src.topic == "tumour_screening"
+    assert src.options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "scorers",
+        "maxOffsetsPerTrigger": "10000",
+        "minPartitions": "64",
+    }
+    assert "group.id" not in src.options
+    assert topics.kafka_sink("broker:9092", "scored").options == {"kafka.bootstrap.servers": "broker:9092"}
