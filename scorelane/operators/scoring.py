@@ -31,6 +31,32 @@ def logistic_scores(df: DataFrame, terms: Sequence[tuple[str, float]], keep: Seq
     )
 
 
+def _dense(inputs: Column, weights: list[list[float]], biases: list[float], sigmoid: bool) -> Column:
+    """One layer on an ``array<double>`` of activations: W x + b, optionally through a sigmoid."""
+    units = F.array(
+        *[
+            F.struct(F.array(*[F.lit(float(w)) for w in row]).alias("w"), F.lit(float(b)).alias("b"))
+            for row, b in zip(weights, biases)
+        ]
+    )
+
+    def unit(u: Column) -> Column:
+        z = u["b"] + F.aggregate(F.zip_with(u["w"], inputs, lambda w, a: w * a), F.lit(0.0), lambda acc, v: acc + v)
+        return _sigmoid(z) if sigmoid else z
+
+    return F.transform(units, unit)
+
+
+def _forward(x: Column, layers: list[tuple[list[list[float]], list[float]]]) -> Column:
+    """The network's output array; each layer is computed once and bound for the next one."""
+    weights, biases = layers[0]
+    last = len(layers) == 1
+    out = _dense(x, weights, biases, sigmoid=not last)
+    if last:
+        return out
+    return F.transform(F.array(out), lambda h: _forward(h, layers[1:])).getItem(0)
+
+
 def mlp_scores(
     df: DataFrame,
     features: Sequence[str],
@@ -41,31 +67,27 @@ def mlp_scores(
     """Forward pass of a sigmoid network with a softmax output.
 
     ``weights`` are (layer, unit, input, weight) rows, input -1 being the
-    bias.  Each layer is one projection over the previous layer's columns.
+    bias.  The whole pass is one expression in which each layer's
+    activations are computed once, so filters on the scores stay small.
     Outputs raw0..raw(n-1), the last-class probability and the argmax
     prediction (ties to the lower class).
     """
     w = {(l, u, i): v for l, u, i, v in weights}
-    cur = list(features)
-    out = df.select(*keep, *[F.col(c).alias(f"_a0_{j}") for j, c in enumerate(cur)])
-    n_layers = len(layers) - 1
-    for layer in range(1, n_layers + 1):
+    spec = []
+    for layer in range(1, len(layers)):
         n_in, n_out = layers[layer - 1], layers[layer]
-        cols = []
-        for u in range(n_out):
-            z = F.lit(w[(layer, u, -1)])
-            for i in range(n_in):
-                z = z + F.lit(w[(layer, u, i)]) * F.col(f"_a{layer - 1}_{i}")
-            cols.append((z if layer == n_layers else _sigmoid(z)).alias(f"_a{layer}_{u}"))
-        out = out.select(*keep, *cols)
-    raws = [F.col(f"_a{n_layers}_{u}") for u in range(layers[-1])]
+        spec.append(([[w[(layer, u, i)] for i in range(n_in)] for u in range(n_out)], [w[(layer, u, -1)] for u in range(n_out)]))
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    out = df.select(*keep, _forward(x, spec).alias("_raw"))
+    n = layers[-1]
+    raws = [F.col("_raw").getItem(u) for u in range(n)]
     top = F.greatest(*raws)
     denom = sum((F.exp(r - top) for r in raws[1:]), F.exp(raws[0] - top))
     prob = F.exp(raws[-1] - top) / denom
     pred = F.lit(0.0)
-    for u in range(len(raws) - 1, 0, -1):
+    for u in range(n - 1, 0, -1):
         best = F.lit(True)
-        for v in range(len(raws)):
+        for v in range(n):
             if v < u:
                 best = best & (raws[u] > raws[v])
             elif v > u:
