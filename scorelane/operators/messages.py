@@ -3,7 +3,7 @@
 Every topic carries flat JSON objects of one fixed shape.  A ``TopicSpec``
 names the topic, its schema and the fields a scoring job needs.  Parsing is
 one ``from_json`` per record; validity and the dead-letter reason are read
-from the parsed struct in the next projection, so the JSON is parsed once.
+from the parsed struct, so the JSON behind a record is parsed once.
 """
 
 from __future__ import annotations
@@ -105,6 +105,13 @@ def parse_topic(records: DataFrame, spec: TopicSpec, keep: list[str] | None = No
     return parsed.select(*keep, *_typed_fields(spec, F.col("_m")))
 
 
+def _checks(spec: TopicSpec, fields: dict[str, Column]) -> tuple[Column, Column]:
+    """(valid, reason) for one message's fields."""
+    valid = _is_valid(spec, fields)
+    reason = F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD))
+    return valid, reason
+
+
 def with_validity(parsed: DataFrame, spec: TopicSpec, valid_col: str = "_valid", reason_col: str = "_reason") -> DataFrame:
     """Add whether a parsed message can be scored and, if not, why.
 
@@ -112,9 +119,7 @@ def with_validity(parsed: DataFrame, spec: TopicSpec, valid_col: str = "_valid",
     when every parsed field is null (null payload, broken JSON, not an object,
     invalid UTF-8, ``{}``), else 'bad_field'.
     """
-    fields = {name: F.col(name) for name in spec.fields}
-    valid = _is_valid(spec, fields)
-    reason = F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD))
+    valid, reason = _checks(spec, {name: F.col(name) for name in spec.fields})
     return parsed.withColumn(valid_col, valid).withColumn(reason_col, reason)
 
 
@@ -130,8 +135,7 @@ def _status(spec: TopicSpec, parsed: Column) -> Column:
             name: utc_time_text(p.getField(name)) if (spec is TRIPS and name == "dt") else p.getField(name)
             for name in spec.fields
         }
-        valid = _is_valid(spec, fields)
-        reason = F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD))
+        valid, reason = _checks(spec, fields)
         return F.struct(valid.alias("valid"), reason.alias("reason"))
 
     return F.transform(F.array(parsed), check).getItem(0)

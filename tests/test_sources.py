@@ -124,3 +124,24 @@ def test_kafka_options_reach_the_consumer():
     }
     assert "group.id" not in src.options
     assert topics.kafka_sink("broker:9092", "scored").options == {"kafka.bootstrap.servers": "broker:9092"}
+
+
+def test_projection_helpers(spark):
+    from scorelane.operators import cleaning
+
+    df = spark.createDataFrame([("1", "x", 3, (1.0, "a"))], "a string, b string, c int, s struct<p: double, q: string>")
+    out = cleaning.cast_all(df.drop("s"), "double", keep=["b"])
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "string", "double"]
+    assert tuple(out.collect()[0]) == (1.0, "x", 3.0)
+    assert cleaning.select_features(df, include=["c", "a"]) == ["c", "a"]
+    assert cleaning.select_features(df, exclude=["b", "s"]) == ["a", "c"]
+    with pytest.raises(ValueError):
+        cleaning.select_features(df, include=["zz"])
+    assert cleaning.flatten(df, "s", keep=["a"]).columns == ["a", "p", "q"]
+    assert cleaning.drop_columns(df, ["b", "s"]).columns == ["a", "c"]
+    raw = spark.createDataFrame([(1, "3"), (2, None), (3, "?"), (4, " ?")], "id int, bnuc string")
+    assert [r[0] for r in cleaning.drop_sentinel(raw).collect()] == [1, 4]
+    numeric = spark.createDataFrame([(1, 3), (2, None)], "id int, bnuc int")
+    assert [r[0] for r in cleaning.drop_sentinel(numeric).collect()] == [1]
+    coded = spark.createDataFrame([(2,), (4,), (3,), (None,)], "class int")
+    assert [r[0] for r in cleaning.binarize_label(coded).collect()] == [0, 1, 1, 1]
