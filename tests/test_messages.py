@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelane.operators import messages as msg
 from scorelane.plans import messages as plans
-from tests.reference_messages import SPECS, parse_value, status
+from tests.brute_force_messages import SPECS, parse_value, status
 
 
 def _records(data_dir):
@@ -30,7 +30,7 @@ def _same(a, b):
     [("parse_json_clinical", "tumour_screening"), ("parse_json_screening", "tumour_screening_mlp"),
      ("parse_json_energy", "energy_live"), ("parse_json_trips", "trip_requests"), ("parse_json_reviews", "review_feed")],
 )
-def test_parse_json_matches_reference(spark, request, which, query, topic):
+def test_parse_json_matches_brute_force(spark, request, which, query, topic):
     data_dir = request.getfixturevalue(which)
     spec = SPECS[topic]
     got = {(r["partition"], r["offset"]): r.asDict() for r in getattr(plans, query)(spark, data_dir).collect()}
@@ -44,7 +44,7 @@ def test_parse_json_matches_reference(spark, request, which, query, topic):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_dead_letters_and_counts_match_reference(spark, request, which):
+def test_dead_letters_and_counts_match_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
     expected = {}
     for r in _records(data_dir):
