@@ -213,14 +213,20 @@ def mlp_model(spark: SparkSession, data_dir: str):
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted classifier's terms: the nine coefficients on the raw scale, then the intercept."""
-    terms = inspect.logistic_terms(train_logistic_model(split_rows(spark, data_dir)))
+    """The fitted classifier's terms: the nine coefficients on the raw scale, then the intercept.
+
+    The dataset's saved model is this same fit, so it is reused when present.
+    """
+    terms = inspect.logistic_terms(logistic_model(spark, data_dir))
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
 def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted network's 148 weights as (layer, unit, input, weight); input -1 is a bias."""
-    weights = inspect.mlp_weights(train_mlp_model(split_rows(spark, data_dir)))
+    """The fitted network's 148 weights as (layer, unit, input, weight); input -1 is a bias.
+
+    The dataset's saved network is this same fit, so it is reused when present.
+    """
+    weights = inspect.mlp_weights(mlp_model(spark, data_dir))
     return spark.createDataFrame(weights, "layer int, unit int, input int, weight double")
 
 
