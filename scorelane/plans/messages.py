@@ -27,7 +27,10 @@ def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, LOG_TABLE)
 
 
-READ_TOPIC_SQL = "SELECT * FROM broker_records WHERE topic = 'trip_requests'"
+READ_TOPIC_SQL = """
+SELECT key, value, topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM broker_records WHERE topic = 'trip_requests'
+"""
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str = "trip_requests") -> DataFrame:
@@ -85,7 +88,8 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_REDELIVERED_MESSAGES_SQL = """
-SELECT r.* FROM broker_records r
+SELECT r.key, r.value, r.topic, r.partition, r."offset", timezone('UTC', r."timestamp") AS "timestamp", r.timestampType
+FROM broker_records r
 WHERE NOT EXISTS (
   SELECT 1 FROM broker_records p
   WHERE p.topic = r.topic AND p.partition = r.partition AND p.offset = r.offset - 1

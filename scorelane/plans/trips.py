@@ -27,7 +27,7 @@ BATCH_K = 20
 STREAM_K = 4
 
 
-CONFORM_SQL = "SELECT dt, lat, lon, base FROM trip_points"
+CONFORM_SQL = "SELECT timezone('UTC', dt) AS dt, lat, lon, base FROM trip_points"
 
 
 def conform(spark: SparkSession, data_dir: str) -> DataFrame:
