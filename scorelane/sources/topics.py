@@ -31,7 +31,9 @@ class TopicSource:
     ``kind='kafka'``: ``options`` carry ``kafka.bootstrap.servers`` and any
     consumer settings; use ``kafka.group.id`` for a consumer group (a bare
     ``group.id`` never reaches the consumer).  ``kind='files'``: ``path`` is a
-    folder of Parquet record files, ``glob`` an optional file-name filter.
+    folder of Parquet record files, ``glob`` an optional file-name filter, and
+    ``max_files_per_trigger`` bounds a micro-batch, so a long backlog is
+    drained in bounded steps rather than one batch.
     """
 
     topic: str
@@ -39,7 +41,7 @@ class TopicSource:
     path: str | None = None
     glob: str | None = None
     options: dict = field(default_factory=dict)
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
 
 
 @dataclass(frozen=True)

@@ -259,13 +259,14 @@ def start_scoring_stream(
     return writer.start()
 
 
-def read_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A folder of JSON-lines files as a stream of payloads; new files are picked up as they land.
 
     Each line is one message; the file it came from is kept for dead letters.
-    The checkpoint records which files were read, so none is read twice.
+    The checkpoint records which files were read, so none is read twice, and
+    a micro-batch takes at most ``max_files_per_trigger`` new files.
     """
-    lines = spark.readStream.text(folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
     return lines.select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
 
 
