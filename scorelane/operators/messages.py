@@ -189,7 +189,8 @@ def drop_redeliveries(records: DataFrame, block: int = REDELIVERY_BLOCK) -> Data
     so the first record of a block also sees its predecessor.  One shuffle.
     """
     cols = records.columns
-    blk = F.floor(F.col("offset") / F.lit(block))
+    # Integer division: exact for any 64-bit offset (offsets are never negative).
+    blk = F.expr(f"`offset` div {int(block)}")
     own = records.withColumn("_blk", blk).withColumn("_copy", F.lit(False))
     tails = (
         records.filter(F.pmod(F.col("offset"), F.lit(block)) == block - 1)
