@@ -9,6 +9,7 @@ folder and return what was published, read back from the sink.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,17 +170,22 @@ def start_review_table_stream(
     )
 
 
+# One catch-up at a time: two queries may not run on the same checkpoint.
+_REVIEW_TABLE_LOCK = threading.Lock()
+
+
 def review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table the review stream maintains for this dataset, brought up to date first.
 
     Its checkpoint is stable, so a call after the first only scores records
-    that arrived since.
+    that arrived since.  Calls from several threads catch up one at a time.
     """
     fp = storage.fingerprint(spark, table_path(data_dir, "broker_records"), table_path(data_dir, reviews.TABLE))
     root = storage.workspace(spark, "tables", fp, "review-upserts")
     paths = RunPaths(f"{root}/stream")
     table_dir = f"{root}/data"
-    start_review_table_stream(spark, data_dir, table_dir, paths).awaitTermination()
+    with _REVIEW_TABLE_LOCK:
+        start_review_table_stream(spark, data_dir, table_dir, paths).awaitTermination()
     table = UpsertTable(spark, table_dir, "_id", reviews.COLUMNS)
     if not table.exists():
         return spark.createDataFrame([], scoring.review_job(None).schema)
