@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane import storage
 from scorelane.functions.messages import decode_payload, location as location_text
 from scorelane.operators import messages as msg
 from scorelane.sources import topics
@@ -77,9 +78,15 @@ def location(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_json_clinical(spark, data_dir).select("partition", "offset", location_text("lat", "lon").alias("location"))
 
 
+def dead_letter_messages_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write every record no scoring job can score, with its raw bytes and why, as the new folder ``out_path``."""
+    storage.write_new(spark, msg.dead_letters(all_records(spark, data_dir)), out_path)
+    return spark.read.parquet(out_path)
+
+
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record no scoring job can score, with its raw bytes and why."""
-    return msg.dead_letters(all_records(spark, data_dir))
+    """Quarantine the log's unscorable records into a new dead-letter folder and return them."""
+    return dead_letter_messages_to(spark, data_dir, storage.fresh_dir(spark, "dead-letters"))
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
