@@ -66,12 +66,14 @@ def start_topic_stream(
     on_invalid: str = "dead_letter",
     available_now: bool = True,
     clock=None,
+    sink: topics.TopicSink | None = None,
 ) -> StreamingQuery:
-    """Start ``job`` on a topic, publishing JSON values to a folder log under ``paths``."""
+    """Start ``job`` on a topic, publishing JSON values to ``sink`` (default: a folder log under ``paths``)."""
     records = topics.read_records_stream(spark, source, starting, paths.checkpoint)
-    sink = scoring.PublishSink(topics.TopicSink(topic=f"{job.name}-out", kind="files", path=paths.out))
+    target = sink or topics.TopicSink(topic=f"{job.name}-out", kind="files", path=paths.out)
     return scoring.start_scoring_stream(
-        spark, job, records, sink, paths.checkpoint, paths.dead, on_invalid, available_now=available_now, clock=clock
+        spark, job, records, scoring.PublishSink(target), paths.checkpoint, paths.dead, on_invalid,
+        available_now=available_now, clock=clock, query_name=job.name,
     )
 
 

@@ -84,3 +84,12 @@ def test_lookups_select_exactly(spark, small):
     assert [r["_id"] for r in got] == neg[:5]
     by_id = {r["_id"]: r for r in rows}
     assert all(by_id[r["_id"]]["reviewText"] == r["reviewText"] for r in got)
+
+
+def test_command_line_runs_a_job(spark, tiny, capsys):
+    from scorelane import cli
+
+    cli.main(["run", "preview", tiny, "--show", "3"])
+    out = capsys.readouterr().out
+    assert "Energy_restante" in out and out.count("\n") >= 5
+    assert set(cli.STREAMS) == {"logistic", "mlp", "gbt", "kmeans"}
