@@ -128,11 +128,20 @@ def review_job(model) -> ScoringJob:
 # ---- sinks ------------------------------------------------------------------
 
 
-def encode_published(df: DataFrame) -> DataFrame:
-    """Published rows as one JSON ``value`` each; arrays as dense vector objects."""
+VECTOR_FORMATS = ("object", "array")
+
+
+def encode_published(df: DataFrame, vectors: str = "object") -> DataFrame:
+    """Published rows as one JSON ``value`` each, null fields omitted.
+
+    ``vectors='object'`` writes vectors as ``{"type":1,"values":[...]}`` (the
+    shape Spark ML vectors take in JSON); ``'array'`` writes plain arrays.
+    """
+    if vectors not in VECTOR_FORMATS:
+        raise ValueError(f"vectors must be one of {VECTOR_FORMATS}")
     fields = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
+        if isinstance(f.dataType, T.ArrayType) and vectors == "object":
             fields.append(vector_json(F.col(f.name)).alias(f.name))
         else:
             fields.append(F.col(f.name))
@@ -160,9 +169,10 @@ class PublishSink:
 
     topic: topics.TopicSink
     carry: tuple[str, ...] = ()
+    vectors: str = "object"
 
     def write(self, scored: DataFrame, batch_id: int) -> None:
-        topics.write_records(encode_published(scored), self.topic, batch_id)
+        topics.write_records(encode_published(scored, self.vectors), self.topic, batch_id)
 
 
 @dataclass

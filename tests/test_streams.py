@@ -163,3 +163,11 @@ def test_processing_time_is_one_per_micro_batch(spark, tiny, scratch):
     stamped = spark.read.parquet(paths.out).select("batch", F.get_json_object(F.col("value").cast("string"), "$.agent_timestamp").alias("t"))
     per_batch = stamped.groupBy("batch").agg(F.countDistinct("t").alias("n")).collect()
     assert len(per_batch) >= 2 and all(r["n"] == 1 for r in per_batch)
+
+
+def test_vectors_can_be_published_as_plain_arrays(spark):
+    df = spark.createDataFrame([([1.0, 2.0], None, 3)], "features array<double>, base string, prediction int")
+    obj = json.loads(scoring.encode_published(df).collect()[0]["value"])
+    arr = json.loads(scoring.encode_published(df, "array").collect()[0]["value"])
+    assert obj == {"features": {"type": 1, "values": [1.0, 2.0]}, "prediction": 3}
+    assert arr == {"features": [1.0, 2.0], "prediction": 3}
