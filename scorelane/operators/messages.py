@@ -70,13 +70,6 @@ def _typed_fields(spec: TopicSpec, parsed: Column) -> list[Column]:
     return out
 
 
-def output_schema(spec: TopicSpec) -> T.StructType:
-    """The parsed columns' types (trip time becomes a timestamp)."""
-    if spec is TRIPS:
-        return schemas.TRIP
-    return spec.schema
-
-
 def _is_valid(spec: TopicSpec, fields: dict[str, Column]) -> Column:
     cond = F.lit(True)
     for name in spec.required:
@@ -157,9 +150,8 @@ def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
 
 def dead_letters(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
     """The records that no scoring job can score, with their raw bytes and a reason."""
-    return classify_records(records, specs).filter(~F.col("_valid")).select(
-        "topic", "partition", "offset", "key", "value", F.col("_reason").alias("reason")
-    )
+    dead = classify_records(records, specs).filter(~F.col("_valid")).withColumnRenamed("_reason", "reason")
+    return dead.select(*DEAD_LETTER_COLUMNS)
 
 
 def validation_counts(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:

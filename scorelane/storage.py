@@ -60,16 +60,6 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
-def walk_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Every directory at or below ``path``."""
-    out, todo = [], [path.rstrip("/")]
-    while todo:
-        d = todo.pop()
-        out.append(d)
-        todo.extend(f"{d}/{name}" for name, is_dir in list_dir(spark, d) if is_dir)
-    return out
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a location that the calling job created itself in this run."""
     p, fs = _jvm_path(spark, path)
