@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -133,6 +134,12 @@ def read_json(spark: SparkSession, path: str):
     return None if text is None else json.loads(text)
 
 
+# Fingerprints are reused for this many seconds: on object stores a content
+# summary lists every file, and one job resolves several model paths.
+FINGERPRINT_TTL_SECONDS = 60.0
+_fingerprints: dict[str, tuple[float, str]] = {}
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short identity of input files: their paths, sizes and modification times.
 
@@ -142,10 +149,16 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     h = hashlib.sha1()
     for path in paths:
         p, fs = _jvm_path(spark, path)
-        q = fs.makeQualified(p)
-        h.update(str(q.toString()).encode())
+        q = str(fs.makeQualified(p).toString())
+        cached = _fingerprints.get(q)
+        if cached is not None and time.monotonic() - cached[0] < FINGERPRINT_TTL_SECONDS:
+            h.update(cached[1].encode())
+            continue
+        part = q
         if fs.exists(p):
             summary = fs.getContentSummary(p)
             status = fs.getFileStatus(p)
-            h.update(f":{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+            part += f":{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+        _fingerprints[q] = (time.monotonic(), part)
+        h.update(part.encode())
     return h.hexdigest()[:16]
