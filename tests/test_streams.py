@@ -171,3 +171,17 @@ def test_vectors_can_be_published_as_plain_arrays(spark):
     arr = json.loads(scoring.encode_published(df, "array").collect()[0]["value"])
     assert obj == {"features": {"type": 1, "values": [1.0, 2.0]}, "prediction": 3}
     assert arr == {"features": [1.0, 2.0], "prediction": 3}
+
+
+def test_topic_read_as_stream_equals_batch(spark, tiny, scratch):
+    source = plans.log_source(tiny, "trip_requests")
+    q = (
+        topics.read_records_stream(spark, source, "earliest", f"{scratch}/ck")
+        .writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/out")
+    batch = plans.read_topic(spark, tiny)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
