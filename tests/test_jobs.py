@@ -93,3 +93,42 @@ def test_command_line_runs_a_job(spark, tiny, capsys):
     out = capsys.readouterr().out
     assert "Energy_restante" in out and out.count("\n") >= 5
     assert set(cli.STREAMS) == {"logistic", "mlp", "gbt", "kmeans"}
+
+
+def test_serve_starts_the_four_streams(spark, tiny, scratch, monkeypatch):
+    import threading
+    import time
+
+    from scorelane import cli, storage
+    from scorelane.plans import messages as log
+    from scorelane.sources import models as model_io
+    from scorelane.sources import topics
+
+    models = f"{scratch}/models"
+    for name, model in (("logistic", clinical.logistic_model(spark, tiny)), ("mlp", clinical.mlp_model(spark, tiny)),
+                        ("gbt", energy.gbt_model(spark, tiny)), ("kmeans", trips.kmeans_model(spark, tiny, 4))):
+        model_io.save_model(spark, model, f"{models}/{name}")
+    # Folder-backed stand-ins for the broker: the data folder's log in, folder logs out.
+    monkeypatch.setattr(topics, "kafka_source", lambda servers, topic, **kw: log.log_source(tiny, topic))
+    monkeypatch.setattr(topics, "kafka_sink", lambda servers, topic, **kw: topics.TopicSink(topic, "files", f"{scratch}/out/{topic}"))
+    errors = []
+
+    def serve():
+        try:
+            cli.main(["serve", "--brokers", "unused", "--models", models, "--work", f"{scratch}/work", "--starting", "earliest"])
+        except Exception as e:
+            errors.append(e)
+
+    t = threading.Thread(target=serve)
+    t.start()
+    wanted = [f"{scratch}/out/{topic}_scored" for topic in ("tumour_screening", "tumour_screening_mlp", "energy_live", "trip_requests")]
+    deadline = time.time() + 180
+    while time.time() < deadline and not all(storage.exists(spark, p) for p in wanted):
+        time.sleep(1)
+    names = {q.name for q in spark.streams.active}
+    for q in spark.streams.active:
+        q.stop()
+    t.join(60)
+    assert not errors and not t.is_alive()
+    assert {"stream_logistic", "stream_mlp", "stream_gbt", "stream_kmeans"} <= names
+    assert all(storage.exists(spark, p) for p in wanted)
