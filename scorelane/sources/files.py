@@ -76,7 +76,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                 f"field '{f.name}' has type {present[f.name].simpleString()}, "
                 f"which does not widen to {f.dataType.simpleString()}"
             )
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if present[f.name] != f.dataType else F.col(f.name) for f in schema.fields])
+    return df.select(
+        *[
+            F.col(f.name) if present[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -56,7 +56,9 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
     path = path.rstrip("/")
     if not can_save(spark, path):
         raise ModelPathError(f"refusing to save into {path}: it holds other models or files")
-    version = f"{VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    now = time.time()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
+    version = f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     staging = f"{path}/_staging/{version}"
     model.write().save(staging)
     if not storage.rename(spark, staging, f"{path}/{version}"):

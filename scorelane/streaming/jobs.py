@@ -129,7 +129,10 @@ def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, job, paths, _ in runs:
         out = published(spark, job, paths).agg(F.count(F.lit(1)).alias("n_out"))
         dead = dead_letters(spark, paths)
-        n_dead = dead.agg(F.count(F.lit(1)).alias("n_dead")) if dead is not None else spark.range(1).select(F.lit(0).cast("bigint").alias("n_dead"))
+        if dead is not None:
+            n_dead = dead.agg(F.count(F.lit(1)).alias("n_dead"))
+        else:
+            n_dead = spark.range(1).select(F.lit(0).cast("bigint").alias("n_dead"))
         row = out.crossJoin(n_dead).select(F.lit(name).alias("name"), "n_out", "n_dead")
         counts = row if counts is None else counts.unionByName(row)
     return counts

@@ -222,7 +222,8 @@ def batch_writer(job: ScoringJob, sink, dead_letter_path: str | None, on_invalid
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if on_invalid == "error":
-                where = F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ("topic", "partition", "offset", "source_file") if c in batch.columns])
+                ids = [c for c in ("topic", "partition", "offset", "source_file") if c in batch.columns]
+                where = F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ids])
                 rows = batch.filter(
                     F.assert_true(F.col("_valid"), F.concat(F.lit(f"{job.name}: unscorable message "), where)).isNull()
                 )
