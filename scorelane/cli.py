@@ -116,6 +116,7 @@ def serve(spark: SparkSession, args) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
     parser = argparse.ArgumentParser(prog="scorelane")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("run", help="run one job on a data folder")
