@@ -98,7 +98,7 @@ def parse_topic(records: DataFrame, spec: TopicSpec, keep: list[str] | None = No
     return parsed.select(*keep, *_typed_fields(spec, F.col("_m")))
 
 
-def _checks(spec: TopicSpec, fields: dict[str, Column]) -> tuple[Column, Column]:
+def _validity(spec: TopicSpec, fields: dict[str, Column]) -> tuple[Column, Column]:
     """(valid, reason) for one message's fields."""
     valid = _is_valid(spec, fields)
     reason = F.when(valid, F.lit(None).cast("string")).when(_all_null(fields), F.lit(NO_FIELDS)).otherwise(F.lit(BAD_FIELD))
@@ -112,7 +112,7 @@ def with_validity(parsed: DataFrame, spec: TopicSpec, valid_col: str = "_valid",
     when every parsed field is null (null payload, broken JSON, not an object,
     invalid UTF-8, ``{}``), else 'bad_field'.
     """
-    valid, reason = _checks(spec, {name: F.col(name) for name in spec.fields})
+    valid, reason = _validity(spec, {name: F.col(name) for name in spec.fields})
     return parsed.withColumn(valid_col, valid).withColumn(reason_col, reason)
 
 
@@ -128,7 +128,7 @@ def _status(spec: TopicSpec, parsed: Column) -> Column:
             name: utc_time_text(p.getField(name)) if (spec is TRIPS and name == "dt") else p.getField(name)
             for name in spec.fields
         }
-        valid, reason = _checks(spec, fields)
+        valid, reason = _validity(spec, fields)
         return F.struct(valid.alias("valid"), reason.alias("reason"))
 
     return F.transform(F.array(parsed), check).getItem(0)
