@@ -77,6 +77,7 @@ BATCH_JOBS = {
     "stream_kmeans": jobs.stream_kmeans,
     "stream_reviews_to_table": jobs.stream_reviews_to_table,
     "run_streams": jobs.run_streams,
+    "stream_throughput": jobs.stream_throughput,
     "find_reviews_sample": jobs.find_reviews_sample,
     "find_reviews_by_rating_and_id": jobs.find_reviews_by_rating_and_id,
     "find_reviews_true_negatives": jobs.find_reviews_true_negatives,

@@ -217,3 +217,42 @@ def find_reviews_by_rating_and_id(spark: SparkSession, data_dir: str) -> DataFra
 def find_reviews_true_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews labelled and predicted negative: id, summary and text."""
     return reviews.find_true_negatives(review_table(spark, data_dir))
+
+
+def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per micro-batch progress of a finished or running query, from Spark's own progress reports.
+
+    Spark keeps a bounded number of recent reports
+    (``spark.sql.streaming.numRecentProgressUpdates``), so this is small.
+    """
+    rows = []
+    for p in query.recentProgress:
+        d = p if isinstance(p, dict) else p.jsonValue()
+        durations = d.get("durationMs") or {}
+        rows.append((
+            int(d.get("batchId", -1)),
+            int(d.get("numInputRows", 0)),
+            float(d.get("inputRowsPerSecond") or 0.0),
+            float(d.get("processedRowsPerSecond") or 0.0),
+            int(durations.get("triggerExecution", 0)),
+            int(durations.get("addBatch", 0)),
+        ))
+    schema = "batch_id bigint, n_input bigint, input_rows_per_second double, processed_rows_per_second double, trigger_ms bigint, add_batch_ms bigint"
+    return spark.createDataFrame(rows, schema).filter("n_input > 0")
+
+
+def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Drain the clinical topic through its scoring stream and report each micro-batch's size and speed.
+
+    ``n_input`` is what the source read: on a log shared by several topics it
+    counts every record of the files read, before the topic filter.
+    """
+    job = build_job(spark, data_dir, "stream_logistic")
+    paths = RunPaths(storage.fresh_dir(spark, "stream-throughput"))
+    source = topics.TopicSource(
+        topic=job.spec.topic, kind="files", path=data_dir, glob="broker_records.parquet",
+        max_files_per_trigger=files_per_batch,
+    )
+    query = start_topic_stream(spark, job, source, paths)
+    query.awaitTermination()
+    return progress_table(spark, query)

@@ -185,3 +185,10 @@ def test_topic_read_as_stream_equals_batch(spark, tiny, scratch):
     batch = plans.read_topic(spark, tiny)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_throughput_report_covers_the_topic(spark, tiny):
+    report = jobs.stream_throughput(spark, tiny).collect()
+    assert report and all(r["trigger_ms"] >= 0 and r["n_input"] > 0 for r in report)
+    # The source reads whole log files, all topics included, before the topic filter.
+    assert sum(r["n_input"] for r in report) == spark.read.parquet(f"{tiny}/broker_records.parquet").count()
