@@ -144,8 +144,10 @@ def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
     topic = F.col("topic")
     text = decode_payload("value")
     status = F.coalesce(*[F.when(topic == s.topic, _status(s, parse_json(text, s.schema))) for s in specs])
-    staged = records.filter(topic.isin([s.topic for s in specs])).select(*records.columns, status.alias("_st"))
-    return staged.select(*records.columns, F.col("_st.valid").alias("_valid"), F.col("_st.reason").alias("_reason"))
+    # A one-element inline makes the status generated columns: a later filter on them
+    # (such as the quarantine filter) cannot be pushed below and re-run the parse.
+    staged = records.filter(topic.isin([s.topic for s in specs])).select(*records.columns, F.inline(F.array(status)))
+    return staged.withColumnRenamed("valid", "_valid").withColumnRenamed("reason", "_reason")
 
 
 def dead_letters(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:

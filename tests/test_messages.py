@@ -102,9 +102,8 @@ def test_dedupe_across_block_boundaries(spark):
 def test_json_parsed_once_per_record(spark, small):
     counts = plans.validate_messages(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert counts.count("from_json") == len(msg.ALL_TOPICS)
-    # The quarantine filter may be evaluated below the projection that reports the reason.
     dead = msg.dead_letters(plans.all_records(spark, small))._jdf.queryExecution().executedPlan().toString()
-    assert dead.count("from_json") <= 2 * len(msg.ALL_TOPICS)
+    assert dead.count("from_json") == len(msg.ALL_TOPICS)
 
 
 def test_read_topic_and_decode(spark, small):
