@@ -106,10 +106,10 @@ def batch_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reviews_to(spark: SparkSession, data_dir: str, sink: topics.TopicSink, batch_id: int = 0) -> DataFrame:
     """Publish every review as one JSON message (null fields omitted) to ``sink``."""
-    values = reviews(spark, data_dir).select(encode_json(*schemas.REVIEW.fieldNames()).alias("value"))
-    topics.write_records(values, sink, batch_id)
+    rows = reviews(spark, data_dir)
+    topics.publish_table(rows, sink, batch_id)
     if sink.kind == "kafka":
-        return values
+        return rows.select(encode_json(*rows.columns).alias("value"))
     return topics.read_published(spark, sink).select("value")
 
 
@@ -123,18 +123,28 @@ def publish_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 FIND_LIMIT = 5
 
 
+def find(table: DataFrame, where=None, fields=None, limit: int = FIND_LIMIT, order_by: str = "_id") -> DataFrame:
+    """The first ``limit`` rows matching ``where`` in ``order_by`` order, projected to ``fields``.
+
+    Planned as a top-k over the filtered rows: no full sort.
+    """
+    hits = table if where is None else table.filter(where)
+    top = hits.orderBy(order_by).limit(limit)
+    return top if fields is None else top.select(*fields)
+
+
 def find_sample(table: DataFrame, limit: int = FIND_LIMIT) -> DataFrame:
     """The first rows of the table in review-id order."""
-    return table.orderBy("_id").limit(limit)
+    return find(table, limit=limit)
 
 
 def find_by_rating_and_id(table: DataFrame, rating: float = 5.0, pattern: str = "P7Q0XK21MA", limit: int = FIND_LIMIT) -> DataFrame:
     """Reviews with the given rating whose id contains ``pattern``: id, prediction, summary."""
-    hits = table.filter((F.col("overall") == F.lit(rating)) & F.col("_id").contains(pattern))
-    return hits.orderBy("_id").limit(limit).select("_id", "prediction", "summary")
+    where = (F.col("overall") == F.lit(rating)) & F.col("_id").contains(pattern)
+    return find(table, where, ["_id", "prediction", "summary"], limit)
 
 
 def find_true_negatives(table: DataFrame, limit: int = FIND_LIMIT) -> DataFrame:
     """Reviews labelled and predicted negative: id, summary, text."""
-    hits = table.filter((F.col("prediction") == 0.0) & (F.col("label") == 0.0))
-    return hits.orderBy("_id").limit(limit).select("_id", "summary", "reviewText")
+    where = (F.col("prediction") == 0.0) & (F.col("label") == 0.0)
+    return find(table, where, ["_id", "summary", "reviewText"], limit)

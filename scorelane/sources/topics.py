@@ -155,6 +155,13 @@ def write_records(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
     storage.write_once(out.sparkSession, out, f"{sink.path.rstrip('/')}/batch={int(batch_id)}")
 
 
+def publish_table(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
+    """Publish every row of ``df`` as one JSON message (fields in column order, nulls omitted), no key."""
+    from scorelane.functions.messages import encode_json
+
+    write_records(df.select(encode_json(*df.columns).alias("value")), sink, batch_id)
+
+
 def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:
     """Values published to a folder sink, as text."""
     return spark.read.parquet(sink.path).select(F.col("value").cast("string").alias("value"), "batch")
