@@ -42,10 +42,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 _WIDENING = {
-    T.ByteType: (T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType),
-    T.ShortType: (T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType),
-    T.IntegerType: (T.LongType, T.DoubleType, T.DecimalType),
-    T.LongType: (T.DecimalType,),
+    T.ByteType: (T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+    T.ShortType: (T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+    T.IntegerType: (T.LongType, T.DoubleType),
+    T.LongType: (),
     T.FloatType: (T.DoubleType,),
     T.DateType: (T.TimestampType, T.TimestampNTZType),
     T.TimestampNTZType: (T.TimestampType,),
@@ -54,9 +54,18 @@ _WIDENING = {
 }
 
 
+# Decimal digits needed to hold every value of an integer type.
+_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
+
+
 def _widens(src: T.DataType, dst: T.DataType) -> bool:
     if src == dst:
         return True
+    if isinstance(dst, T.DecimalType):
+        if isinstance(src, T.DecimalType):
+            return dst.scale >= src.scale and dst.precision - dst.scale >= src.precision - src.scale
+        digits = _INTEGER_DIGITS.get(type(src))
+        return digits is not None and dst.precision - dst.scale >= digits
     return any(isinstance(dst, t) for t in _WIDENING.get(type(src), ()))
 
 

@@ -145,3 +145,13 @@ def test_projection_helpers(spark):
     assert [r[0] for r in cleaning.drop_sentinel(numeric).collect()] == [1]
     coded = spark.createDataFrame([(2,), (4,), (3,), (None,)], "class int")
     assert [r[0] for r in cleaning.binarize_label(coded).collect()] == [0, 1, 1, 1]
+
+
+def test_widening_rules():
+    from scorelane.sources.files import _widens
+
+    assert _widens(T.IntegerType(), T.LongType()) and _widens(T.IntegerType(), T.DoubleType())
+    assert not _widens(T.LongType(), T.DoubleType()) and not _widens(T.DoubleType(), T.FloatType())
+    assert _widens(T.LongType(), T.DecimalType(20, 0)) and not _widens(T.LongType(), T.DecimalType(19, 0))
+    assert _widens(T.DecimalType(10, 2), T.DecimalType(12, 2)) and not _widens(T.DecimalType(10, 2), T.DecimalType(10, 3))
+    assert not _widens(T.StringType(), T.TimestampType()) and _widens(T.DateType(), T.TimestampType())
