@@ -38,8 +38,17 @@ def test_logistic_parameters_and_numpy_scores(spark, small, logistic):
         p = 1 / (1 + np.exp(-m))
         assert abs(p - r["p"]) < 1e-9
         assert r["prediction"] == (1.0 if p > 0.5 else 0.0)
-    explicit = {r["id"]: r for r in scoring.logistic_scores(rows, terms).collect()}
-    assert len(explicit) > 0
+    scored = logistic.transform(clinical.scorable(spark, small)).select(
+        *clinical.FEATURES,
+        vector_to_array("rawPrediction").getItem(1).alias("m_model"),
+        vector_to_array("probability").getItem(1).alias("p_model"),
+        F.col("prediction").alias("pred_model"),
+    )
+    explicit = scoring.logistic_scores(scored, terms, keep=["m_model", "p_model", "pred_model"]).collect()
+    assert len(explicit) > 1000
+    for r in explicit:
+        assert abs(r["margin"] - r["m_model"]) < 1e-9 and abs(r["probability"] - r["p_model"]) < 1e-9
+        assert r["prediction"] == r["pred_model"]
 
 
 def test_logistic_holdout_quality(spark, small, logistic):
