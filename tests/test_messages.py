@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from scorelane.operators import messages as msg
 from scorelane.plans import messages as plans
