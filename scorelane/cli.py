@@ -93,6 +93,9 @@ STREAMS = {
 
 def run(spark: SparkSession, args) -> None:
     result = BATCH_JOBS[args.job](spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
+        return
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -125,6 +128,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("data_dir")
     r.add_argument("--out", help="write the result as Parquet to this new folder")
     r.add_argument("--show", type=int, default=20)
+    r.add_argument("--explain", action="store_true", help="print the formatted physical plan of the result")
     s = sub.add_parser("serve", help="score the four Kafka topics until stopped")
     s.add_argument("--brokers", required=True)
     s.add_argument("--models", required=True)

@@ -92,6 +92,8 @@ def test_command_line_runs_a_job(spark, tiny, capsys):
     cli.main(["run", "preview", tiny, "--show", "3"])
     out = capsys.readouterr().out
     assert "Energy_restante" in out and out.count("\n") >= 5
+    cli.main(["run", "validate_messages", tiny, "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out
     assert set(cli.STREAMS) == {"logistic", "mlp", "gbt", "kmeans"}
 
 
