@@ -1,5 +1,6 @@
 """Job-level laws: trainer summaries, batch scoring against explicit scoring, metrics, lookups."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorelane.models import inspect
@@ -46,7 +47,9 @@ def test_batch_energy_equals_score_gbt(spark, small):
     assert batch.exceptAll(scored).count() == 0 and scored.exceptAll(batch).count() == 0
 
 
-def test_evaluation_requirements(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_evaluation_requirements(spark, request, which):
+    small = request.getfixturevalue(which)
     lr = clinical.evaluate_logistic_holdout(spark, small).collect()[0]
     mlp = clinical.evaluate_mlp_holdout(spark, small).collect()[0]
     n_test = clinical.split_rows(spark, small).filter("side = 'test'").count()
