@@ -75,9 +75,11 @@ def evaluate_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the saved classifier, beside the share of positive reviews."""
     test = split_rows(spark, data_dir).filter(F.col("side") == "test")
     scored = review_model(spark, data_dir).transform(test)
-    return evaluation.classification_summary(scored, LABEL).join(
-        scored.agg(F.avg(F.when(F.col(LABEL) == 1.0, 1.0).otherwise(0.0)).alias("positive_share"))
-    ).select("n_test", "accuracy", "positive_share")
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.when(F.col("prediction") == F.col(LABEL), 1.0).otherwise(0.0)).alias("accuracy"),
+        F.avg(F.when(F.col(LABEL) == 1.0, 1.0).otherwise(0.0)).alias("positive_share"),
+    )
 
 
 def score_reviews(model, rows: DataFrame) -> DataFrame:

@@ -125,17 +125,22 @@ def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
         paths = RunPaths(storage.fresh_dir(spark, name.replace("_", "-")))
         runs.append((name, job, paths, start_topic_stream(spark, job, log_source(data_dir, job.spec.topic), paths)))
     scoring.run_streams(spark, [q for *_, q in runs])
-    counts = None
+    tallies = []
     for name, job, paths, _ in runs:
-        out = published(spark, job, paths).agg(F.count(F.lit(1)).alias("n_out"))
+        out = published(spark, job, paths).select(F.lit(name).alias("name"), F.lit(1).alias("o"), F.lit(0).alias("d"))
+        tallies.append(out)
         dead = dead_letters(spark, paths)
         if dead is not None:
-            n_dead = dead.agg(F.count(F.lit(1)).alias("n_dead"))
-        else:
-            n_dead = spark.range(1).select(F.lit(0).cast("bigint").alias("n_dead"))
-        row = out.crossJoin(n_dead).select(F.lit(name).alias("name"), "n_out", "n_dead")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+            tallies.append(dead.select(F.lit(name).alias("name"), F.lit(0).alias("o"), F.lit(1).alias("d")))
+    names = spark.createDataFrame([(name,) for name, *_ in runs], "name string")
+    rows = tallies[0]
+    for t in tallies[1:]:
+        rows = rows.unionByName(t)
+    counts = rows.groupBy("name").agg(F.sum("o").cast("bigint").alias("n_out"), F.sum("d").cast("bigint").alias("n_dead"))
+    # One row per stream, zeros included, even for a stream that published nothing.
+    return names.join(counts, "name", "left").select(
+        "name", F.coalesce("n_out", F.lit(0)).cast("bigint").alias("n_out"), F.coalesce("n_dead", F.lit(0)).cast("bigint").alias("n_dead")
+    )
 
 
 def stream_fail_on_invalid(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
