@@ -68,6 +68,8 @@ def test_logistic_holdout_quality(spark, small, logistic):
 def test_mlp_weights_reproduce_the_network(spark, small, mlp):
     layers = inspect.mlp_layers(mlp)
     assert layers == [9, 5, 12, 2]
+    m = inspect.stage(mlp, __import__("pyspark.ml.classification", fromlist=["x"]).MultilayerPerceptronClassificationModel)
+    assert (m.getMaxIter(), m.getTol(), m.getSeed(), m.getSolver(), m.getBlockSize()) == (100, 1e-6, -763139545, "l-bfgs", 128)
     weights = inspect.mlp_weights(mlp)
     assert len(weights) == 148
     assert [sum(1 for w in weights if w[0] == layer) for layer in (1, 2, 3)] == [50, 72, 26]
@@ -98,6 +100,8 @@ def test_gbt_trees_and_holdout(spark, tiny):
     assert len(trees) == 90 and trees[0][1] == 1.0 and all(t[1] == 0.1 for t in trees[1:])
     assert all(t[2] <= 5 and t[3] <= 32 for t in trees)
     g = inspect.stage(model, __import__("pyspark.ml.regression", fromlist=["x"]).GBTRegressionModel)
+    assert (g.getMaxDepth(), g.getMaxBins(), g.getStepSize(), g.getSubsamplingRate()) == (5, 32, 0.1, 1.0)
+    assert (g.getLossType(), g.getSeed(), g.getMaxIter()) == ("squared", -131597770, 90)
     test = split.filter(F.col("side") == "test")
     rows = g.transform(model.stages[0].transform(test)).select("features", "prediction").collect()
     for r in rows[:50]:
@@ -112,6 +116,10 @@ def test_kmeans_numbering_and_assignment(spark, tiny):
     model = trips.train_kmeans_model(split, 4)
     centres = inspect.kmeans_centres(model)
     assert centres == sorted(centres)
+    km = inspect.stage(model, __import__("pyspark.ml.clustering", fromlist=["x"]).KMeansModel)
+    assert (km.getK(), km.getMaxIter(), km.getTol(), km.getInitMode(), km.getInitSteps(), km.getSeed()) == (
+        4, 5, 1e-4, "k-means||", 2, -1689246527
+    )
     train = split.filter(F.col("side") == "train")
     bounds = train.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).collect()[0]
     for lat, lon in centres:
