@@ -190,3 +190,35 @@ def test_kmeans_estimator_params():
     assert estimators.KMEANS_PARAMS["seed"] == -1689246527 and estimators.KMEANS_PARAMS["maxIter"] == 5
     assert estimators.GBT_PARAMS["maxIter"] == 90 and estimators.GBT_PARAMS["seed"] == -131597770
     assert estimators.MLP_PARAMS["seed"] == -763139545
+
+
+FIT_IN_NEW_PROCESS = """
+import json, sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "8").getOrCreate())
+from scorelane.models import inspect
+from scorelane.plans import clinical
+model = clinical.train_mlp_model(clinical.split_rows(spark, sys.argv[2]))
+print("WEIGHTS " + json.dumps(inspect.mlp_weights(model)))
+"""
+
+
+def test_mlp_fits_agree_across_processes(spark, tiny):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    runs = []
+    for _ in range(2):
+        out = subprocess.run(
+            [sys.executable, "-c", FIT_IN_NEW_PROCESS, repo, tiny], capture_output=True, text=True, timeout=600
+        ).stdout
+        line = [ln for ln in out.splitlines() if ln.startswith("WEIGHTS ")][0]
+        runs.append([tuple(w) for w in json.loads(line[len("WEIGHTS "):])])
+    assert runs[0] == runs[1]
+    here = clinical.train_mlp_model(clinical.split_rows(spark, tiny))
+    assert [tuple(w) for w in inspect.mlp_weights(here)] == runs[0]
