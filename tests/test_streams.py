@@ -192,3 +192,12 @@ def test_throughput_report_covers_the_topic(spark, tiny):
     assert report and all(r["trigger_ms"] >= 0 and r["n_input"] > 0 for r in report)
     # The source reads whole log files, all topics included, before the topic filter.
     assert sum(r["n_input"] for r in report) == spark.read.parquet(f"{tiny}/broker_records.parquet").count()
+
+
+def test_skip_drops_unscorable_messages_without_dead_letters(spark, tiny, scratch):
+    job = jobs.build_job(spark, tiny, "stream_gbt")
+    paths = jobs.RunPaths(scratch)
+    jobs.start_topic_stream(spark, job, plans.log_source(tiny, job.spec.topic), paths, on_invalid="skip").awaitTermination()
+    parsed = msg.with_validity(msg.parse_topic(_log(spark, tiny, job.spec.topic), job.spec), job.spec)
+    assert jobs.published(spark, job, paths).count() == parsed.filter("_valid").count() > 0
+    assert parsed.filter("NOT _valid").count() > 0 and not storage.exists(spark, paths.dead)
