@@ -23,6 +23,7 @@ def test_parse_decimal_accepts_numerals_only(spark):
 SCHEMA = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("s", T.StringType()), T.StructField("b", T.DoubleType())])
 
 
+# Messages made up for the test, some deliberately broken.
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -44,6 +45,7 @@ def test_parse_json_field_rules(spark, text, expected):
 
 
 def test_parse_json_bare_nan_and_invalid_utf8(spark):
+    # Made-up payloads: a bare NaN, and bytes that are deliberately not valid UTF-8.
     df = spark.createDataFrame(
         [(bytearray(b'{"a": NaN, "s": "q"}'),), (bytearray(b'{"a": 1.0, "s": "\xff\xfe"}'),)], "v binary"
     )
@@ -79,6 +81,7 @@ def test_location_is_null_when_either_side_is(spark):
 
 
 def test_encode_json_omits_nulls_and_keeps_text(spark):
+    # A made-up row with quotes, accents, CJK, an emoji and a zero-width space.
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         rows = [

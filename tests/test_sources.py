@@ -129,6 +129,7 @@ def test_kafka_options_reach_the_consumer():
 def test_projection_helpers(spark):
     from scorelane.operators import cleaning
 
+    # Made-up rows for the helpers.
     df = spark.createDataFrame([("1", "x", 3, (1.0, "a"))], "a string, b string, c int, s struct<p: double, q: string>")
     out = cleaning.cast_all(df.drop("s"), "double", keep=["b"])
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "string", "double"]
