@@ -201,3 +201,20 @@ def test_skip_drops_unscorable_messages_without_dead_letters(spark, tiny, scratc
     parsed = msg.with_validity(msg.parse_topic(_log(spark, tiny, job.spec.topic), job.spec), job.spec)
     assert jobs.published(spark, job, paths).count() == parsed.filter("_valid").count() > 0
     assert parsed.filter("NOT _valid").count() > 0 and not storage.exists(spark, paths.dead)
+
+
+@pytest.mark.parametrize("name", ["stream_mlp", "stream_gbt", "stream_kmeans"])
+def test_every_stream_predicts_as_batch_scoring(spark, tiny, name):
+    job = jobs.build_job(spark, tiny, name)
+    streamed = getattr(jobs, name)(spark, tiny)
+    parsed = msg.parse_topic(_log(spark, tiny, job.spec.topic), job.spec)
+    valid = parsed.filter(cleaning.valid_numbers(job.spec.required))
+    keys = [c for c in job.spec.required]
+    batch = job.model.transform(valid).select(*keys, F.col("prediction").cast("double").alias("p"))
+    got = streamed.select(*[c for c in keys if c in streamed.columns], F.col("prediction").cast("double").alias("p"))
+    if name == "stream_gbt":
+        # Published energy rows carry the remaining energy but not the position.
+        batch = job.model.transform(valid).select("Energy_restante", F.col("prediction").alias("p"))
+        got = streamed.select("Energy_restante", F.col("prediction").alias("p"))
+    assert got.count() == batch.count() > 0
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
