@@ -86,18 +86,23 @@ def score_reviews(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*COLUMNS)
 
 
-def batch_score_reviews_to(spark: SparkSession, data_dir: str, table_dir: str, run_id: int | None = None) -> DataFrame:
+def batch_score_reviews_to(
+    spark: SparkSession, data_dir: str, table_dir: str, run_id: int | None = None, compact_after: int = 4
+) -> DataFrame:
     """Score every review and upsert the results by review id into the table at ``table_dir``.
 
     Each run adds one batch numbered by ``run_id`` (default: the run's start
     time in milliseconds), so a later run's rows win and a rerun leaves the
-    same table.
+    same table.  Once ``compact_after`` runs have accumulated since the last
+    snapshot, the table is compacted, so reads stay bounded however often the
+    job runs.
     """
     run_id = int(time.time() * 1000) if run_id is None else run_id
     table = UpsertTable(spark, table_dir, "_id", COLUMNS)
     scored = score_reviews(review_model(spark, data_dir), reviews(spark, data_dir))
     # Repeated ids are identical copies, so any of them may stand for the id.
     table.write(scored, F.struct(F.lit(run_id).cast("bigint").alias("run")), run_id)
+    table.maybe_compact(compact_after)
     return table.read()
 
 

@@ -87,6 +87,17 @@ class UpsertTable:
         """One row per key: its latest version."""
         return self._merge(self.read_versions()).select(*self.columns)
 
+    def pending_batches(self) -> int:
+        """Batches written since the newest snapshot."""
+        snap = self._latest_snapshot()
+        return sum(1 for b in self._ids(self.log_path, "batch=") if snap is None or b > snap)
+
+    def maybe_compact(self, min_batches: int) -> int | None:
+        """Compact once at least ``min_batches`` batches were written since the newest snapshot."""
+        if min_batches and self.pending_batches() >= min_batches:
+            return self.compact()
+        return None
+
     def compact(self) -> int | None:
         """Write the merged view of every batch so far as a new snapshot; returns its last batch id."""
         batches = self._ids(self.log_path, "batch=")

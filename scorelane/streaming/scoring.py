@@ -190,8 +190,7 @@ class UpsertSink:
 
     def write(self, scored: DataFrame, batch_id: int) -> None:
         self.table.write(scored, F.struct(*[F.col(c) for c in self.order]), batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact()
+        self.table.maybe_compact(self.compact_every)
 
 
 # ---- the stream ---------------------------------------------------------------

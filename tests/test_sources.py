@@ -156,3 +156,12 @@ def test_widening_rules():
     assert _widens(T.LongType(), T.DecimalType(20, 0)) and not _widens(T.LongType(), T.DecimalType(19, 0))
     assert _widens(T.DecimalType(10, 2), T.DecimalType(12, 2)) and not _widens(T.DecimalType(10, 2), T.DecimalType(10, 3))
     assert not _widens(T.StringType(), T.TimestampType()) and _widens(T.DateType(), T.TimestampType())
+
+
+def test_review_batch_reruns_compact_and_keep_the_table(spark, small, scratch):
+    first = sorted(map(repr, reviews.batch_score_reviews_to(spark, small, scratch, run_id=1, compact_after=2).collect()))
+    second = sorted(map(repr, reviews.batch_score_reviews_to(spark, small, scratch, run_id=2, compact_after=2).collect()))
+    from scorelane.sources.upsert import UpsertTable
+
+    t = UpsertTable(spark, scratch, "_id", reviews.COLUMNS)
+    assert first == second and t.pending_batches() == 0 and t._latest_snapshot() == 2
