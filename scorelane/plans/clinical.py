@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorelane import schemas, storage
 from scorelane.models import estimators, inspect
 from scorelane.operators import cleaning, evaluation, features, scoring, splits
-from scorelane.plans.registry import get_model, model_dir
+from scorelane.plans.registry import get_model, model_dir, training_summary
 from scorelane.sources import models as model_io
 from scorelane.sources.tables import load_table
 
@@ -149,19 +149,6 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.keyed_split(rows, "id", SPLIT_SEED, TRAIN_PCT)
 
 
-def _summary(split: DataFrame, name: str, path: str) -> DataFrame:
-    return split.agg(
-        F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("side") == "test", 1)).alias("n_test"),
-    ).select(
-        F.lit(name).alias("model"),
-        F.lit(path).alias("path"),
-        F.array(*[F.lit(c) for c in FEATURES]).alias("features"),
-        "n_train",
-        "n_test",
-    )
-
-
 def train_logistic_model(split: DataFrame):
     return estimators.fit_logistic(split.filter(F.col("side") == "train"), FEATURES, LABEL)
 
@@ -174,14 +161,14 @@ def train_logistic_to(spark: SparkSession, data_dir: str, path: str) -> DataFram
     """Fit the elastic-net classifier, save it with its feature list at ``path``, and summarise."""
     split = split_rows(spark, data_dir)
     model_io.save_model(spark, train_logistic_model(split), path)
-    return _summary(split, "logistic", path)
+    return training_summary(split, "logistic", path, FEATURES)
 
 
 def train_mlp_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Fit the 9-5-12-2 network, save it at ``path``, and summarise."""
     split = split_rows(spark, data_dir)
     model_io.save_model(spark, train_mlp_model(split), path)
-    return _summary(split, "mlp", path)
+    return training_summary(split, "mlp", path, FEATURES)
 
 
 def logistic_path(spark: SparkSession, data_dir: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorelane import schemas, storage
 from scorelane.models import estimators, inspect
 from scorelane.operators import cleaning, evaluation, splits
-from scorelane.plans.registry import get_model, model_dir
+from scorelane.plans.registry import get_model, model_dir, training_summary
 from scorelane.sources import files
 from scorelane.sources import models as model_io
 from scorelane.sources.tables import load_table
@@ -54,16 +54,7 @@ def train_gbt_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Fit the 90-round boosted trees, save them with the feature list at ``path``, and summarise."""
     split = split_rows(spark, data_dir)
     model_io.save_model(spark, train_gbt_model(split), path)
-    return split.agg(
-        F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("side") == "test", 1)).alias("n_test"),
-    ).select(
-        F.lit("gbt").alias("model"),
-        F.lit(path).alias("path"),
-        F.array(*[F.lit(c) for c in FEATURES]).alias("features"),
-        "n_train",
-        "n_test",
-    )
+    return training_summary(split, "gbt", path, FEATURES)
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:

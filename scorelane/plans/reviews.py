@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from scorelane import schemas, storage
 from scorelane.functions.messages import encode_json
 from scorelane.models import estimators
-from scorelane.operators import evaluation, splits
-from scorelane.plans.registry import get_model, model_dir
+from scorelane.operators import splits
+from scorelane.plans.registry import get_model, model_dir, training_summary
 from scorelane.sources import files, topics
 from scorelane.sources import models as model_io
 from scorelane.sources.tables import load_table, table_path
@@ -53,12 +53,7 @@ def train_review_classifier_to(spark: SparkSession, data_dir: str, path: str) ->
     """Fit the sentiment classifier, save it with its text feature at ``path``, and summarise."""
     split = split_rows(spark, data_dir)
     model_io.save_model(spark, train_review_model(split), path)
-    return split.agg(
-        F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("side") == "test", 1)).alias("n_test"),
-    ).select(
-        F.lit("review").alias("model"), F.lit(path).alias("path"), F.array(F.lit(TEXT)).alias("features"), "n_train", "n_test"
-    )
+    return training_summary(split, "review", path, [TEXT])
 
 
 def train_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
