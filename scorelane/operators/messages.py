@@ -138,7 +138,8 @@ def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
     """Every record of the known topics with ``_valid`` and ``_reason``.
 
     Each record is parsed only against its own topic's schema: the per-topic
-    parses sit in CASE branches, so one JSON parse runs per record.
+    parses sit in CASE branches, so one JSON parse runs per record.  Records
+    of topics outside ``specs`` belong to no scoring job and are left out.
     """
     specs = list(specs)
     topic = F.col("topic")
