@@ -20,10 +20,11 @@ def test_assignment_and_explicit_scoring_do_not_shuffle(spark, small):
     assert "Exchange" not in _plan(clinical.score_mlp(spark, small))
 
 
-def test_parsing_reads_two_columns_and_parses_once(spark, small):
+def test_parsing_reads_needed_columns_and_parses_once(spark, small):
     plan = _plan(messages.parse_json_clinical(spark, small))
     assert plan.count("from_json") == 1
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,tumour_screening)]" in plan
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
 def test_review_lookup_pushes_id_filter_and_uses_top_k(spark, small):
