@@ -114,9 +114,9 @@ def serve(spark: SparkSession, args) -> None:
         sink = topics.kafka_sink(args.brokers, f"{job.spec.topic}_scored")
         paths = jobs.RunPaths(f"{work}/{name}")
         started.append(jobs.start_topic_stream(
-            spark, job, source, paths, starting=args.starting, available_now=False, sink=sink,
+            spark, job, source, paths, starting=args.starting, available_now=False, sink=sink, query_name=job.name,
         ))
-    scoring.run_streams(spark, started)
+    scoring.run_streams(spark, started, until="any")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -67,13 +67,17 @@ def start_topic_stream(
     available_now: bool = True,
     clock=None,
     sink: topics.TopicSink | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start ``job`` on a topic, publishing JSON values to ``sink`` (default: a folder log under ``paths``)."""
+    """Start ``job`` on a topic, publishing JSON values to ``sink`` (default: a folder log under ``paths``).
+
+    ``query_name`` must be unique among the session's active queries.
+    """
     records = topics.read_records_stream(spark, source, starting, paths.checkpoint)
     target = sink or topics.TopicSink(topic=f"{job.name}-out", kind="files", path=paths.out)
     return scoring.start_scoring_stream(
         spark, job, records, scoring.PublishSink(target), paths.checkpoint, paths.dead, on_invalid,
-        available_now=available_now, clock=clock, query_name=job.name,
+        available_now=available_now, clock=clock, query_name=query_name,
     )
 
 

@@ -280,21 +280,34 @@ def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return lines.select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
 
 
-def run_streams(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
-    """Block until every query stops; as soon as one fails, stop the others and raise its error.
-
-    Waits on the given queries only, so failures of unrelated queries in the
-    same session play no part.
+def run_streams(
+    spark: SparkSession, queries: Sequence[StreamingQuery], until: str = "all", poll_seconds: float = 0.5
+) -> None:
+    """Block on the given queries; as soon as one fails, stop the others and raise its error.
+
+    ``until='all'`` waits for every query to stop (drains that end by
+    themselves); ``until='any'`` returns when the first one stops, after
+    stopping the rest (long-running services).  Only the given queries are
+    watched, so failures of unrelated queries in the session play no part.
     """
+    if until not in ("all", "any"):
+        raise ValueError("until must be 'all' or 'any'")
+
+    def stop_all():
+        for other in queries:
+            if other.isActive:
+                other.stop()
+
     pending = list(queries)
     while pending:
         for q in list(pending):
             try:
                 finished = q.awaitTermination(poll_seconds)
             except Exception:
-                for other in queries:
-                    if other.isActive:
-                        other.stop()
+                stop_all()
                 raise
             if finished:
                 pending.remove(q)
+                if until == "any":
+                    stop_all()
+                    return

@@ -218,3 +218,18 @@ def test_every_stream_predicts_as_batch_scoring(spark, tiny, name):
         got = streamed.select("Energy_restante", F.col("prediction").alias("p"))
     assert got.count() == batch.count() > 0
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_runner_returns_when_any_stream_stops(spark, tiny, scratch):
+    import threading
+
+    job = jobs.build_job(spark, tiny, "stream_gbt")
+    drained = jobs.start_topic_stream(spark, job, plans.log_source(tiny, job.spec.topic), jobs.RunPaths(f"{scratch}/a"))
+    endless = jobs.start_topic_stream(
+        spark, job, plans.log_source(tiny, job.spec.topic), jobs.RunPaths(f"{scratch}/b"), available_now=False
+    )
+    done = threading.Event()
+    t = threading.Thread(target=lambda: (scoring.run_streams(spark, [drained, endless], until="any"), done.set()))
+    t.start()
+    t.join(120)
+    assert done.is_set() and not drained.isActive and not endless.isActive
