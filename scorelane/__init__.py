@@ -13,6 +13,8 @@ and streaming input alike, plus the jobs that chain them:
   text classifier, and readers of fitted weights.
 * ``plans``     -- the training, batch-scoring, evaluation and lookup jobs.
 * ``streaming`` -- the scoring streams, checkpointed, with dead letters.
+* ``cli``       -- ``python -m scorelane run <job> <data_dir>`` and ``serve``
+  (the four scoring streams against Kafka).
 
 The library never sets a master, broker or path of its own: every job takes
 the caller's session and explicit locations.
