@@ -130,13 +130,13 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--show", type=int, default=20)
     r.add_argument("--explain", action="store_true", help="print the formatted physical plan of the result")
     s = sub.add_parser("serve", help="score the four Kafka topics until stopped")
-    s.add_argument("--brokers", required=True)
-    s.add_argument("--models", required=True)
-    s.add_argument("--work", required=True)
-    s.add_argument("--group")
-    s.add_argument("--starting", choices=["earliest", "latest"], default="latest")
-    s.add_argument("--max-offsets", type=int, default=None)
-    s.add_argument("--min-partitions", type=int, default=None)
+    s.add_argument("--brokers", required=True, help="Kafka bootstrap servers")
+    s.add_argument("--models", required=True, help="folder holding the logistic, mlp, gbt and kmeans model homes")
+    s.add_argument("--work", required=True, help="shared folder for checkpoints and dead letters")
+    s.add_argument("--group", help="consumer group (sent as kafka.group.id)")
+    s.add_argument("--starting", choices=["earliest", "latest"], default="latest", help="start position without a checkpoint")
+    s.add_argument("--max-offsets", type=int, default=None, help="largest micro-batch, in offsets")
+    s.add_argument("--min-partitions", type=int, default=None, help="split topic partitions over at least this many tasks")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"scorelane-{args.command}").getOrCreate()
     (run if args.command == "run" else serve)(spark, args)
