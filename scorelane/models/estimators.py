@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans
@@ -19,6 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from scorelane.operators.features import assembler
+from scorelane.sources.files import cached
 
 LOGISTIC_PARAMS = dict(
     maxIter=10, regParam=0.3, elasticNetParam=0.8, standardization=True, fitIntercept=True,
@@ -41,7 +41,7 @@ def fit_on_cached(train: DataFrame, features: Sequence[str], estimator, keep: Se
     ``keep`` columns (label) are cached.
     """
     assemble = assembler(features)
-    rows = assemble.transform(train).select("features", *keep).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached(assemble.transform(train).select("features", *keep))
     try:
         fitted = estimator.fit(rows)
     finally:
