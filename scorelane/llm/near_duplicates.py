@@ -32,12 +32,12 @@ from scorelane.llm.tables import saved
 from scorelane.llm.words import mixed, runs, word_hashes
 from scorelane.sources.tables import load_table
 
-RETAINED = 256
+RETAINED = 512
 KEYS = 32
 RUN = 3
 #: Sets this small are also listed by shorter runs, since one difference may break every longer one.
 SMALL_SET = 8
-PARITY_WORDS = 8
+PARITY_WORDS = 16
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
@@ -62,7 +62,7 @@ def list_keys(sketch: np.ndarray, n_shingles: int) -> np.ndarray:
 
 
 def parity_bits(sketch: np.ndarray) -> np.ndarray:
-    """512 bits; two sketches differ in at least as many values as bits."""
+    """1024 bits; two sketches differ in at least as many values as bits."""
     bits = np.bincount((sketch >> np.uint64(7)).astype(np.int64) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
