@@ -80,6 +80,8 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
         place = f"{place}/{tag}.{'.'.join(names)}"
         out, article = out or _left_out(tag, names, article), article or tag in ("article", "main")
         yield place, None, block, out, article
+        if tag == "br":
+            yield place, "\n", block, out, article
         if tag not in _VOID and len(stack) < 200:
             stack.append((tag, place, out, article))
     if at < len(html):
