@@ -7,16 +7,17 @@ expressions, so they run inside generated code on batch and streaming plans.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # JSON options shared by parsing and encoding.  Non-numeric numbers (bare NaN)
 # are accepted when parsing, as the message producers emit them.
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_END = "_end_of_message"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ENCODE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC", "ignoreNullFields": "true"}
 
@@ -31,13 +32,41 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     """Parse one JSON object per row against a fixed schema.
 
     Keys match exactly; unknown keys are ignored; a missing key or a value of
-    the wrong JSON type makes only that field null (a quoted "5.0" for a double
-    is null, a number in a text field keeps its text).  Null text, text that
-    is not valid UTF-8, broken JSON and JSON that is not an object give a
-    struct whose fields are all null.
+    the wrong JSON type makes only that field null (a quoted "5.0" or "NaN" for a
+    double, true or an object for a text).  A number in a text field keeps its
+    text as written.  Null text, text that is not valid UTF-8, broken JSON, JSON
+    that is not one object, and anything after the object give a struct whose
+    fields are all null.
+
+    The text is parsed once, as the first of two objects in an array; it is
+    whole only if exactly the second one follows it.
     """
-    usable = F.when(F.is_valid_utf8(text), text)
-    return F.from_json(usable, schema, PARSE_OPTIONS)
+    message = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(f',{{"{_END}":1}}]'))
+    wanted = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())]))
+    parsed = F.array(F.from_json(message, wanted, PARSE_OPTIONS))
+
+    def checked(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (found[1][_END] == 1) & found[0][_END].isNull()
+        return F.struct(*[F.when(whole, _as_written(text, f, found[0][f.name])).alias(f.name) for f in schema.fields])
+
+    return F.transform(parsed, checked)[0]
+
+
+def _as_written(text: Column, field: T.StructField, value: Column) -> Column:
+    """A parsed field, put right where Spark's reader converts a value of another JSON type."""
+    key = rf'"{re.escape(field.name)}"\s*:\s*'
+    if isinstance(field.dataType, T.StringType):
+        number = F.regexp_extract(text, key + r"(-?[0-9][0-9.eE+-]*)", 1)
+        return (
+            F.when(~value.rlike(r"\A(?:true\z|false\z|[\[{]|-?[0-9])"), value)
+            .when(text.rlike(key + r"(?:true|false|[\[{])"), None)
+            .when(number != "", number)
+            .otherwise(value)
+        )
+    if isinstance(field.dataType, T.DoubleType):
+        odd = F.isnan(value) | F.abs(value).isin(float("inf"))
+        return F.when(~(odd & text.rlike(key + '"')), value)
+    return value
 
 
 def utc_iso_millis(ts: Column) -> Column:
@@ -102,12 +131,6 @@ def vector_json(c: Column | str) -> Column:
     return F.struct(F.lit(1).cast("tinyint").alias("type"), c.alias("values"))
 
 
-def vector_values(c: Column | str) -> Column:
-    """An ML vector column as ``array<double>``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return vector_to_array(c)
-
-
 def encode_json(*cols: Column | str) -> Column:
     """The given columns (default: all) as one JSON object, null fields omitted.
 

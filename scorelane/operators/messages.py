@@ -169,7 +169,7 @@ def validation_counts(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
 
 
 # Offsets per block for redelivery checks: each block is sorted in one task.
-REDELIVERY_BLOCK = 1 << 20
+REDELIVERY_BLOCK = 1 << 16
 
 
 def drop_redeliveries(records: DataFrame, block: int = REDELIVERY_BLOCK) -> DataFrame:
@@ -181,17 +181,14 @@ def drop_redeliveries(records: DataFrame, block: int = REDELIVERY_BLOCK) -> Data
     The log is cut into blocks of ``block`` consecutive offsets per topic
     partition, so a partition holding most of the data still spreads over
     many tasks.  The last record of each block is copied into the next block,
-    so the first record of a block also sees its predecessor.  One shuffle.
+    so the first record of a block also sees its predecessor.  One scan, one shuffle.
     """
     cols = records.columns
     # Integer division: exact for any 64-bit offset (offsets are never negative).
     blk = F.expr(f"`offset` div {int(block)}")
-    own = records.withColumn("_blk", blk).withColumn("_copy", F.lit(False))
-    tails = (
-        records.filter(F.pmod(F.col("offset"), F.lit(block)) == block - 1)
-        .withColumn("_blk", blk + 1)
-        .withColumn("_copy", F.lit(True))
-    )
+    last = F.pmod(F.col("offset"), F.lit(block)) == block - 1
+    copies = F.when(last, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    staged = records.withColumn("_copy", F.explode(copies)).withColumn("_blk", blk + F.col("_copy").cast("int"))
     w = Window.partitionBy("topic", "partition", "_blk").orderBy("offset")
     prev_offset = F.lag("offset").over(w)
     prev_key = F.lag("key").over(w)
@@ -201,5 +198,5 @@ def drop_redeliveries(records: DataFrame, block: int = REDELIVERY_BLOCK) -> Data
         & F.col("key").eqNullSafe(prev_key)
         & F.col("value").eqNullSafe(prev_value)
     )
-    flagged = own.unionByName(tails).withColumn("_redelivered", F.coalesce(redelivered, F.lit(False)))
+    flagged = staged.withColumn("_redelivered", F.coalesce(redelivered, F.lit(False)))
     return flagged.filter(~F.col("_copy") & ~F.col("_redelivered")).select(*cols)

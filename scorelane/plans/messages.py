@@ -14,14 +14,14 @@ from scorelane import storage
 from scorelane.functions.messages import decode_payload, location as location_text
 from scorelane.operators import messages as msg
 from scorelane.sources import topics
-from scorelane.sources.tables import load_table
+from scorelane.sources.tables import load_table, table_path
 
 LOG_TABLE = "broker_records"
 
 
 def log_source(data_dir: str, topic: str) -> topics.TopicSource:
     """One topic of the data folder's record log."""
-    return topics.TopicSource(topic=topic, kind="files", path=data_dir, glob=f"{LOG_TABLE}.parquet")
+    return topics.TopicSource(topic=topic, kind="files", path=table_path(data_dir, LOG_TABLE))
 
 
 def all_records(spark: SparkSession, data_dir: str) -> DataFrame:

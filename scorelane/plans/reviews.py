@@ -106,10 +106,10 @@ def batch_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_score_reviews_to(spark, data_dir, storage.workspace(spark, "tables", fp, "review_scores_batch"))
 
 
-def publish_reviews_to(spark: SparkSession, data_dir: str, sink: topics.TopicSink, batch_id: int = 0) -> DataFrame:
-    """Publish every review as one JSON message (null fields omitted) to ``sink``."""
+def publish_reviews_to(spark: SparkSession, data_dir: str, sink: topics.TopicSink) -> DataFrame:
+    """Publish every review as one JSON message (null fields omitted) to ``sink``, after what it already holds."""
     rows = reviews(spark, data_dir)
-    topics.publish_table(rows, sink, batch_id)
+    topics.publish_table(rows, sink)
     if sink.kind == "kafka":
         return rows.select(encode_json(*rows.columns).alias("value"))
     return topics.read_published(spark, sink).select("value")

@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 from scorelane import storage
 
 VERSION_PREFIX = "v-"
+#: What a plain MLlib save consists of.
+PLAIN_SAVE = ("metadata", "stages", "data", "treesMetadata")
 
 
 class ModelPathError(RuntimeError):
@@ -36,15 +38,14 @@ def versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def can_save(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is missing, empty, or a model home holding only versions of its model."""
+    """True when ``path`` is missing, empty, or holds only versions or a plain save of one model."""
     if not storage.exists(spark, path):
         return True
     entries = [(n, d) for n, d in storage.list_dir(spark, path) if not n.startswith((".", "_"))]
     if not entries:
         return True
-    if _is_model_dir(spark, path):
-        return False
-    return all(d and n.startswith(VERSION_PREFIX) and _is_model_dir(spark, f"{path}/{n}") for n, d in entries)
+    plain = PLAIN_SAVE if _is_model_dir(spark, path) else ()
+    return all(n in plain or (d and n.startswith(VERSION_PREFIX) and _is_model_dir(spark, f"{path}/{n}")) for n, d in entries)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
@@ -80,7 +81,9 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 
 def _load_dir(spark: SparkSession, path: str):
-    meta = storage.read_text(spark, f"{path.rstrip('/')}/metadata/part-00000")
+    folder = f"{path.rstrip('/')}/metadata"
+    part = next(name for name, _ in storage.list_dir(spark, folder) if name.startswith("part-"))
+    meta = storage.read_text(spark, f"{folder}/{part}")
     cls = json.loads(meta.splitlines()[0])["class"] if meta else "org.apache.spark.ml.PipelineModel"
     if cls.endswith("PipelineModel"):
         return PipelineModel.load(path)
@@ -96,12 +99,12 @@ def _load_dir(spark: SparkSession, path: str):
 def load_model(spark: SparkSession, path: str):
     """Load a model of any kind: the newest version of a model home, or a plain MLlib save."""
     path = path.rstrip("/")
+    found = versions(spark, path)
+    if found:
+        return _load_dir(spark, f"{path}/{found[-1]}")
     if _is_model_dir(spark, path):
         return _load_dir(spark, path)
-    found = versions(spark, path)
-    if not found:
-        raise FileNotFoundError(f"no saved model at {path}")
-    return _load_dir(spark, f"{path}/{found[-1]}")
+    raise FileNotFoundError(f"no saved model at {path}")
 
 
 def ensure_model(spark: SparkSession, path: str, train):

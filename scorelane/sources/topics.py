@@ -14,6 +14,7 @@ next to the query's checkpoint, so restarts never revisit older records.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from scorelane import schemas, storage
 
 START_FILE = "scorelane-start-offsets.json"
+RUN_FILE = "scorelane-run.json"
+#: File streams skip files older than this, against the newest one seen; a backfill keeps its old dates.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,8 @@ class TopicSource:
     ``kind='kafka'``: ``options`` carry ``kafka.bootstrap.servers`` and any
     consumer settings; use ``kafka.group.id`` for a consumer group (a bare
     ``group.id`` never reaches the consumer).  ``kind='files'``: ``path`` is a
-    folder of Parquet record files, ``glob`` an optional file-name filter, and
+    folder of Parquet record files or one such file, ``glob`` an optional
+    file-name filter for a folder, and
     ``max_files_per_trigger`` bounds a micro-batch, so a long backlog is
     drained in bounded steps rather than one batch.
     """
@@ -83,11 +88,25 @@ def kafka_sink(servers: str, topic: str, **extra: str) -> TopicSink:
     return TopicSink(topic=topic, kind="kafka", options={"kafka.bootstrap.servers": servers, **extra})
 
 
-def _file_reader(reader, source: TopicSource):
+def _files(spark: SparkSession, reader, source: TopicSource) -> DataFrame:
+    """The source's record files; a single file is read through its folder, as file streams need one."""
+    path, glob = source.path.rstrip("/"), source.glob
+    if glob is None and not storage.is_dir(spark, path):
+        path, _, glob = path.rpartition("/")
     reader = reader.schema(schemas.BROKER_RECORD)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
-    return reader
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(path)
+
+
+def run_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the query that keeps its progress in ``checkpoint``; restarts keep it, a new checkpoint gets another."""
+    marker = f"{checkpoint.rstrip('/')}/{RUN_FILE}"
+    saved = storage.read_json(spark, marker)
+    if saved is None:
+        saved = {"run": uuid.uuid4().hex}
+        storage.write_json(spark, marker, saved)
+    return saved["run"]
 
 
 def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -97,8 +116,7 @@ def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
             spark.read.format("kafka").options(**source.options)
             .option("subscribe", source.topic).option("startingOffsets", "earliest").load()
         )
-    df = _file_reader(spark.read, source).parquet(source.path)
-    return df.filter(F.col("topic") == source.topic)
+    return _files(spark, spark.read, source).filter(F.col("topic") == source.topic)
 
 
 def _start_offsets(spark: SparkSession, source: TopicSource, checkpoint: str) -> dict[int, int] | None:
@@ -125,10 +143,10 @@ def read_records_stream(
     if source.kind == "kafka":
         reader = spark.readStream.format("kafka").options(**source.options).option("subscribe", source.topic)
         return reader.option("startingOffsets", starting).load()
-    reader = _file_reader(spark.readStream, source)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    df = reader.parquet(source.path).filter(F.col("topic") == source.topic)
+    df = _files(spark, reader, source).filter(F.col("topic") == source.topic)
     if starting == "latest":
         if checkpoint is None:
             raise ValueError("a folder log read from 'latest' needs the query's checkpoint location")
@@ -139,12 +157,13 @@ def read_records_stream(
     return df
 
 
-def write_records(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
+def write_records(df: DataFrame, sink: TopicSink, batch_id: int = 0, run: str | None = None) -> None:
     """Publish a micro-batch (or a batch run) of ``value`` rows, with optional ``key``.
 
-    Folder sinks write one sub-folder per batch id, once: a batch redone
-    after a failure finds its folder complete and adds nothing, so replays
-    add no duplicates.  Kafka sinks are at least once.
+    Folder sinks write one sub-folder per run and batch id, once: a batch
+    that the same run redoes after a failure finds its folder complete and
+    adds nothing, so replays add no duplicates.  Without ``run`` every call is
+    a run of its own and always adds its rows.  Kafka sinks are at least once.
     """
     cols = [F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value")]
@@ -152,14 +171,14 @@ def write_records(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
     if sink.kind == "kafka":
         out.write.format("kafka").options(**sink.options).option("topic", sink.topic).save()
         return
-    storage.write_once(out.sparkSession, out, f"{sink.path.rstrip('/')}/batch={int(batch_id)}")
+    write_table_batch(out, sink.path, batch_id, run)
 
 
-def publish_table(df: DataFrame, sink: TopicSink, batch_id: int) -> None:
+def publish_table(df: DataFrame, sink: TopicSink, batch_id: int = 0, run: str | None = None) -> None:
     """Publish every row of ``df`` as one JSON message (fields in column order, nulls omitted), no key."""
     from scorelane.functions.messages import encode_json
 
-    write_records(df.select(encode_json(*df.columns).alias("value")), sink, batch_id)
+    write_records(df.select(encode_json(*df.columns).alias("value")), sink, batch_id, run)
 
 
 def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:
@@ -167,6 +186,6 @@ def read_published(spark: SparkSession, sink: TopicSink) -> DataFrame:
     return spark.read.parquet(sink.path).select(F.col("value").cast("string").alias("value"), "batch")
 
 
-def write_table_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of rows to a folder table, once per batch id."""
-    storage.write_once(df.sparkSession, df, f"{path.rstrip('/')}/batch={int(batch_id)}")
+def write_table_batch(df: DataFrame, path: str, batch_id: int, run: str | None = None) -> None:
+    """Write one batch of rows to a folder table, once per run and batch id."""
+    storage.write_once(df.sparkSession, df, f"{path.rstrip('/')}/run={run or uuid.uuid4().hex}/batch={int(batch_id)}")

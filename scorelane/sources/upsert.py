@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from scorelane import storage
 
+RUNS = "runs"
 ORDER = "_order"
 
 
@@ -50,6 +51,19 @@ class UpsertTable:
         rows = df.select(*self.columns, order.alias(ORDER))
         storage.write_once(self.spark, rows, f"{self.log_path}/batch={int(batch_id)}")
 
+    def batch_number(self, run: str, batch_id: int) -> int:
+        """The table's number for batch ``batch_id`` of a stream; each new run continues after all earlier batches.
+
+        One run may write to the table at a time.
+        """
+        marker = f"{self.path}/{RUNS}/{run}.json"
+        saved = storage.read_json(self.spark, marker)
+        if saved is None:
+            last = max([-1, *self._ids(self.log_path, "batch="), *self._ids(self.snapshot_path, "upto=")])
+            saved = {"first": last + 1 - int(batch_id)}
+            storage.write_json(self.spark, marker, saved)
+        return saved["first"] + int(batch_id)
+
     def _ids(self, folder: str, prefix: str) -> list[int]:
         return sorted(int(n[len(prefix):]) for n, is_dir in storage.list_dir(self.spark, folder) if is_dir and n.startswith(prefix))
 

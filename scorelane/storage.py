@@ -53,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``."""
     p, fs = _jvm_path(spark, path)
@@ -83,7 +88,9 @@ def write_once(spark: SparkSession, df, target: str, fmt: str = "parquet") -> bo
     The data goes to a hidden staging folder first and is renamed into place,
     so readers never see a partial folder and nothing already written is
     replaced or removed.  Returns False when ``target`` already existed: a
-    redone batch keeps its first complete write.
+    redone batch keeps its first complete write.  Raises ``OSError`` when the
+    data could not be moved into place, so that a caller never takes lost rows
+    for written ones.
     """
     target = target.rstrip("/")
     if exists(spark, target):
@@ -91,10 +98,13 @@ def write_once(spark: SparkSession, df, target: str, fmt: str = "parquet") -> bo
     parent, name = target.rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.format(fmt).save(staging)
-    if exists(spark, target) or not rename(spark, staging, target):
-        delete_own(spark, staging)
-        return False
-    return True
+    if not exists(spark, target) and rename(spark, staging, target):
+        return True
+    there = exists(spark, target)
+    delete_own(spark, staging)
+    if not there:
+        raise OSError(f"could not move the written data to {target}")
+    return False
 
 
 def write_new(spark: SparkSession, df, target: str, fmt: str = "parquet") -> None:

@@ -9,12 +9,13 @@ folder and return what was published, read back from the sink.
 
 from __future__ import annotations
 
+import hashlib
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from scorelane import storage
 from scorelane.plans import clinical, energy, reviews, trips
@@ -194,8 +195,8 @@ def review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Its checkpoint is stable, so a call after the first only scores records
     that arrived since.  Calls from several threads catch up one at a time.
     """
-    fp = storage.fingerprint(spark, table_path(data_dir, "broker_records"), table_path(data_dir, reviews.TABLE))
-    root = storage.workspace(spark, "tables", fp, "review-upserts")
+    log = hashlib.sha1(table_path(data_dir, "broker_records").encode()).hexdigest()[:16]
+    root = storage.workspace(spark, "tables", log, "review-upserts")
     paths = RunPaths(f"{root}/stream")
     table_dir = f"{root}/data"
     with _REVIEW_TABLE_LOCK:
@@ -228,26 +229,42 @@ def find_reviews_true_negatives(spark: SparkSession, data_dir: str) -> DataFrame
     return reviews.find_true_negatives(review_table(spark, data_dir))
 
 
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch progress of a finished or running query, from Spark's own progress reports.
+class ProgressReports(StreamingQueryListener):
+    """Keeps a report of every micro-batch as it ends; Spark itself keeps only the latest ones."""
 
-    Spark keeps a bounded number of recent reports
-    (``spark.sql.streaming.numRecentProgressUpdates``), so this is small.
-    """
-    rows = []
-    for p in query.recentProgress:
-        d = p if isinstance(p, dict) else p.jsonValue()
-        durations = d.get("durationMs") or {}
-        rows.append((
-            int(d.get("batchId", -1)),
-            int(d.get("numInputRows", 0)),
-            float(d.get("inputRowsPerSecond") or 0.0),
-            float(d.get("processedRowsPerSecond") or 0.0),
-            int(durations.get("triggerExecution", 0)),
-            int(durations.get("addBatch", 0)),
+    def __init__(self):
+        self._rows: dict[str, list[tuple]] = {}
+        self._ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self._rows.setdefault(str(p.runId), []).append((
+            int(p.batchId), int(p.numInputRows), float(p.inputRowsPerSecond or 0.0), float(p.processedRowsPerSecond or 0.0),
+            int(p.durationMs.get("triggerExecution", 0)), int(p.durationMs.get("addBatch", 0)),
         ))
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def wait_for(self, run: str, seconds: float = 60.0) -> None:
+        """Reports arrive after the fact; the last one comes before the query's end is told."""
+        if not self._ended.setdefault(run, threading.Event()).wait(seconds):
+            raise TimeoutError(f"no end was reported for the streaming query run {run}")
+
+    def of(self, run: str) -> list[tuple]:
+        return self._rows.get(run, [])
+
+
+def progress_table(spark: SparkSession, reports: list[tuple]) -> DataFrame:
+    """One row per micro-batch that read records."""
     schema = "batch_id bigint, n_input bigint, input_rows_per_second double, processed_rows_per_second double, trigger_ms bigint, add_batch_ms bigint"
-    return spark.createDataFrame(rows, schema).filter("n_input > 0")
+    return spark.createDataFrame(reports, schema).filter("n_input > 0")
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -258,10 +275,13 @@ def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int =
     """
     job = build_job(spark, data_dir, "stream_logistic")
     paths = RunPaths(storage.fresh_dir(spark, "stream-throughput"))
-    source = topics.TopicSource(
-        topic=job.spec.topic, kind="files", path=data_dir, glob="broker_records.parquet",
-        max_files_per_trigger=files_per_batch,
-    )
-    query = start_topic_stream(spark, job, source, paths)
-    query.awaitTermination()
-    return progress_table(spark, query)
+    source = replace(log_source(data_dir, job.spec.topic), max_files_per_trigger=files_per_batch)
+    reports = ProgressReports()
+    spark.streams.addListener(reports)
+    try:
+        query = start_topic_stream(spark, job, source, paths)
+        query.awaitTermination()
+        reports.wait_for(str(query.runId))
+    finally:
+        spark.streams.removeListener(reports)
+    return progress_table(spark, reports.of(str(query.runId)))

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorelane.schemas import _struct
 from scorelane.functions.messages import ENCODE_OPTIONS, agent_timestamp, location, vector_json
 from scorelane.operators import messages as msg
+from scorelane.operators.features import assemble
 from scorelane.sources import topics
 from scorelane.sources.upsert import UpsertTable
 
@@ -52,6 +54,9 @@ class ScoringJob:
     stamped: bool = True
 
     def score(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        if not isinstance(self.model, PipelineModel):
+            # A model saved alone expects its features packed; the topic's required fields are these, in order.
+            rows = assemble(rows, self.spec.required)
         return self.model.transform(rows).select(*carry, *self.columns())
 
 
@@ -171,8 +176,8 @@ class PublishSink:
     carry: tuple[str, ...] = ()
     vectors: str = "object"
 
-    def write(self, scored: DataFrame, batch_id: int) -> None:
-        topics.write_records(encode_published(scored, self.vectors), self.topic, batch_id)
+    def write(self, scored: DataFrame, batch_id: int, run: str) -> None:
+        topics.write_records(encode_published(scored, self.vectors), self.topic, batch_id, run)
 
 
 @dataclass
@@ -188,8 +193,8 @@ class UpsertSink:
     carry: tuple[str, ...] = field(default=("timestamp", "partition", "offset"))
     compact_every: int = 100
 
-    def write(self, scored: DataFrame, batch_id: int) -> None:
-        self.table.write(scored, F.struct(*[F.col(c) for c in self.order]), batch_id)
+    def write(self, scored: DataFrame, batch_id: int, run: str) -> None:
+        self.table.write(scored, F.struct(*[F.col(c) for c in self.order]), self.table.batch_number(run, batch_id))
         self.table.maybe_compact(self.compact_every)
 
 
@@ -212,8 +217,11 @@ def _dead_rows(batch: DataFrame) -> DataFrame:
     return batch.filter(~F.col("_valid")).select(*ids, F.col("_reason").alias("reason"))
 
 
-def batch_writer(job: ScoringJob, sink, dead_letter_path: str | None, on_invalid: str):
-    """The per-micro-batch function: score and publish the valid rows, quarantine the rest."""
+def batch_writer(job: ScoringJob, sink, dead_letter_path: str | None, on_invalid: str, run_id: str):
+    """The per-micro-batch function: score and publish the valid rows, quarantine the rest.
+
+    ``run_id`` tells this query's batches from those of others with the same numbers.
+    """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
 
@@ -228,9 +236,9 @@ def batch_writer(job: ScoringJob, sink, dead_letter_path: str | None, on_invalid
                 )
             else:
                 rows = batch.filter(F.col("_valid"))
-            sink.write(job.score(rows, carry=getattr(sink, "carry", ())), batch_id)
+            sink.write(job.score(rows, carry=getattr(sink, "carry", ())), batch_id, run_id)
             if on_invalid == "dead_letter" and dead_letter_path:
-                topics.write_table_batch(_dead_rows(batch), dead_letter_path, batch_id)
+                topics.write_table_batch(_dead_rows(batch), dead_letter_path, batch_id, run_id)
         finally:
             batch.unpersist()
 
@@ -258,7 +266,9 @@ def start_scoring_stream(
     resumes from the logged offsets and redoes an uncommitted batch.
     """
     prepared = prepare(records, job, clock)
-    writer = prepared.writeStream.foreachBatch(batch_writer(job, sink, dead_letter_path, on_invalid))
+    writer = prepared.writeStream.foreachBatch(
+        batch_writer(job, sink, dead_letter_path, on_invalid, topics.run_id(spark, checkpoint))
+    )
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -276,7 +286,9 @@ def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     The checkpoint records which files were read, so none is read twice, and
     a micro-batch takes at most ``max_files_per_trigger`` new files.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", topics.MAX_FILE_AGE).text(folder)
+    )
     return lines.select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
 
 

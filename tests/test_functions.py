@@ -36,6 +36,17 @@ SCHEMA = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("s", T.
         ("{}", (None, None, None)),
         ("not json", (None, None, None)),
         (None, (None, None, None)),
+        ('{"a": 1.0} trailing', (None, None, None)),
+        ('{"a": 1.0}{"a": 2.0}', (None, None, None)),
+        ('{"a": 1.0},{"a": 2.0}', (None, None, None)),
+        ('{"a": 1.0}] x', (None, None, None)),
+        ("{'a': 1.0}", (None, None, None)),
+        ('{"a": 1.0, "s": true}', (1.0, None, None)),  # other JSON types in a text field
+        ('{"a": 1.0, "s": {"k": 1}}', (1.0, None, None)),
+        ('{"a": 1.0, "s": [1]}', (1.0, None, None)),
+        ('{"a": "NaN", "s": "true", "b": 1}', (None, "true", 1.0)),
+        ('{"s": 13.50, "a": 1e-4}', (1e-4, "13.50", None)),
+        (' {"s": "-5 [x]", "a": 2}\n', (2.0, "-5 [x]", None)),
     ],
 )
 def test_parse_json_field_rules(spark, text, expected):

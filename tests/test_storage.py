@@ -29,3 +29,9 @@ def test_write_new_refuses_an_existing_folder(spark, scratch):
 def test_fresh_dirs_are_distinct_and_under_the_shared_folder(spark):
     a, b = storage.fresh_dir(spark, "x"), storage.fresh_dir(spark, "x")
     assert a != b and a.startswith(storage.shared_root(spark))
+
+
+def test_rows_that_could_not_be_moved_are_an_error(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "rename", lambda *a: False)
+    with pytest.raises(OSError):
+        storage.write_once(spark, spark.range(3), f"{scratch}/batch=0")
