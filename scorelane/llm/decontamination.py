@@ -93,14 +93,17 @@ class PassageIndex:
             for key in keys[bands >= self.least[keys >> 40]]:
                 i, edits = int(key >> 40), int(self.edits[key >> 40])
                 low = (int(key & ((1 << 40) - 1)) + shift) * (edits + 1) - self.longest
-                distance, at = align(self.items[i][1], text, low - edits, low + 2 * (edits + 1) + edits)
+                distance, at = align(self.items[i][1], text, low - edits, low + 2 * (edits + 1) + edits, edits)
                 if distance <= edits:
                     best[i] = min(best.get(i, (distance, at)), (distance, at))
         return best
 
 
-def align(item: bytes, text: bytes, low: int, high: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into a passage of ``text`` on diagonals ``low`` to ``high``, and its position."""
+def align(item: bytes, text: bytes, low: int, high: int, most: int) -> tuple[int, int]:
+    """Fewest edits that turn ``item`` into a passage of ``text`` on diagonals ``low`` to ``high``, and its position.
+
+    The alignment stops as soon as it needs more than ``most`` edits, and then gives some number above ``most``.
+    """
     exact = text.find(item, max(0, low), max(0, high + len(item)))
     if exact >= 0:
         return 0, exact
@@ -111,10 +114,12 @@ def align(item: bytes, text: bytes, low: int, high: int) -> tuple[int, int]:
         padded[start - low : stop - low] = np.frombuffer(text, np.uint8, stop - start, start)
     unequal = np.lib.stride_tricks.sliding_window_view(padded, width)[:m] != np.frombuffer(item, np.uint8)[:, None]
     ramp, cost = np.arange(width), np.zeros(width, np.int64)
-    for row in unequal:
+    for at, row in enumerate(unequal):
         new = cost + row
         np.minimum(new[:-1], cost[1:] + 1, out=new[:-1])
         cost = np.minimum.accumulate(new - ramp) + ramp
+        if at % 8 == 7 and cost.min() > most:
+            break
     end = int(cost.argmin())
     return int(cost[end]), max(0, low + end)
 
