@@ -28,6 +28,8 @@ from scorelane.sources.tables import load_table
 
 #: Pages that a host needs before fixed text can be told from chance, and the share of them that a class must cover.
 MIN_PAGES, MIN_SHARE = 8, 0.5
+#: Pages of one large host that meet its template in one task, about.
+PAGES_AT_ONCE = 256
 #: Host tokens that a task sums before it hands them on.
 HELD_TOKENS = 500_000
 
@@ -163,7 +165,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     host: Column = host_and_path(F.col("url"))[0]
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
     found = templates(pages, min_pages, min_share)
-    return pages.join(found, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
+    # At most a thousand hosts hold a thousandth of all pages each; theirs are cut into parts, and the template goes to each part.
+    large = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_AT_ONCE).alias("parts"), F.count("*").alias("of")).where(F.col("of") > pages.count() / 1000)
+    large = F.broadcast(large.select("host", "parts"))
+    found = found.join(large, "host", "left").select("host", "fixed", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    pages = pages.join(large, "host", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("page_id"), "parts"), F.lit(0)))
+    return pages.join(found, ["host", "part"], "left").select("page_id", "url", "html", "fixed").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
