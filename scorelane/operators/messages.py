@@ -135,19 +135,19 @@ def _status(spec: TopicSpec, parsed: Column) -> Column:
 
 
 def classify_records(records: DataFrame, specs=ALL_TOPICS) -> DataFrame:
-    """Every record of the known topics with ``_valid`` and ``_reason``.
+    """Every record with ``_valid`` and ``_reason``.
 
     Each record is parsed only against its own topic's schema: the per-topic
     parses sit in CASE branches, so one JSON parse runs per record.  Records
-    of topics outside ``specs`` belong to no scoring job and are left out.
+    of topics outside ``specs`` have no known field: invalid, 'no_fields'.
     """
-    specs = list(specs)
     topic = F.col("topic")
     text = decode_payload("value")
-    status = F.coalesce(*[F.when(topic == s.topic, _status(s, parse_json(text, s.schema))) for s in specs])
+    unknown = F.struct(F.lit(False).alias("valid"), F.lit(NO_FIELDS).alias("reason"))
+    status = F.coalesce(*[F.when(topic == s.topic, _status(s, parse_json(text, s.schema))) for s in specs], unknown)
     # A one-element inline makes the status generated columns: a later filter on them
     # (such as the quarantine filter) cannot be pushed below and re-run the parse.
-    staged = records.filter(topic.isin([s.topic for s in specs])).select(*records.columns, F.inline(F.array(status)))
+    staged = records.select(*records.columns, F.inline(F.array(status)))
     return staged.withColumnRenamed("valid", "_valid").withColumnRenamed("reason", "_reason")
 
 

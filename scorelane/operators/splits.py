@@ -39,6 +39,11 @@ def row_hash_split(
     return df.withColumn(side_col, F.when(bucket < train_pct, F.lit("train")).otherwise(F.lit("test")))
 
 
+def random_side(seed: int, train_share: float) -> Column:
+    """'train' or 'test' drawn for each row, in the same scan that reads it."""
+    return F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test"))
+
+
 def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 5043) -> list[DataFrame]:
     """Spark's seeded, unstratified split into len(weights) parts."""
     return df.randomSplit(list(weights), seed)

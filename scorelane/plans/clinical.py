@@ -101,13 +101,11 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of Spark's seeded 70/30 random split of the cleaned records."""
-    rows = clean_clinical_records(spark, data_dir)
-    train, test = splits.random_split(rows, (0.7, 0.3), SPLIT_SEED)
-    sides = train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t")))
-    return sides.agg(
+    side = splits.random_side(SPLIT_SEED, 0.7)
+    return clean_clinical_records(spark, data_dir).select(side.alias("side")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("t") == 1, 1)).alias("n_train"),
-        F.count(F.when(F.col("t") == 0, 1)).alias("n_test"),
+        F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col("side") == "test", 1)).alias("n_test"),
     ).withColumn("train_share", F.col("n_train") / F.col("n_rows"))
 
 

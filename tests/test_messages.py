@@ -126,3 +126,11 @@ def test_location_of_clinical_messages(spark, small):
         p = parsed[(r["partition"], r["offset"])]
         want = None if p["lat"] is None or p["lon"] is None else f"{p['lat']},{p['lon']}"
         assert r["location"] == want
+
+
+def test_records_of_unknown_topics_are_counted(spark):
+    # Made-up records of topics that no scoring job reads.
+    rows = [(b'{"a": 1}', "other", 0, 0), (None, "other", 0, 1), (b"{}", None, 0, 0)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    got = {tuple(r) for r in msg.validation_counts(df).collect()}
+    assert got == {("other", 2, 0, 2, 0), (None, 1, 0, 1, 0)}
