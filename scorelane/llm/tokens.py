@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import regex
 
 #: Distinct words whose tokens a worker keeps; frequent words come early, so later ones are encoded anew.
 KEPT_WORDS = 1 << 20
+#: Characters of text whose new words are encoded together.
+LEARNED_AT_ONCE = 1 << 20
 
 #: Characters that lower-casing and Unicode composition treat alike in Python and in the tokenizer.
 _PLAIN = regex.compile(r"[\t-\r -~\xa0-ɏ‐-‧‰-⁞€]*+")
@@ -40,6 +43,12 @@ def tokenizer(path: str):
     return loaded
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def word_parts(word: str) -> list[str]:
+    """Pieces of a word that the tokenizer encodes apart from each other: runs of letters, digits or other characters."""
+    return _PARTS.findall(word) if _PLAIN.fullmatch(word) and "<|" not in word else [word]
+
+
 class WordIds(dict):
     """Little-endian unsigned 32-bit token ids of words, encoded at first use."""
 
@@ -48,7 +57,7 @@ class WordIds(dict):
         self._encode = tokenizer(path).encode
 
     def __missing__(self, word: str) -> bytes:
-        parts = _PARTS.findall(word) if _PLAIN.fullmatch(word) and "<|" not in word else ()
+        parts = word_parts(word)
         if len(parts) > 1:
             ids = b"".join([self[p] for p in parts])
         else:
@@ -57,6 +66,18 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
+    def learn(self, words: set[str]) -> None:
+        """Encode the new words' runs of letters together, which costs far less than one by one."""
+        new = {p for w in words if w not in self for p in word_parts(w) if p.isalpha() and p.islower() and p not in self and _PLAIN.fullmatch(p)}
+        new = list(new)[: max(0, KEPT_WORDS - len(self))]
+        for at in range(0, len(new), 512):
+            some = new[at : at + 512]
+            found = self._encode(" ".join(some), add_special_tokens=False)
+            if found.word_ids[-1] != len(some) - 1:
+                continue  # one of them was split; they are encoded one by one when they are used
+            ids, cuts = np.array(found.ids, "<u4").tobytes(), np.searchsorted(found.word_ids, np.arange(len(some) + 1)).tolist()
+            self.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(some, cuts, cuts[1:], strict=False))
+
 
 @functools.lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
@@ -64,6 +85,19 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def encoded(text: str | None, path: str) -> bytes:
-    """All token ids of a text, as little-endian unsigned 32-bit integers."""
-    return b"".join(map(word_ids(path).__getitem__, pre_tokens(text)))
+def encoded(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
+    """All token ids of each text, as little-endian unsigned 32-bit integers."""
+    ids, held, size = word_ids(path), [], 0
+
+    def of_held() -> Iterator[bytes]:
+        ids.learn(set().union(*held))
+        for words in held:
+            yield b"".join(map(ids.__getitem__, words))
+
+    for text in texts:
+        held.append(pre_tokens(text))
+        size += len(text or "")
+        if size > LEARNED_AT_ONCE:
+            yield from of_held()
+            held, size = [], 0
+    yield from of_held()
