@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane.llm.tables import saved
-from scorelane.llm.tokens import pre_tokens, tokenizer
+from scorelane.llm.tokens import pre_tokens, tokenizer, word_parts
 from scorelane.sources.tables import load_table
 
 #: How many of the commonest pre-tokens every task holds (a few MB at any corpus size).
@@ -28,7 +28,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for text in batch.column(0):
             seen.update(pre_tokens(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        parts: Counter[str] = Counter()
+        while seen:
+            word, n = seen.popitem()
+            for part in word_parts(word):
+                parts[part] += n
+        yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "n"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -46,10 +51,10 @@ def _counted(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBat
             text = text.as_py()
             words = pre_tokens(text)
             found = list(map(pieces, words))
-            left = [w for w, n in zip(words, found, strict=True) if n is None] if None in found else []
+            left = [p for w, n in zip(words, found, strict=True) if n is None for p in word_parts(w)] if None in found else []
             size.append(len((text or "").encode()))
-            known.append(sum(filter(None, found)))
-            rare.append(left)
+            known.append(sum(filter(None, found)) + sum(pieces(p, 0) for p in left))
+            rare.append([p for p in left if pieces(p) is None])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(rare, pa.list_(pa.string()))],
             ["doc_id", "n_bytes", "known", "rare"],
