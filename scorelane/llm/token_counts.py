@@ -8,15 +8,16 @@ table that every task holds, all others through a join.  No token ids are kept.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane.llm.tables import saved
-from scorelane.llm.tokens import pre_tokens, tokenizer, word_parts
+from scorelane.llm.tokens import encoded_words, in_slices, pre_tokens
 from scorelane.sources.tables import load_table
 
 #: How many of the commonest pre-tokens every task holds (a few MB at any corpus size).
@@ -25,40 +26,33 @@ COMMON = 1 << 16
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seen: Counter[str] = Counter()
-        for text in batch.column(0):
-            seen.update(pre_tokens(text.as_py()))
-        parts: Counter[str] = Counter()
-        while seen:
-            word, n = seen.popitem()
-            for part in word_parts(word):
-                parts[part] += n
-        yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "n"])
+        for some in in_slices(batch):
+            found = pc.value_counts(pre_tokens(some.column("text"))[1])
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encode = tokenizer(path).encode_batch_fast
     for batch in batches:
-        pieces = [len(e.ids) for e in encode(batch.column(0).to_pylist(), add_special_tokens=False)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["word", "n", "pieces"])
+        words = batch.column("word").to_pylist()
+        ids = encoded_words(words, path)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(ids[w]) // 4 for w in words], pa.int64())], ["word", "n", "pieces"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
-    pieces = common.value.get
+    listed = pa.array(common.value[0], pa.string())
+    pieces = np.append(common.value[1], 0)
     for batch in batches:
-        size, known, rare = [], [], []
-        for text in batch.column(1):
-            text = text.as_py()
-            words = pre_tokens(text)
-            found = list(map(pieces, words))
-            left = [p for w, n in zip(words, found, strict=True) if n is None for p in word_parts(w)] if None in found else []
-            size.append(len((text or "").encode()))
-            known.append(sum(filter(None, found)) + sum(pieces(p, 0) for p in left))
-            rare.append([p for p in left if pieces(p) is None])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(rare, pa.list_(pa.string()))],
-            ["doc_id", "n_bytes", "known", "rare"],
-        )
+        for some in in_slices(batch):
+            bounds, words = pre_tokens(some.column("text"))
+            at = pc.fill_null(pc.index_in(words, value_set=listed), len(listed)).to_numpy()
+            unlisted = at == len(listed)
+            known = np.concatenate([[0], np.cumsum(pieces[at])])[bounds]
+            rare = np.concatenate([[0], np.cumsum(unlisted)])[bounds]
+            size = pc.fill_null(pc.binary_length(some.column("text")), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [some.column("doc_id"), size, pa.array(np.diff(known)), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), words.filter(pa.array(unlisted)))],
+                ["doc_id", "n_bytes", "known", "rare"],
+            )
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
@@ -70,8 +64,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     spark = docs.sparkSession
     words = docs.select("text").mapInArrow(_frequencies, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = saved(spark, words.mapInArrow(lambda b: _pieces(b, tokenizer_path), "word string, n long, pieces long"), "word-pieces")
-    common = {r["word"]: r["pieces"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "pieces").toLocalIterator()}
-    held = spark.sparkContext.broadcast(common)
+    common = words.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "pieces").collect()
+    held = spark.sparkContext.broadcast(([r["word"] for r in common], np.array([r["pieces"] for r in common], np.int64)))
     schema = "doc_id long, n_bytes long, known long, rare array<string>"
     parts = saved(spark, docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _counted(b, held), schema), "word-counts")
     rest = parts.select("doc_id", F.explode("rare").alias("word")).join(words.select("word", "pieces"), "word")
