@@ -8,7 +8,7 @@ for any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane import schemas, storage
@@ -99,6 +99,41 @@ def evaluate_gbt_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_summary(gbt_model(spark, data_dir).transform(test), LABEL)
 
 
+def reading_month() -> Column:
+    """First day of the month of a ``dd-MM-yy`` or ``dd/MM/yy`` date; null for other text and impossible dates."""
+    known = F.col("Date").rlike(r"\A[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z")
+    day = F.concat(F.lit("20"), F.substring("Date", 7, 2), F.lit("-"), F.substring("Date", 4, 2), F.lit("-"), F.substring("Date", 1, 2))
+    return F.trunc(F.when(known, day).try_cast("date"), "month")
+
+
+def site_months(spark: SparkSession, rows: DataFrame, model, out_dir: str) -> DataFrame:
+    """One row per site and month: n_readings, n_estimated, n_unknown, measured, estimated.
+
+    Exact repeats count once.  The model estimates readings without a consumption, if their remaining energy is
+    known.  Readings without a usable date or position go to the new table ``set_aside`` in ``out_dir``.
+    """
+    storage.write_new(spark, rows.distinct().withColumn("month", reading_month()), f"{out_dir}/distinct")
+    rows = spark.read.parquet(f"{out_dir}/distinct")
+    placed = F.col("month").isNotNull() & cleaning.valid_numbers(["lat", "lon"])
+    storage.write_new(spark, rows.filter(~placed).drop("month"), f"{out_dir}/set_aside")
+    reported, known = cleaning.valid_numbers([LABEL]), cleaning.valid_numbers(["Energy_restante"])
+    rows = rows.filter(placed)
+    estimated = model.transform(rows.filter(~reported & known)).select(*rows.columns, "prediction")
+    rows = rows.filter(reported | ~known).withColumn("prediction", F.lit(None).cast("double")).unionByName(estimated)
+    return rows.groupBy("lat", "lon", "month").agg(
+        F.count("*").alias("n_readings"),
+        F.count("prediction").alias("n_estimated"),
+        F.count_if(~reported & ~known).alias("n_unknown"),
+        F.coalesce(F.sum(F.when(reported, F.col(LABEL))), F.lit(0.0)).alias("measured"),
+        F.coalesce(F.sum("prediction"), F.lit(0.0)).alias("estimated"),
+    )
+
+
+def energy_site_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured and estimated consumption of every site and month."""
+    return site_months(spark, readings(spark, data_dir), gbt_model(spark, data_dir), storage.fresh_dir(spark, "site-months"))
+
+
 PREVIEW_SQL = """
 SELECT * FROM energy_readings
 ORDER BY Date ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,

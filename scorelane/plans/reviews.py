@@ -106,6 +106,27 @@ def batch_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_score_reviews_to(spark, data_dir, storage.workspace(spark, "tables", fp, "review_scores_batch"))
 
 
+def summarise_products(scored: DataFrame) -> DataFrame:
+    """One row per product: n_reviews, mean_stars, positive_share, n_labelled, n_contrary.
+
+    The product is the review id up to its first ``_``.  Repeated ids are identical copies and count once;
+    only the narrow columns are shuffled to find them.  ``n_contrary`` counts labels that the prediction contradicts.
+    """
+    rows = scored.select("_id", F.nanvl("overall", F.lit(None).cast("double")).alias("overall"), LABEL, "prediction").dropDuplicates(["_id"])
+    return rows.groupBy(F.substring_index("_id", "_", 1).alias("product")).agg(
+        F.count("*").alias("n_reviews"),
+        F.avg("overall").alias("mean_stars"),
+        F.avg(F.when(F.col("prediction") == 1.0, 1.0).otherwise(0.0)).alias("positive_share"),
+        F.count(LABEL).alias("n_labelled"),
+        F.count_if(F.col(LABEL) != F.col("prediction")).alias("n_contrary"),
+    )
+
+
+def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars and predicted sentiment of each product's reviews."""
+    return summarise_products(score_reviews(review_model(spark, data_dir), reviews(spark, data_dir)))
+
+
 def publish_reviews_to(spark: SparkSession, data_dir: str, sink: topics.TopicSink) -> DataFrame:
     """Publish every review as one JSON message (null fields omitted) to ``sink``, after what it already holds."""
     rows = reviews(spark, data_dir)
