@@ -5,9 +5,9 @@ token.  Tokens with the same number of occurrences on each page of a host form a
 class.  A class that holds markup and occurs on most of the host's pages belongs to the template,
 nested by the places of its tags; text in such a class is fixed text.  What remains are the slots.
 Those in menus, adverts, comments and the like, as the template's tags name them, are left out,
-and if the template has an article, so is everything outside it.
+and if the page has an article, so is everything outside it.  Fixed text inside the article stays.
 
-An occurrence vector is kept as a sum of hashes over pages, so a host with any number of
+Copies of a page count once, since every text of a copied page would look fixed.  An occurrence vector is kept as a sum of hashes over pages, so a host with any number of
 pages is aggregated like any other and no page meets another in one task.
 """
 
@@ -33,6 +33,9 @@ PAGES_AT_ONCE = 256
 #: Host tokens that a task sums before it hands them on.
 HELD_TOKENS = 500_000
 
+#: Where a piece stands: outside the page's main part, in it, or in an article.
+PAGE, MAIN, ARTICLE = range(3)
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<[!?][^>]*+>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>",
@@ -55,10 +58,10 @@ def _left_out(tag: str, names: list[str], in_article: bool) -> bool:
     return bool(names) and tag not in ("html", "body", "article", "main") and not _LEFT_OUT_NAMES.isdisjoint(names)
 
 
-def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool, bool]]:
-    """Tags and text in page order: (place, text or None for a tag, block number, left out, inside an article)."""
+def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool, int]]:
+    """Tags and text in page order: (place, text or None for a tag, block number, left out, area)."""
     html, at, block = html or "", 0, 0
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, PAGE)]
     for m in _MARKUP.finditer(html):
         if m.start() > at:
             yield stack[-1][1], html[at : m.start()], block, *stack[-1][2:]
@@ -77,15 +80,15 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
             # A new block ends paragraphs and inline elements that were left open.
             while stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == tag != "div" and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 stack.pop()
-        _, place, out, article = stack[-1]
+        _, place, out, area = stack[-1]
         names = re.findall(r"[a-z]+", " ".join(filter(None, sum(_NAMES.findall(m["attributes"]), ()))).lower()) if m["attributes"] else []
         place = f"{place}/{tag}.{'.'.join(names)}"
-        out, article = out or _left_out(tag, names, article), article or tag in ("article", "main")
-        yield place, None, block, out, article
+        out, area = out or _left_out(tag, names, area != PAGE), max(area, {"main": MAIN, "article": ARTICLE}.get(tag, PAGE))
+        yield place, None, block, out, area
         if tag == "br":
-            yield place, "\n", block, out, article
+            yield place, "\n", block, out, area
         if tag not in _VOID and len(stack) < 200:
-            stack.append((tag, place, out, article))
+            stack.append((tag, place, out, area))
     if at < len(html):
         yield stack[-1][1], html[at:], block, *stack[-1][2:]
 
@@ -103,7 +106,7 @@ def _site_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "token", "markup", "pages", "vector"])
 
     for batch in batches:
-        for page, host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+        for content, host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             counts: dict[tuple[int, bool], int] = {}
             for place, text, *_ in page_pieces(html.as_py()):
                 if text is None or not text.isspace():
@@ -112,20 +115,29 @@ def _site_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (token, markup), n in counts.items():
                 own = held.setdefault((host, token, markup), [0, 0])
                 own[0] += 1
-                own[1] ^= int.from_bytes(xxhash.xxh3_64_digest(f"{page}:{n}".encode()), "big", signed=True)
+                own[1] ^= int.from_bytes(xxhash.xxh3_64_digest(f"{content}:{n}".encode()), "big", signed=True)
         if len(held) > HELD_TOKENS:
             yield rows()
             held.clear()
     yield rows()
 
 
+def _distinct_contents(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each host's distinct pages (content, host, html), and how many each host has (host, of)."""
+    pages = pages.select(F.xxhash64("host", "html").alias("content"), "host", "html")
+    contents = saved(pages.sparkSession, pages.groupBy("content", "host").agg(F.count("*").alias("copies")), "page-contents")
+    copied = contents.where("copies > 1").select("content")
+    once = pages.join(copied, "content", "left_anti").unionByName(pages.join(copied, "content", "left_semi").dropDuplicates(["content"]))
+    return once, contents.groupBy("host").agg(F.count("*").alias("of"))
+
+
 def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """(host, fixed): tokens of the text that belongs to each host's template.  ``pages`` has page_id, host and html."""
+    """(host, fixed): tokens of the text that belongs to each host's template.  ``pages`` has host and html."""
     schema = "host string, token long, markup boolean, pages long, vector long"
-    tokens = pages.select("page_id", "host", "html").mapInArrow(_site_tokens, schema)
+    once, sizes = _distinct_contents(pages)
+    tokens = once.mapInArrow(_site_tokens, schema)
     tokens = tokens.groupBy("host", "token", "markup").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")).where(F.col("pages") >= min_pages)
     tokens = saved(pages.sparkSession, tokens, "page-tokens")
-    sizes = pages.groupBy("host").agg(F.count("*").alias("of"))
     classes = tokens.groupBy("host", "vector", "pages").agg(F.bool_or("markup").alias("valid"), F.collect_set(F.when(~F.col("markup"), F.col("token"))).alias("texts"))
     classes = classes.where("valid and size(texts) > 0").join(sizes, "host").where(F.col("pages") >= min_share * F.col("of"))
     return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
@@ -134,14 +146,14 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
 def main_text(html: str | None, fixed: frozenset[int]) -> str:
     """Blocks of the page's article, or of the page if it has none, joined by an empty line.
 
-    A block is fixed text only if all its pieces are; fixed words around a slot stay with it.
+    A block is fixed text only if all its pieces are; fixed words around a slot stay with it.  In an article nothing is fixed.
     """
     blocks: dict[bool, dict[int, list[str]]] = {True: {}, False: {}}
     varied = set()
-    for place, text, block, out, article in page_pieces(html):
+    for place, text, block, out, area in page_pieces(html):
         if text is not None and not out:
-            blocks[article].setdefault(block, []).append(text)
-            if not fixed or (not text.isspace() and _token(place, text) not in fixed):
+            blocks[area != PAGE].setdefault(block, []).append(text)
+            if not fixed or area == ARTICLE or (not text.isspace() and _token(place, text) not in fixed):
                 varied.add(block)
     for parts in (blocks[True], blocks[False]):
         texts = [" ".join(unescape("".join(p)).split()) for block, p in parts.items() if block in varied]

@@ -56,3 +56,15 @@ def test_template_text_is_left_out(spark):
     assert got[3] == 'Title 3 & more\n\nFirst part bold3, next\n\nSecond "a > b" 3'
     assert (got[50], got[51], got[52]) == ("", "", "only text")
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_copies_and_fixed_paragraphs_keep_their_article(spark):
+    # Made-up pages: eight copies of one page, a host whose articles share a paragraph, and copies without an article.
+    page = "<html><body><div>Site line</div><article><h1>Title {i}</h1><p>Shared paragraph</p><p>Own {i}</p></article></body></html>"
+    rows = [(i, "http://copies.test/x", page.format(i=0)) for i in range(8)]
+    rows += [(100 + i, "http://shared.test/x", page.format(i=i)) for i in range(12)]
+    rows += [(200 + i, "http://plain.test/x", "<html><body><p>One</p><p>Two</p></body></html>") for i in range(9)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == "Title 0\n\nShared paragraph\n\nOwn 0" for i in range(8))
+    assert all(got[100 + i] == f"Title {i}\n\nShared paragraph\n\nOwn {i}" for i in range(12))
+    assert all(got[200 + i] == "One\n\nTwo" for i in range(9))
