@@ -33,8 +33,8 @@ PAGES_AT_ONCE = 256
 #: Host tokens that a task sums before it hands them on.
 HELD_TOKENS = 500_000
 
-#: Where a piece stands: outside the page's main part, in it, or in an article.
-PAGE, MAIN, ARTICLE = range(3)
+#: Where a piece stands: outside the page's main part, in it, in an article within something that is left out, or in another article.
+PAGE, MAIN, WRAPPED, ARTICLE = range(4)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -52,10 +52,19 @@ _LEFT_OUT_NAMES = frozenset(
 )
 
 
-def _left_out(tag: str, names: list[str], in_article: bool) -> bool:
+_PLACES = frozenset(["top", "bottom", "left", "right", ""])
+
+
+def _telling(name: str) -> bool:
+    """Whether a whole class name, id or role says that the element is left out; it may also say where the element stands, as top-ad does."""
+    parts = re.split(r"[-_0-9]+", name)
+    return not _LEFT_OUT_NAMES.isdisjoint(parts) and all(p in _LEFT_OUT_NAMES or p in _PLACES for p in parts)
+
+
+def _left_out(tag: str, names: str, in_article: bool) -> bool:
     if tag in _LEFT_OUT_TAGS or (tag == "header" and not in_article):
         return True
-    return bool(names) and tag not in ("html", "body", "article", "main") and not _LEFT_OUT_NAMES.isdisjoint(names)
+    return bool(names) and tag not in ("html", "body", "article", "main") and any(map(_telling, names.split()))
 
 
 def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool, int]]:
@@ -81,9 +90,14 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
             while stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == tag != "div" and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 stack.pop()
         _, place, out, area = stack[-1]
-        names = re.findall(r"[a-z]+", " ".join(filter(None, sum(_NAMES.findall(m["attributes"]), ()))).lower()) if m["attributes"] else []
-        place = f"{place}/{tag}.{'.'.join(names)}"
-        out, area = out or _left_out(tag, names, area != PAGE), max(area, {"main": MAIN, "article": ARTICLE}.get(tag, PAGE))
+        names = " ".join(filter(None, sum(_NAMES.findall(m["attributes"]), ()))).lower() if m["attributes"] else ""
+        place = f"{place}/{tag}.{'.'.join(re.findall('[a-z]+', names))}"
+        if tag == "article" and area < WRAPPED:
+            out, area = False, WRAPPED if out else ARTICLE
+        elif tag == "main" and area == PAGE:
+            out, area = False, MAIN
+        else:
+            out = out or _left_out(tag, names, area != PAGE)
         yield place, None, block, out, area
         if tag == "br":
             yield place, "\n", block, out, area
@@ -146,20 +160,19 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
 def main_text(html: str | None, fixed: frozenset[int]) -> str:
     """Blocks of the page's article, or of the page if it has none, joined by an empty line.
 
+    An article within something that is left out, such as a reader's comment, counts only if the page has no other.
     A block is fixed text only if all its pieces are; fixed words around a slot stay with it.  In an article nothing is fixed.
     """
-    blocks: dict[bool, dict[int, list[str]]] = {True: {}, False: {}}
+    blocks: dict[tuple[int, int], list[str]] = {}
     varied = set()
     for place, text, block, out, area in page_pieces(html):
         if text is not None and not out:
-            blocks[area != PAGE].setdefault(block, []).append(text)
-            if not fixed or area == ARTICLE or (not text.isspace() and _token(place, text) not in fixed):
-                varied.add(block)
-    for parts in (blocks[True], blocks[False]):
-        texts = [" ".join(unescape("".join(p)).split()) for block, p in parts.items() if block in varied]
-        if any(texts):
-            return "\n\n".join(filter(None, texts))
-    return ""
+            blocks.setdefault((block, area), []).append(text)
+            if not fixed or area >= WRAPPED or (not text.isspace() and _token(place, text) not in fixed):
+                varied.add((block, area))
+    texts = [(key[1], text) for key, parts in blocks.items() if key in varied and (text := " ".join(unescape("".join(parts)).split()))]
+    best = max((area for area, _ in texts), default=PAGE)
+    return "\n\n".join(text for area, text in texts if area in (best, min(best, MAIN)))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import re
 from html import unescape
 
 from scorelane.llm import warc
-from scorelane.llm.extraction import extract_main_text
+from scorelane.llm.extraction import extract_main_text, main_text
 
 
 def test_archives_return_every_page(spark, small, scratch):
@@ -68,3 +68,13 @@ def test_copies_and_fixed_paragraphs_keep_their_article(spark):
     assert all(got[i] == "Title 0\n\nShared paragraph\n\nOwn 0" for i in range(8))
     assert all(got[100 + i] == f"Title {i}\n\nShared paragraph\n\nOwn {i}" for i in range(12))
     assert all(got[200 + i] == "One\n\nTwo" for i in range(9))
+
+
+def test_names_around_an_article_do_not_exclude_it():
+    for name in ("no-sidebar", "elementor-widget", "widget", "related-work", "search-results", "menu"):
+        for page in ("<div class='{}'><article><p>Text</p></article></div>", "<main><h1>Text</h1><div id={}><article><p>more</p></article></div></main>"):
+            assert main_text(page.format(name), frozenset()) == ("Text\n\nmore" if "main" in page else "Text")
+    for name in ("no-sidebar", "related-work", "search-results"):
+        assert main_text(f"<article><p>One</p><section class='x {name}'>Two</section></article>", frozenset()) == "One\n\nTwo"
+    comment = "<div class='wide comments'><article><p>Reader</p></article></div>"
+    assert main_text(f"<article><p>Text</p>{comment}</article>{comment}<main>{comment}</main>", frozenset()) == "Text"
