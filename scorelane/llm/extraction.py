@@ -14,6 +14,7 @@ pages is aggregated like any other and no page meets another in one task.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,6 +33,8 @@ MIN_PAGES, MIN_SHARE = 8, 0.5
 PAGES_AT_ONCE = 256
 #: Host tokens that a task sums before it hands them on.
 HELD_TOKENS = 500_000
+#: Characters of a place from which its hash stands for it, so that deep nesting needs little memory.
+LONGEST_PLACE = 4000
 
 #: Where a piece stands: outside the page's main part, in it, in an article within something that is left out, or in another article.
 PAGE, MAIN, WRAPPED, ARTICLE = range(4)
@@ -71,6 +74,7 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
     """Tags and text in page order: (place, text or None for a tag, block number, left out, area)."""
     html, at, block = html or "", 0, 0
     stack: list[tuple[str, str, bool, int]] = [("", "", False, PAGE)]
+    opened: Counter[str] = Counter()
     for m in _MARKUP.finditer(html):
         if m.start() > at:
             yield stack[-1][1], html[at : m.start()], block, *stack[-1][2:]
@@ -80,18 +84,21 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
         tag = m["tag"].lower()
         block += tag not in _INLINE
         if m["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
+            while opened[tag]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
                     break
             continue
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or tag not in _INLINE:
             # A new block ends paragraphs and inline elements that were left open.
             while stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == tag != "div" and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
         _, place, out, area = stack[-1]
         names = " ".join(filter(None, sum(_NAMES.findall(m["attributes"]), ()))).lower() if m["attributes"] else ""
         place = f"{place}/{tag}.{'.'.join(re.findall('[a-z]+', names))}"
+        if len(place) > LONGEST_PLACE:
+            place = xxhash.xxh3_64_hexdigest(place.encode("utf-8", "surrogatepass"))
         if tag == "article" and area < WRAPPED:
             out, area = False, WRAPPED if out else ARTICLE
         elif tag == "main" and area == PAGE:
@@ -101,7 +108,8 @@ def page_pieces(html: str | None) -> Iterator[tuple[str, str | None, int, bool,
         yield place, None, block, out, area
         if tag == "br":
             yield place, "\n", block, out, area
-        if tag not in _VOID and len(stack) < 200:
+        if tag not in _VOID:
+            opened[tag] += 1
             stack.append((tag, place, out, area))
     if at < len(html):
         yield stack[-1][1], html[at:], block, *stack[-1][2:]

@@ -78,3 +78,10 @@ def test_names_around_an_article_do_not_exclude_it():
         assert main_text(f"<article><p>One</p><section class='x {name}'>Two</section></article>", frozenset()) == "One\n\nTwo"
     comment = "<div class='wide comments'><article><p>Reader</p></article></div>"
     assert main_text(f"<article><p>Text</p>{comment}</article>{comment}<main>{comment}</main>", frozenset()) == "Text"
+
+
+def test_text_after_deep_nesting_stays_in_the_article():
+    deep = "<div>" * 5000 + "Deep" + "</div>" * 5000
+    page = f"<p>Before</p><div><article><p>One</p>{deep}<p>Two</p></article></div><p>After</p>"
+    assert main_text(page, frozenset()) == "One\n\nDeep\n\nTwo"
+    assert main_text(f"<div>{'<article>' * 300}{'</article>' * 299}Text</article>After</div>", frozenset()) == "Text"
