@@ -1,12 +1,15 @@
 """Find personal data in documents, and the words around it that give it away.
 
 Addresses, network addresses, card and phone numbers are found by pattern.  A word
-next to such a value can reveal it even when the value is masked.  How much it reveals is
+in the same text as such a value can reveal it even when the value is masked.  How much it reveals is
 its pointwise mutual information with the value over the corpus, as a share of the
-value's own information content: a word seen only beside one value reveals all of it.
-Words above a threshold are masked with the value: those that reveal all are removed,
+value's own information content: a word seen only with one value reveals all of it.
+Words above a threshold are masked wherever they stand in a text with the value: those that reveal all are removed,
 others become a general label.
 
+All of this depends on the text alone, so it is worked out once for each distinct text and
+joined to the documents by the text's hash; repeated or missing doc_ids do no harm.
+
 Everything here is a DataFrame expression; positions count characters from 0.
 """
 
@@ -28,9 +31,9 @@ PATTERNS = {
 #: What a text must contain for a pattern to be tried.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
-#: Characters on either side of a value in which words count as beside it.
-CONTEXT = 60
-#: Distinct texts in which a word must stand beside a value before it can be said to reveal it.
+#: Stands for the characters of values where words are read; no text should hold this code point.
+BLANK = "\uffff"
+#: Distinct texts in which a word must stand with a value before it can be said to reveal it.
 MIN_TEXTS = 3
 #: Share of a value's information that a word may reveal.
 DISCLOSURE = 0.8
@@ -47,68 +50,99 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
-def personal_values(docs: DataFrame) -> DataFrame:
-    """One row per value found: doc_id, text_id, kind, start, end, value, and the text ``before`` and ``after`` it.
+def _text_id() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once: text_id, text.  Only texts that repeat are shuffled."""
+    texts = docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+    copied = saved(docs.sparkSession, texts.groupBy("text_id").count().where("count > 1").select("text_id"), "copied-texts")
+    return texts.join(copied, "text_id", "left_anti").unionByName(texts.join(copied, "text_id", "left_semi").dropDuplicates(["text_id"]))
+
+
+def personal_values(texts: DataFrame) -> DataFrame:
+    """One row per value found: text_id, kind, start, end, value.
 
     Matches of a kind do not overlap and are taken from the left; those that fail their check (octets, digits,
-    Luhn sum) are dropped.  ``text_id`` is a hash of the text.
+    Luhn sum) are dropped.  ``texts`` needs a unique text_id and text.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("text")
     tried = [
         F.struct(F.lit(kind).alias("kind"), F.when(text.rlike(HINTS[kind]), F.split(text, pattern, -1)).alias("gaps"),
                  F.when(text.rlike(HINTS[kind]), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("values"))
         for kind, pattern in PATTERNS.items()
     ]
-    found = docs.where(text.rlike("[0-9@]")).select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_id"), F.explode(F.array(*tried)).alias("x"))
-    found = found.where(F.size("x.values") > 0).select("doc_id", "text_id", "x.kind", F.posexplode(F.arrays_zip("x.gaps", "x.values", F.slice("x.gaps", F.lit(2), F.size("x.gaps")))))
-    found = found.select("doc_id", "text_id", "kind", "pos", F.col("col.gaps").alias("gap"), F.col("col.values").alias("value"), F.col("col.2").alias("next"))
-    found = found.where("value is not null").select(
-        "doc_id", "text_id", "kind", "pos", "value", F.length("gap").alias("skipped"),
-        F.when(F.length("gap") > CONTEXT, F.regexp_replace(F.expr(f"right(gap, {CONTEXT})"), r"\A\S*", "")).otherwise(F.col("gap")).alias("before"),
-        F.when(F.length("next") > CONTEXT, F.regexp_replace(F.expr(f"left(next, {CONTEXT})"), r"\S*\z", "")).otherwise(F.col("next")).alias("after"),
-    )
-    upto = Window.partitionBy("doc_id", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    found = texts.where(text.rlike("[0-9@]")).select("text_id", F.explode(F.array(*tried)).alias("x")).where(F.size("x.values") > 0)
+    gaps = F.transform("x.gaps", F.length)
+    found = found.select("text_id", "x.kind", F.posexplode(F.arrays_zip(gaps.alias("skipped"), F.col("x.values").alias("value"))))
+    found = found.select("text_id", "kind", "pos", "col.*").toDF("text_id", "kind", "pos", "skipped", "value").where("value is not null")
+    upto = Window.partitionBy("text_id", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     found = found.withColumn("end", F.sum(F.col("skipped") + F.length("value")).over(upto))
     found = found.withColumn("start", F.col("end") - F.length("value"))
-    return found.where(_valid(F.col("kind"), F.col("value"))).select("doc_id", "text_id", "kind", "start", "end", "value", "before", "after")
+    return found.where(_valid(F.col("kind"), F.col("value"))).select("text_id", "kind", "start", "end", "value")
 
 
-def _words(context: str, first: Column) -> Column:
-    """Words that stand free in a context, with their positions; ``first`` is the context's position."""
-    parts = F.split(F.regexp_replace(context, r"\s", " "), " ")
-    placed = F.transform(parts, lambda w, i: F.struct(
-        F.lower(w).alias("term"), (first + i + F.aggregate(F.slice(parts, F.lit(1), i), F.lit(0), lambda n, x: n + F.length(x))).cast("long").alias("start"), F.length(w).alias("size")
+def _replaced(docs: DataFrame, spans: DataFrame, label: Column) -> DataFrame:
+    """``docs`` (text_id, text and others) with each span replaced by its label, which may use its columns and ``from``.
+
+    ``from`` is where a span begins to cover text that no earlier span covers.
+    """
+    earlier = Window.partitionBy("text_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("from", F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
+    spans = spans.where("end > from").groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("from", "end", label.alias("label")))).alias("_spans"))
+    pieces = F.transform("_spans", lambda s, i: F.concat(
+        F.substring(F.col("text"), F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]).cast("int") + 1,
+                    (s["from"] - F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])).cast("int")),
+        s["label"],
     ))
-    kept = F.slice(placed, F.lit(1), F.size(parts) - 1) if context == "before" else F.slice(placed, F.lit(2), F.size(parts))
-    return F.filter(kept, lambda w: w["size"] > 2)
+    rest = F.substring(F.col("text"), F.element_at("_spans", -1)["end"].cast("int") + 1, F.length("text"))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    return docs.join(spans, "text_id", "left").withColumn("text", text).drop("_spans")
+
 
+def _words(texts: DataFrame) -> DataFrame:
+    """Words of three or more characters that touch no blanked value: text_id, term, start, end."""
+    words = texts.select("text_id", F.posexplode(F.split("text", r"\s")).alias("pos", "word"))
+    upto = Window.partitionBy("text_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    words = words.withColumn("end", F.sum(F.length("word")).over(upto) + F.col("pos"))
+    words = words.where((F.length("word") > 2) & ~F.contains("word", F.lit(BLANK)))
+    return words.select("text_id", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end")
 
-def disclosing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Words beside personal values that reveal too much of them: doc_id, start, end, revealed (0 to 1).
+
+def disclosing_terms(texts: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """Words that reveal too much of a value in their text, wherever they stand in it: text_id, start, end, revealed (0 to 1).
 
     Counts are of distinct texts, so copies of a document are no evidence.
     """
-    beside = values.select("doc_id", "text_id", "value", F.explode(F.concat(_words("before", F.col("start") - F.length("before")), _words("after", F.col("end")))).alias("w"))
-    beside = saved(docs.sparkSession, beside.select("doc_id", "text_id", "value", "w.*"), "beside-values")
-    together = beside.groupBy("value", "term").agg(F.count_distinct("text_id").alias("both")).where(F.col("both") >= min_texts)
-    together = saved(docs.sparkSession, together, "terms")
-    text = F.coalesce("text", F.lit(""))
-    words = docs.select(F.xxhash64(text).alias("text_id"), F.explode(F.array_distinct(F.split(F.lower(text), r"\s+"))).alias("term"))
-    alone = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("text_id").alias("with_term"))
-    with_value = values.groupBy("value").agg(F.count_distinct("text_id").alias("with_value"))
-    texts = docs.agg(F.count_distinct(F.xxhash64(text)).alias("texts"))
-    known = together.join(alone, "term").join(with_value, "value").join(F.broadcast(texts))
-    mutual = F.log2(F.col("texts") * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    known = known.where("texts > with_value").withColumn("revealed", mutual / F.log2(F.col("texts") / F.col("with_value")))
-    known = known.where(F.col("revealed") >= disclosure).select("value", "term", "revealed")
-    return beside.join(known, ["value", "term"]).groupBy("doc_id", "start", (F.col("start") + F.col("size")).alias("end")).agg(F.max("revealed").alias("revealed"))
+    spark, of = texts.sparkSession, texts.count()
+    often = values.groupBy("value").agg(F.count_distinct("text_id").alias("with_value")).where(F.col("with_value").between(min_texts, of - 1))
+    holders = saved(spark, values.join(often, "value").select("text_id", "value", "with_value").distinct(), "value-holders")
+    held = holders.select("text_id").distinct()
+    blank = F.repeat(F.lit(BLANK), (F.col("end") - F.col("from")).cast("int"))
+    words = _words(_replaced(texts.join(held, "text_id", "left_semi"), values.join(held, "text_id", "left_semi"), blank))
+    words = saved(spark, words, "words-with-values")
+
+    # A word in more texts than this cannot reveal enough of any value, even if it stands in all texts with the value.
+    most = of * ((holders.agg(F.max("with_value")).first()[0] or 1) / max(of, 1)) ** disclosure + 1
+    alone = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    alone = alone.where(F.col("with_term").between(min_texts, most))
+    whole = F.log2(of / F.col("with_value"))
+    known = words.select("text_id", "term").distinct().join(alone, "term").join(holders, "text_id")
+    known = known.where(F.log2(of / F.col("with_term")) >= disclosure * whole - 1e-9)
+    known = known.groupBy("value", "term", "with_value", "with_term").agg(F.count("*").alias("both")).where(F.col("both") >= min_texts)
+    known = known.withColumn("revealed", F.log2(of * F.col("both") / (F.col("with_value") * F.col("with_term"))) / whole)
+    known = saved(spark, known.where(F.col("revealed") >= disclosure).select("value", "term", "revealed"), "terms")
+    known = holders.join(known, "value").groupBy("text_id", "term").agg(F.max("revealed").alias("revealed"))
+    return words.join(known, ["text_id", "term"]).select("text_id", "start", "end", "revealed")
 
 
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Everything to mask: doc_id, kind, start, end, revealed (null for values found by pattern)."""
-    values = saved(docs.sparkSession, personal_values(docs), "personal-values")
-    terms = disclosing_terms(docs, values, disclosure, min_texts).withColumn("kind", F.lit("term"))
-    own = values.select("doc_id", "kind", "start", "end", F.lit(None).cast("double").alias("revealed"))
+    """Everything to mask in each distinct text: text_id, kind, start, end, revealed (null for values found by pattern)."""
+    texts = distinct_texts(docs)
+    values = saved(docs.sparkSession, personal_values(texts), "personal-values")
+    terms = disclosing_terms(texts, values, disclosure, min_texts).withColumn("kind", F.lit("term"))
+    own = values.select("text_id", "kind", "start", "end", F.lit(None).cast("double").alias("revealed"))
     return saved(docs.sparkSession, own.unionByName(terms), "personal-spans")
 
 
@@ -123,12 +157,12 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: in
     """One row per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_term.
 
     ``spans`` lists all spans as kind:start:end by start, then kind; ``base_sha256`` is the SHA-256 of the same list
-    without terms.  A null text counts as empty.  ``docs`` needs a unique doc_id and text.
+    without terms.  A null text counts as empty.  ``docs`` needs doc_id and text.
     """
     counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS]
-    found = personal_spans(docs, disclosure, min_texts).groupBy("doc_id").agg(*counts, _listed([*PATTERNS]).alias("base"), _listed(KINDS).alias("spans"))
+    found = personal_spans(docs, disclosure, min_texts).groupBy("text_id").agg(*counts, _listed([*PATTERNS]).alias("base"), _listed(KINDS).alias("spans"))
     none = [F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left").select(
+    return docs.select(F.col("doc_id").cast("long"), _text_id().alias("text_id")).join(found, "text_id", "left").select(
         "doc_id", *none[:-1], F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"), none[-1]
     )
 
@@ -138,19 +172,9 @@ def masked(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN
 
     Overlapping spans are masked together.  Other columns and documents stay as they are.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = personal_spans(docs, disclosure, min_texts).withColumn("from", F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     label = F.when(F.col("kind") != "term", F.concat(F.lit("["), F.upper("kind"), F.lit("]"))).when(F.col("revealed") >= 1, "").otherwise("[WORD]")
     label = F.when(F.col("from") == F.col("start"), label).otherwise("")
-    spans = spans.where("end > from").groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_list(F.struct("from", "end", label.alias("label")))).alias("_spans"))
-    pieces = F.transform("_spans", lambda s, i: F.concat(
-        F.substring(F.col("text"), F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]).cast("int") + 1,
-                    (s["from"] - F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])).cast("int")),
-        s["label"],
-    ))
-    rest = F.substring(F.col("text"), F.element_at("_spans", -1)["end"].cast("int") + 1, F.length("text"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text).select(*docs.columns)
+    return _replaced(docs.withColumn("text_id", _text_id()), personal_spans(docs, disclosure, min_texts), label).select(*docs.columns)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_revealing_words_are_masked(spark):
     assert out[2] == "note 2 mail  at [EMAIL] today 2" or out[2] == "note 2 mail [WORD] at [EMAIL] today 2"
     assert out[11] == "note 1 mail someone1 at [EMAIL] today" and out[50] is None and out[51] == "zebulon mail today at noon"
     assert masked(df.limit(0)).columns == df.columns and personal_data(df.limit(0)).count() == 0
+
+
+def test_revealing_words_far_from_the_value_are_masked(spark):
+    # Invented people and addresses; the name never stands near the address, and stands twice in each text.
+    far = "plain words between " * 20
+    rows = [(i, f"Zebulon wrote {far} z@example.com {far} said zebulon {i}") for i in range(4)]
+    rows += [(10 + i, f"someone wrote {far} p{i}@example.com {far} said nobody {i}") for i in range(40)]
+    out = {r["doc_id"]: r["text"] for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == f" wrote {far} [EMAIL] {far} said  {i}" for i in range(4))
+    assert out[12] == f"someone wrote {far} [EMAIL] {far} said nobody 2"
