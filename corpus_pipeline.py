@@ -21,7 +21,11 @@ from scorelane.sources.tables import load_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.
+
+    A document without a doc_id gets one below zero, made from its content, so that this and later stages can find it.
+    """
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 62))))
     return docs.join(quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -91,6 +91,8 @@ def _replaced(docs: DataFrame, spans: DataFrame, label: Column) -> DataFrame:
     earlier = Window.partitionBy("text_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("from", F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     spans = spans.where("end > from").groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("from", "end", label.alias("label")))).alias("_spans"))
+    # Stored, the spans are joined as they are, so that many copies of one text need not meet in one task.
+    spans = saved(docs.sparkSession, spans, "text-spans")
     pieces = F.transform("_spans", lambda s, i: F.concat(
         F.substring(F.col("text"), F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]).cast("int") + 1,
                     (s["from"] - F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])).cast("int")),
@@ -161,6 +163,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: in
     """
     counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS]
     found = personal_spans(docs, disclosure, min_texts).groupBy("text_id").agg(*counts, _listed([*PATTERNS]).alias("base"), _listed(KINDS).alias("spans"))
+    found = saved(docs.sparkSession, found, "text-spans")
     none = [F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return docs.select(F.col("doc_id").cast("long"), _text_id().alias("text_id")).join(found, "text_id", "left").select(
         "doc_id", *none[:-1], F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"), none[-1]

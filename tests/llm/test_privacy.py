@@ -3,6 +3,9 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
+from corpus_pipeline import keep_good_text
 from scorelane.llm.privacy import masked, personal_data
 
 PATTERNS = {
@@ -72,3 +75,20 @@ def test_revealing_words_far_from_the_value_are_masked(spark):
     out = {r["doc_id"]: r["text"] for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(out[i] == f" wrote {far} [EMAIL] {far} said  {i}" for i in range(4))
     assert out[12] == f"someone wrote {far} [EMAIL] {far} said nobody 2"
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    # Invented addresses.
+    text = "mail a@example.com or b@example.com now"
+    df = spark.createDataFrame([(1, text), (1, text), (1, "c@example.com too"), (None, text), (None, None)], "doc_id long, text string")
+    hidden = "mail [EMAIL] or [EMAIL] now"
+    assert sorted(map(str, (r["text"] for r in masked(df).collect()))) == sorted(["None", "[EMAIL] too", hidden, hidden, hidden])
+    assert sorted(r["spans"] for r in personal_data(df).collect()) == ["", "email:0:13", *["email:5:18,email:22:35"] * 3]
+
+
+def test_documents_without_id_stay_in_the_pipeline(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("doc_id < 400")
+    some = docs.withColumn("doc_id", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id")))
+    want, got = (keep_good_text(spark, x, small) for x in (docs, some))
+    assert sorted(r["text"] for r in got.select("text").collect()) == sorted(r["text"] for r in want.select("text").collect())
+    assert got.where("doc_id is null").count() == 0
