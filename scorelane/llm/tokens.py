@@ -51,10 +51,10 @@ def pre_tokens(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
     return before[bounds], words.filter(filled)
 
 
-def in_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_slices(batch: pa.RecordBatch, column: str = "text", at_once: int = SPLIT_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in parts with a bounded amount of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SPLIT_AT_ONCE
+    part = np.cumsum(sizes, dtype=np.int64) // at_once
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in pairwise(edges):
         yield batch.slice(a, b - a)
