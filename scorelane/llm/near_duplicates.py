@@ -38,6 +38,9 @@ RUN = 3
 #: Sets this small are also listed by shorter runs, since one difference may break every longer one.
 SMALL_SET = 8
 PARITY_WORDS = 16
+#: The same for whole sets that a sketch holds only in part, or that may be linked with such a set.
+WIDE_WORDS = 64
+WIDE_FROM = RETAINED * 8 // 10
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
@@ -61,25 +64,26 @@ def list_keys(sketch: np.ndarray, n_shingles: int) -> np.ndarray:
     return np.unique(keys)[:KEYS]
 
 
-def parity_bits(sketch: np.ndarray) -> np.ndarray:
-    """1024 bits; two sketches differ in at least as many values as bits."""
-    bits = np.bincount((sketch >> np.uint64(7)).astype(np.int64) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+def parity_bits(values: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """64 bits for each of ``words``; two sets differ in at least as many values as bits."""
+    bits = np.bincount((values >> np.uint64(7)).astype(np.int64) & (64 * words - 1), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n, digest, keys, parity = [], [], [], []
+        n, digest, keys, parity, wide = [], [], [], [], []
         for text in batch.column(1):
             s = shingle_set(text.as_py(), shingle_words)
             n.append(len(s))
             digest.append(xxhash.xxh3_128_digest(s.tobytes()))
             keys.append(list_keys(s[:RETAINED], len(s)).view(np.int64) if len(s) else [])
             parity.append(parity_bits(s[:RETAINED]))
+            wide.append(parity_bits(s, WIDE_WORDS) if len(s) >= WIDE_FROM else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-             *(pa.array([p[i] for p in parity], pa.int64()) for i in range(PARITY_WORDS))],
-            ["id", "n", "digest", "keys", *(f"p{i}" for i in range(PARITY_WORDS))],
+             pa.array(wide, pa.list_(pa.int64())), *(pa.array([p[i] for p in parity], pa.int64()) for i in range(PARITY_WORDS))],
+            ["id", "n", "digest", "keys", "wide", *(f"p{i}" for i in range(PARITY_WORDS))],
         )
 
 
@@ -121,25 +125,31 @@ def _may_link(percent: int) -> Column:
     return (100 * low >= percent * high) & (bits <= F.when(high <= RETAINED, whole).otherwise(F.lit(beyond)))
 
 
+def _whole_sets_may_link(percent: int) -> Column:
+    """A closer condition for large sets, whose sketches alone let pairs well below ``percent`` pass; it loses no similar pair."""
+    bits = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda p, q: p + q)
+    return F.coalesce((100 + percent) * bits <= (100 - percent) * (F.col("x.n") + F.col("y.n")), F.lit(True))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents are linked when their sets of distinct ``shingle_words``-word shingles share at least ``percent`` %
     (80 to 100) of their union.  ``component_id`` is the smallest doc_id reachable over links and ``kept`` marks
-    that document.  A null or blank text has no shingles and is linked with nothing.  ``docs`` needs doc_id (a
-    unique integer) and text; other columns are ignored.  An empty table gives an empty result.
+    that document.  A null or blank text has no shingles and is linked with nothing.  A document without a doc_id is kept
+    unless its text equals that of one with a doc_id.  ``docs`` needs doc_id (a unique integer) and text; other columns are ignored.  An empty table gives an empty result.
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must lie between 80 and 100")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    schema = "id long, n long, digest binary, keys array<long>, " + ", ".join(f"p{i} long" for i in range(PARITY_WORDS))
+    schema = "id long, n long, digest binary, keys array<long>, wide array<long>, " + ", ".join(f"p{i} long" for i in range(PARITY_WORDS))
     sketched = saved(spark, texts.mapInArrow(lambda b: _sketched(b, shingle_words), schema), "sketches")
 
     # Equal sets are one class: only its smallest document takes part below.
     classes = sketched.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
     firsts = saved(spark, sketched.drop("digest").join(classes.select(F.col("first").alias("id")), "id", "left_semi"), "classes")
-    features = firsts.drop("keys")
+    features = firsts.drop("keys", "wide")
 
     entries = firsts.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
@@ -158,10 +168,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     labelled = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     per_group = labelled.groupBy("key", "group").agg(F.count("*").alias("size"))
     mixed_lists = per_group.groupBy("key").agg(F.max(F.struct("size", "group")).getField("group").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    members = saved(spark, labelled.join(mixed_lists.drop("groups"), "key").join(features, "id"), "mixed-lists")
+    members = saved(spark, labelled.join(mixed_lists.drop("groups"), "key").join(firsts.drop("keys"), "id"), "mixed-lists")
     across = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
     once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    more = members.where("group <> main").alias("x").join(members.alias("y"), across & once & _may_link(percent))
+    more = members.where("group <> main").alias("x").join(members.alias("y"), across & once & _may_link(percent) & _whole_sets_may_link(percent))
     more = more.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
     links = links.unionByName(_confirm(spark, texts, more, shingle_words, percent))
 
@@ -171,7 +181,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"),
+        F.coalesce("component", "id").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
