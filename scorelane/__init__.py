@@ -4,7 +4,7 @@ The package is a set of DataFrame -> DataFrame functions that work on batch
 and streaming input alike, plus the jobs that chain them:
 
 * ``sources``   -- tables, CSV/JSON readers, message topics (Kafka or a
-  folder-backed log), saved models and a merge-on-read upsert table.
+  folder-backed log), saved models and tables keyed by id.
 * ``functions`` -- column expressions: payload decoding, JSON parsing and
   encoding, the UTC processing stamp, the location text.
 * ``operators`` -- cleaning, keyed splits, feature assembly, message

@@ -7,8 +7,6 @@ table keyed by review id that writers upsert and readers see merged.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ from scorelane.functions.messages import encode_json
 from scorelane.models import estimators
 from scorelane.operators import splits
 from scorelane.plans.registry import get_model, model_dir, training_summary
-from scorelane.sources import files, topics
+from scorelane.sources import files, keyed, topics
 from scorelane.sources import models as model_io
 from scorelane.sources.tables import load_table, table_path
-from scorelane.sources.upsert import UpsertTable
 
 TABLE = "product_reviews"
 SPLIT_SEED = 5043
@@ -81,29 +78,17 @@ def score_reviews(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*COLUMNS)
 
 
-def batch_score_reviews_to(
-    spark: SparkSession, data_dir: str, table_dir: str, run_id: int | None = None, compact_after: int = 4
-) -> DataFrame:
-    """Score every review and upsert the results by review id into the table at ``table_dir``.
-
-    Each run adds one batch numbered by ``run_id`` (default: the run's start
-    time in milliseconds), so a later run's rows win and a rerun leaves the
-    same table.  Once ``compact_after`` runs have accumulated since the last
-    snapshot, the table is compacted, so reads stay bounded however often the
-    job runs.
-    """
-    run_id = int(time.time() * 1000) if run_id is None else run_id
-    table = UpsertTable(spark, table_dir, "_id", COLUMNS)
+def batch_score_reviews_to(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Score every review into the table at ``table_dir``, keyed by review id; a later run's rows replace earlier ones."""
     scored = score_reviews(review_model(spark, data_dir), reviews(spark, data_dir))
+    keyed.append_rows(scored, table_dir, F.struct(F.current_timestamp().alias("run")))
     # Repeated ids are identical copies, so any of them may stand for the id.
-    table.write(scored, F.struct(F.lit(run_id).cast("bigint").alias("run")), run_id)
-    table.maybe_compact(compact_after)
-    return table.read()
+    return keyed.read_table(spark, table_dir, "_id", COLUMNS)
 
 
 def batch_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     fp = storage.fingerprint(spark, table_path(data_dir, TABLE))
-    return batch_score_reviews_to(spark, data_dir, storage.workspace(spark, "tables", fp, "review_scores_batch"))
+    return batch_score_reviews_to(spark, data_dir, storage.workspace(spark, "tables", fp, "review-scores"))
 
 
 def summarise_products(scored: DataFrame) -> DataFrame:

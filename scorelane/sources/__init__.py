@@ -1 +1 @@
-"""Readers and writers: tables, files, message topics, models, upsert tables."""
+"""Readers and writers: tables, files, message topics, models, keyed tables."""

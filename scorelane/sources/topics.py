@@ -19,11 +19,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelane import schemas, storage
 
 START_FILE = "scorelane-start-offsets.json"
 RUN_FILE = "scorelane-run.json"
+#: Names the sub-folders of a log that is divided by topic.
+LOG_FOLDER = "log_of"
 #: File streams skip files older than this, against the newest one seen; a backfill keeps its old dates.
 MAX_FILE_AGE = "36500d"
 
@@ -38,7 +41,8 @@ class TopicSource:
     folder of Parquet record files or one such file, ``glob`` an optional
     file-name filter for a folder, and
     ``max_files_per_trigger`` bounds a micro-batch, so a long backlog is
-    drained in bounded steps rather than one batch.
+    drained in bounded steps rather than one batch.  ``by_topic`` says that the
+    folder was written by ``archive_log``: only this topic's files are then opened.
     """
 
     topic: str
@@ -47,6 +51,7 @@ class TopicSource:
     glob: str | None = None
     options: dict = field(default_factory=dict)
     max_files_per_trigger: int | None = 1000
+    by_topic: bool = False
 
 
 @dataclass(frozen=True)
@@ -96,6 +101,10 @@ def _files(spark: SparkSession, reader, source: TopicSource) -> DataFrame:
     reader = reader.schema(schemas.BROKER_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if source.by_topic:
+        # The folder names only choose files; the records keep their topic as it was.
+        own = reader.schema(T.StructType([*schemas.BROKER_RECORD.fields, T.StructField(LOG_FOLDER, T.StringType())])).parquet(path)
+        return own.filter(F.col(LOG_FOLDER) == source.topic).drop(LOG_FOLDER)
     return reader.parquet(path)
 
 
@@ -157,13 +166,26 @@ def read_records_stream(
     return df
 
 
+def archive_log(spark: SparkSession, source: TopicSource, path: str, checkpoint: str) -> None:
+    """Store every record that is new in a folder log of all topics, each topic's records apart, exactly once.
+
+    Read one topic of it with ``TopicSource(topic, path=path, by_topic=True)``.  ``source.topic`` plays no part.
+    """
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if source.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
+    records = _files(spark, reader, source).withColumn(LOG_FOLDER, F.col("topic"))
+    writer = records.writeStream.format("parquet").partitionBy(LOG_FOLDER).option("path", path).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def write_records(df: DataFrame, sink: TopicSink, batch_id: int = 0, run: str | None = None) -> None:
     """Publish a micro-batch (or a batch run) of ``value`` rows, with optional ``key``.
 
     Folder sinks write one sub-folder per run and batch id, once: a batch
     that the same run redoes after a failure finds its folder complete and
     adds nothing, so replays add no duplicates.  Without ``run`` every call is
-    a run of its own and always adds its rows.  Kafka sinks are at least once.
+    a run of its own and always adds its rows.  Folder records carry the time of writing, as a broker's do.  Kafka sinks are at least once.
     """
     cols = [F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value")]
@@ -171,7 +193,7 @@ def write_records(df: DataFrame, sink: TopicSink, batch_id: int = 0, run: str |
     if sink.kind == "kafka":
         out.write.format("kafka").options(**sink.options).option("topic", sink.topic).save()
         return
-    write_table_batch(out, sink.path, batch_id, run)
+    write_table_batch(out.withColumn("timestamp", F.current_timestamp()), sink.path, batch_id, run)
 
 
 def publish_table(df: DataFrame, sink: TopicSink, batch_id: int = 0, run: str | None = None) -> None:

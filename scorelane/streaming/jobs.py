@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from scorelane import storage
 from scorelane.plans import clinical, energy, reviews, trips
 from scorelane.plans.messages import log_source
-from scorelane.sources import topics
+from scorelane.sources import keyed, topics
 from scorelane.sources.tables import table_path
-from scorelane.sources.upsert import UpsertTable
 from scorelane.streaming import scoring
 
 
@@ -174,21 +174,30 @@ def stream_fail_on_invalid(spark: SparkSession, data_dir: str, attempts: int = 2
 
 
 def start_review_table_stream(
-    spark: SparkSession, data_dir: str, table_dir: str, paths: RunPaths, available_now: bool = True
+    spark: SparkSession, model, source: topics.TopicSource, table_dir: str, paths: RunPaths, available_now: bool = True
 ) -> StreamingQuery:
-    """Score the review topic and upsert each review by id; the latest broker record wins."""
-    job = scoring.review_job(reviews.review_model(spark, data_dir))
-    records = topics.read_records_stream(spark, log_source(data_dir, job.spec.topic), "earliest", paths.checkpoint)
-    sink = scoring.UpsertSink(UpsertTable(spark, table_dir, "_id", reviews.COLUMNS))
+    """Score a review topic, from a stored log or a live broker, into a table keyed by id; the latest record wins."""
+    records = topics.read_records_stream(spark, source, "earliest", paths.checkpoint)
     return scoring.start_scoring_stream(
-        spark, job, records, sink, paths.checkpoint, paths.dead, "dead_letter", available_now=available_now
+        spark, scoring.review_job(model), records, scoring.KeyedSink(table_dir), paths.checkpoint, paths.dead, available_now=available_now
     )
 
 
+def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per review id: its latest version with the prediction."""
+    if not storage.exists(spark, table_dir):
+        return spark.createDataFrame([], scoring.review_job(None).schema)
+    return keyed.read_table(spark, table_dir, "_id", reviews.COLUMNS)
+
+
 # One catch-up at a time: two queries may not run on the same checkpoint.
 _REVIEW_TABLE_LOCK = threading.Lock()
 
 
+def _review_log(data_dir: str) -> topics.TopicSource:
+    return log_source(data_dir, scoring.review_job(None).spec.topic)
+
+
 def review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table the review stream maintains for this dataset, brought up to date first.
 
@@ -196,22 +205,39 @@ def review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     that arrived since.  Calls from several threads catch up one at a time.
     """
     log = hashlib.sha1(table_path(data_dir, "broker_records").encode()).hexdigest()[:16]
-    root = storage.workspace(spark, "tables", log, "review-upserts")
-    paths = RunPaths(f"{root}/stream")
-    table_dir = f"{root}/data"
+    root = storage.workspace(spark, "tables", log, "scored-reviews")
     with _REVIEW_TABLE_LOCK:
-        start_review_table_stream(spark, data_dir, table_dir, paths).awaitTermination()
-    table = UpsertTable(spark, table_dir, "_id", reviews.COLUMNS)
-    if not table.exists():
-        return spark.createDataFrame([], scoring.review_job(None).schema)
-    return table.read()
+        model = reviews.review_model(spark, data_dir)
+        start_review_table_stream(spark, model, _review_log(data_dir), f"{root}/data", RunPaths(f"{root}/stream")).awaitTermination()
+    return read_review_table(spark, f"{root}/data")
 
 
 def stream_reviews_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the review topic into a table keyed by review id, in a new run folder."""
-    root = storage.fresh_dir(spark, "review-table")
-    start_review_table_stream(spark, data_dir, f"{root}/data", RunPaths(f"{root}/stream")).awaitTermination()
-    return UpsertTable(spark, f"{root}/data", "_id", reviews.COLUMNS).read()
+    root, model = storage.fresh_dir(spark, "review-table"), reviews.review_model(spark, data_dir)
+    start_review_table_stream(spark, model, _review_log(data_dir), f"{root}/data", RunPaths(f"{root}/stream")).awaitTermination()
+    return read_review_table(spark, f"{root}/data")
+
+
+def serve_reviews(spark: SparkSession, model, portions: Iterable[DataFrame], sink: topics.TopicSink, source: topics.TopicSource, root: str) -> DataFrame:
+    """Publish each portion of reviews to ``sink``, then score what is new on ``source`` into the table under ``root``.
+
+    ``sink`` and ``source`` are the two ends of one topic.  Returns the table after the last portion.  A review that is published
+    again, in this call or a later one with the same ``root``, replaces itself.
+    """
+    for portion in portions:
+        topics.publish_table(portion, sink)
+        start_review_table_stream(spark, model, source, f"{root}/data", RunPaths(f"{root}/stream")).awaitTermination()
+    return read_review_table(spark, f"{root}/data")
+
+
+def publish_and_score_reviews(spark: SparkSession, data_dir: str, portions: int = 2) -> DataFrame:
+    """The whole review service over the review table: publish in portions, score the topic, keep the keyed table."""
+    root, rows = storage.fresh_dir(spark, "review-service"), reviews.reviews(spark, data_dir)
+    part = F.pmod(F.xxhash64("_id"), F.lit(portions))
+    topic = scoring.review_job(None).spec.topic
+    sink, source = topics.TopicSink(topic, path=f"{root}/topic"), topics.TopicSource(topic, path=f"{root}/topic")
+    return serve_reviews(spark, reviews.review_model(spark, data_dir), [rows.where(part == i) for i in range(portions)], sink, source, root)
 
 
 def find_reviews_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,3 +311,27 @@ def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int =
     finally:
         spark.streams.removeListener(reports)
     return progress_table(spark, reports.of(str(query.runId)))
+
+
+def evaluate_stream_latency(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Per micro-batch of the clinical scoring stream, the seconds from a message's broker time to its processing time.
+
+    The figures come from the scored records inside each micro-batch, so every batch with a valid record has its row.
+    """
+    job = build_job(spark, data_dir, "stream_logistic")
+    paths = RunPaths(storage.fresh_dir(spark, "stream-latency"))
+    source = replace(log_source(data_dir, job.spec.topic), max_files_per_trigger=files_per_batch)
+    records = topics.read_records_stream(spark, source, "earliest", paths.checkpoint)
+    scoring.start_scoring_stream(spark, job, records, scoring.LatencySink(paths.out), paths.checkpoint, paths.dead, available_now=True).awaitTermination()
+    figures = "batch_id long, agent_timestamp string, n_messages long, oldest timestamp, newest timestamp, min_latency double, mean_latency double, max_latency double"
+    return spark.read.schema(figures).parquet(paths.out).select("batch_id", "agent_timestamp", "n_messages", "oldest", "newest", "min_latency", "mean_latency", "max_latency")
+
+
+def archive_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the message log divided by topic in a lasting place, and report each topic partition's records and offsets."""
+    log = hashlib.sha1(table_path(data_dir, "broker_records").encode()).hexdigest()[:16]
+    root = storage.workspace(spark, "tables", log, "log-by-topic")
+    topics.archive_log(spark, log_source(data_dir, ""), f"{root}/data", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/data").groupBy("topic", "partition").agg(
+        F.count("*").alias("n_records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )

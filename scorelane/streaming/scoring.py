@@ -15,7 +15,7 @@ every restart, since the failed batch is never committed.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -31,7 +31,7 @@ from scorelane.functions.messages import ENCODE_OPTIONS, agent_timestamp, locati
 from scorelane.operators import messages as msg
 from scorelane.operators.features import assemble
 from scorelane.sources import topics
-from scorelane.sources.upsert import UpsertTable
+from scorelane.sources.keyed import append_rows
 
 ON_INVALID = ("dead_letter", "skip", "error")
 VECTOR_JSON = T.StructType([T.StructField("type", T.ByteType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
@@ -181,21 +181,34 @@ class PublishSink:
 
 
 @dataclass
-class UpsertSink:
-    """Upsert scored rows into a keyed table; the latest record of a key wins.
+class KeyedSink:
+    """Append scored rows to a keyed table, where the latest record of a key wins."""
 
-    Every ``compact_every`` micro-batches the table folds its log into a new
-    snapshot, so reads stay proportional to recent writes.
-    """
-
-    table: UpsertTable
+    path: str
     order: tuple[str, ...] = ("timestamp", "partition", "offset")
-    carry: tuple[str, ...] = field(default=("timestamp", "partition", "offset"))
-    compact_every: int = 100
+
+    @property
+    def carry(self) -> tuple[str, ...]:
+        return self.order
+
+    def write(self, scored: DataFrame, batch_id: int, run: str) -> None:
+        append_rows(scored, self.path, F.struct(*self.order), batch_id, run)
+
+
+@dataclass
+class LatencySink:
+    """Write one row of figures per micro-batch: how long its valid records waited between broker and scoring."""
+
+    path: str
+    carry: tuple[str, ...] = ("timestamp",)
 
     def write(self, scored: DataFrame, batch_id: int, run: str) -> None:
-        self.table.write(scored, F.struct(*[F.col(c) for c in self.order]), self.table.batch_number(run, batch_id))
-        self.table.maybe_compact(self.compact_every)
+        waited = (F.unix_micros(F.to_timestamp("agent_timestamp")) - F.unix_micros("timestamp")) / 1e6
+        figures = scored.groupBy("agent_timestamp").agg(
+            F.count("*").alias("n_messages"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"),
+            F.min(waited).alias("min_latency"), F.avg(waited).alias("mean_latency"), F.max(waited).alias("max_latency"),
+        )
+        topics.write_table_batch(figures.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"), self.path, batch_id, run)
 
 
 # ---- the stream ---------------------------------------------------------------

@@ -94,23 +94,16 @@ def test_preview_is_first_rows_in_order(spark, odd):
     assert [key(g) for g in got] == [key(w) for w in want]
 
 
-def test_upsert_table_merges_and_compacts(spark, scratch):
-    from scorelane.sources.upsert import UpsertTable
-
-    t = UpsertTable(spark, scratch, "k", ["k", "v"])
-    # Made-up versions: key b is rewritten later, key c only after the first snapshot.
-    t.write(spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("b", 2, 0)], "k string, v int, o int"), F.struct("o"), 0)
-    t.write(spark.createDataFrame([("b", 3, 5)], "k string, v int, o int"), F.struct("o"), 1)
-    t.write(spark.createDataFrame([("b", 9, 5)], "k string, v int, o int"), F.struct("o"), 1)  # a redone batch adds nothing
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 3)]
-    assert t.compact() == 1 and t.compact() is None
-    t.write(spark.createDataFrame([("c", 7, 0), ("a", 2, 0)], "k string, v int, o int"), F.struct("o"), 2)
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 3), ("c", 7)]
-    t.write(spark.createDataFrame([("a", 4, 2)], "k string, v int, o int"), F.struct("o"), 3)
-    assert t.compact() == 3
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 4), ("b", 3), ("c", 7)]
-    plan = t.read()._jdf.queryExecution().executedPlan().toString()
-    assert "upto=3" in plan
+def test_keyed_table_keeps_the_latest_row(spark, scratch):
+    from scorelane.sources import keyed
+
+    # Made-up versions: key b is rewritten later, and an old version of key a arrives last.
+    add = lambda rows, batch: keyed.append_rows(spark.createDataFrame(rows, "k string, v int, o int"), scratch, F.struct("o"), batch, "run")
+    add([("a", 1, 1), ("b", 1, 1), ("b", 2, 0), (None, 5, 0)], 0)
+    add([("b", None, 5)], 1)
+    add([("b", 9, 9)], 1)  # a redone batch adds nothing
+    add([("c", 7, 0), ("a", 2, 0)], 2)
+    assert {tuple(r) for r in keyed.read_table(spark, scratch, "k", ["k", "v"]).collect()} == {("a", 1), ("b", None), ("c", 7), (None, 5)}
 
 
 def test_kafka_options_reach_the_consumer():
@@ -158,10 +151,6 @@ def test_widening_rules():
     assert not _widens(T.StringType(), T.TimestampType()) and _widens(T.DateType(), T.TimestampType())
 
 
-def test_review_batch_reruns_compact_and_keep_the_table(spark, small, scratch):
-    first = sorted(map(repr, reviews.batch_score_reviews_to(spark, small, scratch, run_id=1, compact_after=2).collect()))
-    second = sorted(map(repr, reviews.batch_score_reviews_to(spark, small, scratch, run_id=2, compact_after=2).collect()))
-    from scorelane.sources.upsert import UpsertTable
-
-    t = UpsertTable(spark, scratch, "_id", reviews.COLUMNS)
-    assert first == second and t.pending_batches() == 0 and t._latest_snapshot() == 2
+def test_review_batch_reruns_keep_the_table(spark, small, scratch):
+    runs = [sorted(map(repr, reviews.batch_score_reviews_to(spark, small, scratch).collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and runs[0]

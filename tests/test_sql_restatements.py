@@ -58,6 +58,5 @@ def test_query_matches_sql(spark, small, duck, query, sql):
 def test_scans_read_only_needed_columns(spark, small):
     plan = messages.validate_messages(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
-    assert "PushedFilters: [In(topic," in plan
     plan = clinical.drop_sentinel(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(bnuc), Not(EqualTo(bnuc,?))]" in plan

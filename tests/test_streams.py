@@ -9,7 +9,7 @@ from pyspark.sql.utils import StreamingQueryException
 from scorelane import storage
 from scorelane.operators import cleaning
 from scorelane.operators import messages as msg
-from scorelane.plans import clinical, messages as plans
+from scorelane.plans import clinical, messages as plans, reviews
 from scorelane.sources import topics
 from scorelane.streaming import jobs, scoring
 
@@ -152,6 +152,34 @@ def test_review_table_keeps_latest_record_per_id(spark, tiny):
         assert r["prediction"] in (0.0, 1.0)
 
 
+def test_review_service_equals_batch_scoring(spark, tiny, scratch):
+    rows, model = reviews.reviews(spark, tiny), reviews.review_model(spark, tiny)
+    sink, source = topics.TopicSink("review_feed", path=f"{scratch}/topic"), topics.TopicSource("review_feed", path=f"{scratch}/topic")
+    early, late = rows.where("overall > 3"), rows.where("overall <= 3 or overall is null")
+    got = jobs.serve_reviews(spark, model, [early, rows.limit(0), late, early.limit(20)], sink, source, scratch)
+    want = sorted(map(repr, reviews.batch_score_reviews(spark, tiny).collect()))
+    assert sorted(map(repr, got.collect())) == want and want
+    assert sorted(map(repr, jobs.publish_and_score_reviews(spark, tiny).collect())) == want
+    # A made-up change of one review, published by a later run on the same table.
+    changed = spark.createDataFrame([(got.first()["_id"], 1.0, "changed", None, None)], rows.schema)
+    after = jobs.serve_reviews(spark, model, [changed], sink, source, scratch)
+    assert after.where("summary = 'changed'").count() == 1 and after.count() == len(want)
+
+
+def test_latency_figures_cover_every_valid_record(spark, tiny, scratch):
+    spark.read.parquet(f"{tiny}/broker_records.parquet").repartition(4).write.parquet(f"{scratch}/broker_records.parquet")
+    spark.read.parquet(f"{tiny}/tumour_samples.parquet").write.parquet(f"{scratch}/tumour_samples.parquet")
+    seconds = lambda c: F.unix_micros(c) / 1e6
+    stamp = seconds(F.to_timestamp("agent_timestamp"))
+    rows = jobs.evaluate_stream_latency(spark, scratch).select(
+        "*", stamp.alias("t"), seconds("oldest").alias("first"), seconds("newest").alias("last")).collect()
+    parsed = msg.with_validity(msg.parse_topic(_log(spark, tiny, "tumour_screening"), msg.CLINICAL, keep=["timestamp"]), msg.CLINICAL)
+    n, mean = parsed.where("_valid").agg(F.count("*"), F.avg(seconds("timestamp"))).first()
+    assert len({r["batch_id"] for r in rows}) == len(rows) == 4 and sum(r["n_messages"] for r in rows) == n
+    assert all(abs(r["min_latency"] - r["t"] + r["last"]) < 1e-3 and abs(r["max_latency"] - r["t"] + r["first"]) < 1e-3 for r in rows)
+    assert abs(sum((r["t"] - r["mean_latency"]) * r["n_messages"] for r in rows) / n - mean) < 1e-2
+
+
 def test_processing_time_is_one_per_micro_batch(spark, tiny, scratch):
     job = jobs.build_job(spark, tiny, "stream_logistic")
     log_dir, paths = f"{scratch}/log", jobs.RunPaths(f"{scratch}/run")
