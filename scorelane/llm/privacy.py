@@ -15,6 +15,8 @@ Everything here is a DataFrame expression; positions count characters from 0.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ KINDS = [*PATTERNS, "term"]
 BLANK = "\uffff"
 #: Distinct texts in which a word must stand with a value before it can be said to reveal it.
 MIN_TEXTS = 3
+#: Hash values that stand for keys in a first selection.
+PREFIXES = 1 << 18
 #: Share of a value's information that a word may reveal.
 DISCLOSURE = 0.8
 
@@ -54,11 +58,18 @@ def _text_id() -> Column:
     return F.md5(F.coalesce("text", F.lit("")))
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each text once: text_id, text.  Only texts that repeat are shuffled."""
-    texts = docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    copied = saved(docs.sparkSession, texts.groupBy("text_id").count().where("count > 1").select("text_id"), "copied-texts")
-    return texts.join(copied, "text_id", "left_anti").unionByName(texts.join(copied, "text_id", "left_semi").dropDuplicates(["text_id"]))
+def with_copies(docs: DataFrame) -> DataFrame:
+    """Each document's text with its text_id; a null text counts as empty."""
+    return docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def possible(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys`` (a column of the same name); none that is gets lost.
+
+    Hashes with PREFIXES values stand for the keys, so what every task holds stays small however many keys there are.
+    """
+    prefix = lambda: F.pmod(F.xxhash64(key), F.lit(PREFIXES))
+    return rows.join(F.broadcast(keys.select(prefix().alias("_prefix")).distinct()), prefix() == F.col("_prefix"), "left_semi")
 
 
 def personal_values(texts: DataFrame) -> DataFrame:
@@ -112,38 +123,58 @@ def _words(texts: DataFrame) -> DataFrame:
     return words.select("text_id", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end")
 
 
-def disclosing_terms(texts: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
+def _vocabulary(text: str) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.split(F.lower(text), r"\s"))
+
+
+def texts_with_terms(texts: DataFrame, copies: DataFrame, terms: DataFrame) -> DataFrame:
+    """term, with_term: in how many distinct texts each of ``terms`` stands.
+
+    ``texts`` may repeat; ``copies`` has text_id and n for each distinct text.  All rows are counted, and then those of repeated texts taken off
+    but for one, so that only repeated texts are brought together.
+    """
+    copied = copies.where("n > 1")
+    again = possible(texts, "text_id", copied).join(copied, "text_id").dropDuplicates(["text_id"])
+    weighed = texts.select("text", F.lit(1).cast("long").alias("weight")).unionByName(again.select("text", (1 - F.col("n")).alias("weight")))
+    words = possible(weighed.select(F.explode(_vocabulary("text")).alias("term"), "weight"), "term", terms)
+    return words.groupBy("term").agg(F.sum("weight").alias("with_term")).join(terms, "term", "left_semi")
+
+
+def disclosing_terms(docs: DataFrame, texts: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Words that reveal too much of a value in their text, wherever they stand in it: text_id, start, end, revealed (0 to 1).
 
-    Counts are of distinct texts, so copies of a document are no evidence.
+    ``texts`` are the distinct texts of ``docs`` that may hold values.  Counts are of distinct texts, so copies of a document are no evidence.
     """
-    spark, of = texts.sparkSession, texts.count()
+    spark = docs.sparkSession
+    copies = saved(spark, with_copies(docs).groupBy("text_id").agg(F.count("*").alias("n")), "text-copies")
+    of = copies.count()
     often = values.groupBy("value").agg(F.count_distinct("text_id").alias("with_value")).where(F.col("with_value").between(min_texts, of - 1))
     holders = saved(spark, values.join(often, "value").select("text_id", "value", "with_value").distinct(), "value-holders")
     held = holders.select("text_id").distinct()
     blank = F.repeat(F.lit(BLANK), (F.col("end") - F.col("from")).cast("int"))
-    words = _words(_replaced(texts.join(held, "text_id", "left_semi"), values.join(held, "text_id", "left_semi"), blank))
-    words = saved(spark, words, "words-with-values")
-
-    # A word in more texts than this cannot reveal enough of any value, even if it stands in all texts with the value.
-    most = of * ((holders.agg(F.max("with_value")).first()[0] or 1) / max(of, 1)) ** disclosure + 1
-    alone = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    alone = alone.where(F.col("with_term").between(min_texts, most))
-    whole = F.log2(of / F.col("with_value"))
-    known = words.select("text_id", "term").distinct().join(alone, "term").join(holders, "text_id")
-    known = known.where(F.log2(of / F.col("with_term")) >= disclosure * whole - 1e-9)
-    known = known.groupBy("value", "term", "with_value", "with_term").agg(F.count("*").alias("both")).where(F.col("both") >= min_texts)
-    known = known.withColumn("revealed", F.log2(of * F.col("both") / (F.col("with_value") * F.col("with_term"))) / whole)
-    known = saved(spark, known.where(F.col("revealed") >= disclosure).select("value", "term", "revealed"), "terms")
+    blanked = saved(spark, _replaced(texts.join(held, "text_id", "left_semi"), values.join(held, "text_id", "left_semi"), blank), "blanked-texts")
+
+    words = blanked.select("text_id", F.explode(_vocabulary("text")).alias("term")).where((F.length("term") > 2) & ~F.contains("term", F.lit(BLANK)))
+    pairs = words.join(holders, "text_id").groupBy("value", "with_value", "term").agg(F.count("*").alias("both"))
+    pairs = saved(spark, pairs.where(F.col("both") >= min_texts), "words-with-values")
+    known = pairs.join(texts_with_terms(with_copies(docs), copies, pairs.select("term").distinct()), "term")
+    revealed = F.log2(of * F.col("both") / (F.col("with_value") * F.col("with_term"))) / F.log2(of / F.col("with_value"))
+    known = saved(spark, known.select("value", "term", revealed.alias("revealed")).where(F.col("revealed") >= disclosure), "terms")
+
+    # Only now are places looked up, in the texts that hold a value and one of its words.
     known = holders.join(known, "value").groupBy("text_id", "term").agg(F.max("revealed").alias("revealed"))
-    return words.join(known, ["text_id", "term"]).select("text_id", "start", "end", "revealed")
+    listed = known.groupBy("text_id").agg(F.collect_list("term").alias("listed"))
+    hits = blanked.join(listed, "text_id").where(F.arrays_overlap(_vocabulary("text"), "listed")).select("text_id", "text")
+    return _words(hits).join(known, ["text_id", "term"]).select("text_id", "start", "end", "revealed")
 
 
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Everything to mask in each distinct text: text_id, kind, start, end, revealed (null for values found by pattern)."""
-    texts = distinct_texts(docs)
+    hinted = with_copies(docs).where(functools.reduce(Column.__or__, [F.col("text").rlike(hint) for hint in HINTS.values()]))
+    texts = saved(docs.sparkSession, hinted.dropDuplicates(["text_id"]), "hinted-texts")
     values = saved(docs.sparkSession, personal_values(texts), "personal-values")
-    terms = disclosing_terms(texts, values, disclosure, min_texts).withColumn("kind", F.lit("term"))
+    terms = disclosing_terms(docs, texts, values, disclosure, min_texts).withColumn("kind", F.lit("term"))
     own = values.select("text_id", "kind", "start", "end", F.lit(None).cast("double").alias("revealed"))
     return saved(docs.sparkSession, own.unionByName(terms), "personal-spans")
 

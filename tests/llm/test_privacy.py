@@ -1,6 +1,8 @@
 """Personal data against plain pattern searches in Python."""
 
 import hashlib
+import math
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -92,3 +94,32 @@ def test_documents_without_id_stay_in_the_pipeline(spark, small):
     want, got = (keep_good_text(spark, x, small) for x in (docs, some))
     assert sorted(r["text"] for r in got.select("text").collect()) == sorted(r["text"] for r in want.select("text").collect())
     assert got.where("doc_id is null").count() == 0
+
+
+def test_terms_equal_a_plain_calculation(spark):
+    rng = random.Random(4)
+    # Made-up addresses, each with a name that often stands in the same text, among common and rare words.
+    texts = []
+    for i in range(400):
+        own = rng.randrange(12)
+        words = [rng.choice(["the", "of", "some", f"rare{rng.randrange(60)}", f"Word{rng.randrange(25)}"]) for _ in range(12)]
+        if own < 9:
+            words += [f"user{own}@example.org"] + [f"Name{own}"] * (rng.random() < 0.9) + ["shared@example.org"] * (rng.random() < 0.3)
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    held = {t: set(re.findall(r"\S+@\S+", t)) for t in texts}
+    vocabulary = {t: {w.lower() for w in t.split() if len(w) > 2 and "@" not in w} for t in texts}
+    n = len(texts)
+    count = lambda word, value=None: sum(word in vocabulary[t] and (value is None or value in held[t]) for t in texts)
+    terms = {}
+    for value in set().union(*held.values()):
+        with_value = sum(value in h for h in held.values())
+        for word in set().union(*(vocabulary[t] for t in texts if value in held[t])):
+            both = count(word, value)
+            if with_value >= 3 and both >= 3 and math.log2(n * both / (with_value * count(word))) / math.log2(n / with_value) >= 0.8:
+                terms.setdefault(value, set()).add(word)
+    wanted = {i: sorted(m.start() for m in re.finditer(r"\S+", t) if any(m[0].lower() in terms.get(v, ()) for v in held[t])) for i, t in enumerate(texts)}
+    got = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [int(s.split(":")[1]) for s in r["spans"].split(",") if s.startswith("term")] for r in got} == wanted
+    assert sum(map(len, wanted.values())) > 150
