@@ -38,7 +38,7 @@ BLANK = "\uffff"
 #: Distinct texts in which a word must stand with a value before it can be said to reveal it.
 MIN_TEXTS = 3
 #: Hash values that stand for keys in a first selection.
-PREFIXES = 1 << 18
+HASHES = 1 << 18
 #: Share of a value's information that a word may reveal.
 DISCLOSURE = 0.8
 
@@ -63,13 +63,16 @@ def with_copies(docs: DataFrame) -> DataFrame:
     return docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def possible(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``keys`` (a column of the same name); none that is gets lost.
+def possible(key: str, keys: DataFrame) -> Column:
+    """True for every ``key`` that is in ``keys`` (a column of the same name), and for few others while there are few keys.
 
-    Hashes with PREFIXES values stand for the keys, so what every task holds stays small however many keys there are.
+    A fixed number of bits, one per hash value, stands for the keys, so the condition stays small however many keys there are.
     """
-    prefix = lambda: F.pmod(F.xxhash64(key), F.lit(PREFIXES))
-    return rows.join(F.broadcast(keys.select(prefix().alias("_prefix")).distinct()), prefix() == F.col("_prefix"), "left_semi")
+    place = F.pmod(F.xxhash64(key), F.lit(HASHES))
+    set_bits = keys.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(63).cast("int").alias("bit"))
+    set_bits = dict(set_bits.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect())
+    table = F.lit([set_bits.get(i, 0) for i in range(HASHES // 64)]).cast("array<long>")
+    return F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
 
 
 def personal_values(texts: DataFrame) -> DataFrame:
@@ -129,16 +132,16 @@ def _vocabulary(text: str) -> Column:
 
 
 def texts_with_terms(texts: DataFrame, copies: DataFrame, terms: DataFrame) -> DataFrame:
-    """term, with_term: in how many distinct texts each of ``terms`` stands.
+    """term, with_term: in how many distinct texts a word stands, for all of ``terms`` and some others.
 
     ``texts`` may repeat; ``copies`` has text_id and n for each distinct text.  All rows are counted, and then those of repeated texts taken off
     but for one, so that only repeated texts are brought together.
     """
     copied = copies.where("n > 1")
-    again = possible(texts, "text_id", copied).join(copied, "text_id").dropDuplicates(["text_id"])
+    again = texts.where(possible("text_id", copied)).join(copied, "text_id").dropDuplicates(["text_id"])
     weighed = texts.select("text", F.lit(1).cast("long").alias("weight")).unionByName(again.select("text", (1 - F.col("n")).alias("weight")))
-    words = possible(weighed.select(F.explode(_vocabulary("text")).alias("term"), "weight"), "term", terms)
-    return words.groupBy("term").agg(F.sum("weight").alias("with_term")).join(terms, "term", "left_semi")
+    words = weighed.select(F.explode(_vocabulary("text")).alias("term"), "weight").where(possible("term", terms))
+    return words.groupBy("term").agg(F.sum("weight").alias("with_term"))
 
 
 def disclosing_terms(docs: DataFrame, texts: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -156,11 +159,13 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame, values: DataFrame, discl
     blanked = saved(spark, _replaced(texts.join(held, "text_id", "left_semi"), values.join(held, "text_id", "left_semi"), blank), "blanked-texts")
 
     words = blanked.select("text_id", F.explode(_vocabulary("text")).alias("term")).where((F.length("term") > 2) & ~F.contains("term", F.lit(BLANK)))
-    pairs = words.join(holders, "text_id").groupBy("value", "with_value", "term").agg(F.count("*").alias("both"))
-    pairs = saved(spark, pairs.where(F.col("both") >= min_texts), "words-with-values")
+    pairs = words.join(holders, "text_id").groupBy("value", "with_value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_texts)
+    revealed = lambda with_term: F.log2(of * F.col("both") / (F.col("with_value") * F.col(with_term))) / F.log2(of / F.col("with_value"))
+    # A word stands in at least as many texts as among those with values, which rules out common words before all texts are read.
+    pairs = pairs.join(words.groupBy("term").agg(F.count("*").alias("at_least")), "term").where(revealed("at_least") >= disclosure)
+    pairs = saved(spark, pairs.drop("at_least"), "words-with-values")
     known = pairs.join(texts_with_terms(with_copies(docs), copies, pairs.select("term").distinct()), "term")
-    revealed = F.log2(of * F.col("both") / (F.col("with_value") * F.col("with_term"))) / F.log2(of / F.col("with_value"))
-    known = saved(spark, known.select("value", "term", revealed.alias("revealed")).where(F.col("revealed") >= disclosure), "terms")
+    known = saved(spark, known.select("value", "term", revealed("with_term").alias("revealed")).where(F.col("revealed") >= disclosure), "terms")
 
     # Only now are places looked up, in the texts that hold a value and one of its words.
     known = holders.join(known, "value").groupBy("text_id", "term").agg(F.max("revealed").alias("revealed"))
