@@ -58,6 +58,11 @@ def _text_id() -> Column:
     return F.md5(F.coalesce("text", F.lit("")))
 
 
+def _hinted() -> Column:
+    """Whether a text may hold a value; only such texts have anything to mask."""
+    return functools.reduce(Column.__or__, [F.coalesce(F.col("text").rlike(hint), F.lit(False)) for hint in HINTS.values()])
+
+
 def with_copies(docs: DataFrame) -> DataFrame:
     """Each document's text with its text_id; a null text counts as empty."""
     return docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -176,7 +181,7 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame, values: DataFrame, discl
 
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Everything to mask in each distinct text: text_id, kind, start, end, revealed (null for values found by pattern)."""
-    hinted = with_copies(docs).where(functools.reduce(Column.__or__, [F.col("text").rlike(hint) for hint in HINTS.values()]))
+    hinted = with_copies(docs).where(_hinted())
     texts = saved(docs.sparkSession, hinted.dropDuplicates(["text_id"]), "hinted-texts")
     values = saved(docs.sparkSession, personal_values(texts), "personal-values")
     terms = disclosing_terms(docs, texts, values, disclosure, min_texts).withColumn("kind", F.lit("term"))
@@ -213,7 +218,8 @@ def masked(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN
     """
     label = F.when(F.col("kind") != "term", F.concat(F.lit("["), F.upper("kind"), F.lit("]"))).when(F.col("revealed") >= 1, "").otherwise("[WORD]")
     label = F.when(F.col("from") == F.col("start"), label).otherwise("")
-    return _replaced(docs.withColumn("text_id", _text_id()), personal_spans(docs, disclosure, min_texts), label).select(*docs.columns)
+    changed = _replaced(docs.where(_hinted()).withColumn("text_id", _text_id()), personal_spans(docs, disclosure, min_texts), label)
+    return changed.select(*docs.columns).unionByName(docs.where(~_hinted()))
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
