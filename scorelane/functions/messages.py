@@ -39,34 +39,50 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     fields are all null.
 
     The text is parsed once, as the first of two objects in an array; it is
-    whole only if exactly the second one follows it.
+    whole only if exactly the second one follows it.  Spark's reader turns any
+    value into text and quoted "NaN" into a number, so a message in which that
+    may have happened is read a second time, for the types of its own keys.
     """
     message = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(f',{{"{_END}":1}}]'))
     wanted = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())]))
-    parsed = F.array(F.from_json(message, wanted, PARSE_OPTIONS))
+    both = F.struct(F.from_json(message, wanted, PARSE_OPTIONS).alias("found"), _typed_values(text, schema).alias("typed"))
 
-    def checked(found: Column) -> Column:
+    def checked(read: Column) -> Column:
+        found = read["found"]
         whole = (F.size(found) == 2) & (found[1][_END] == 1) & found[0][_END].isNull()
-        return F.struct(*[F.when(whole, _as_written(text, f, found[0][f.name])).alias(f.name) for f in schema.fields])
+        fields = [_as_written(text, f, found[0][f.name], read["typed"]) for f in schema.fields]
+        return F.struct(*[F.when(whole, c).alias(f.name) for f, c in zip(schema.fields, fields)])
 
-    return F.transform(parsed, checked)[0]
+    return F.transform(F.array(both), checked)[0]
 
 
-def _as_written(text: Column, field: T.StructField, value: Column) -> Column:
+def _typed_values(text: Column, schema: T.StructType) -> Column:
+    """The message as a variant, if a text field may hold another JSON type or a number may be quoted; else null.
+
+    Variants know no bare NaN or Infinity; a 0 in its place has the same type.
+    """
+    texts = "|".join(re.escape(f.name) for f in schema.fields if isinstance(f.dataType, T.StringType))
+    unquoted = rf'"(?:{texts})"\s*+:\s*+[^"]|' if texts else ""
+    doubtful = text.rlike(unquoted + r"\\u00[2-7]|NaN|INF|Infinity")
+    plain = F.regexp_replace(text, r"([:,\[]\s*+)[+-]?(?:NaN|INF|Infinity)(?=\s*+[,}\]])", "$10")
+    return F.when(doubtful, F.try_parse_json(plain))
+
+
+def _as_written(text: Column, field: T.StructField, value: Column, typed: Column) -> Column:
     """A parsed field, put right where Spark's reader converts a value of another JSON type."""
-    key = rf'"{re.escape(field.name)}"\s*:\s*'
-    if isinstance(field.dataType, T.StringType):
-        number = F.regexp_extract(text, key + r"(-?[0-9][0-9.eE+-]*)", 1)
-        return (
-            F.when(~value.rlike(r"\A(?:true\z|false\z|[\[{]|-?[0-9])"), value)
-            .when(text.rlike(key + r"(?:true|false|[\[{])"), None)
-            .when(number != "", number)
-            .otherwise(value)
-        )
+    if not isinstance(field.dataType, (T.StringType, T.DoubleType)):
+        return value
+    kind = F.schema_of_variant(F.try_variant_get(typed, f"$['{field.name}']", "variant"))
     if isinstance(field.dataType, T.DoubleType):
         odd = F.isnan(value) | F.abs(value).isin(float("inf"))
-        return F.when(~(odd & text.rlike(key + '"')), value)
-    return value
+        return F.when(~(odd & F.coalesce(kind == "STRING", F.lit(False))), value)
+    # The reader rewrites numbers (13.50 as 13.5), so the text of the equal one under this key is taken.
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{re.escape(field.name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    written = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
+    return (
+        F.when(typed.isNull() | value.isNull() | (kind == "STRING"), value)
+        .when(kind.rlike("^(?:BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.get(written, F.lit(0)), value))
+    )
 
 
 def utc_iso_millis(ts: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelane.functions.messages import parse_json
+
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header line; column types inferred from the whole file.
@@ -37,8 +39,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines read against a fixed schema: unknown keys ignored, mistyped values null."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    """JSON lines read against a fixed schema by the rules of ``parse_json``: unknown keys ignored, mistyped values null.
+
+    Blank lines are skipped; a line that is not one JSON object gives a row of nulls.
+    """
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    return lines.select(parse_json(F.col("value"), schema).alias("_row")).select("_row.*")
 
 
 _WIDENING = {

@@ -47,6 +47,16 @@ SCHEMA = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("s", T.
         ('{"a": "NaN", "s": "true", "b": 1}', (None, "true", 1.0)),
         ('{"s": 13.50, "a": 1e-4}', (1e-4, "13.50", None)),
         (' {"s": "-5 [x]", "a": 2}\n', (2.0, "-5 [x]", None)),
+        # A nested object under an unknown key has the same keys.
+        ('{"notes": {"s": 1}, "s": "48.5"}', (None, "48.5", None)),
+        ('{"notes": {"s": true}, "s": "7 rue"}', (None, "7 rue", None)),
+        ('{"notes": {"s": "x", "a": 9}, "s": 1.50, "a": 2}', (2.0, "1.50", None)),
+        ('{"notes": {"s": "x"}, "s": false}', (None, None, None)),
+        ('{"notes": {"a": 1}, "a": "Infinity", "b": 1}', (None, None, 1.0)),
+        ('{"notes": {"a": "NaN"}, "a": Infinity}', (float("inf"), None, None)),
+        ('{"s": null, "a": 1}', (1.0, None, None)),
+        ('{"s": "a \\"s\\": 5, NaN,", "a": 1}', (1.0, 'a "s": 5, NaN,', None)),
+        ('{"\\u0073": 1.0, "a": 1}', (1.0, "1.0", None)),
     ],
 )
 def test_parse_json_field_rules(spark, text, expected):
