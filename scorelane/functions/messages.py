@@ -35,8 +35,7 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     the wrong JSON type makes only that field null (a quoted "5.0" or "NaN" for a
     double, true or an object for a text).  A number in a text field keeps its
     text as written.  Null text, text that is not valid UTF-8, broken JSON, JSON
-    that is not one object, and anything after the object give a struct whose
-    fields are all null.
+    that is not one object, and anything after the object give null.
 
     The text is parsed once, as the first of two objects in an array; it is
     whole only if exactly the second one follows it.  Spark's reader turns any
@@ -45,19 +44,21 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     """
     message = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(f',{{"{_END}":1}}]'))
     wanted = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())]))
-    both = F.struct(F.from_json(message, wanted, PARSE_OPTIONS).alias("found"), _typed_values(text, schema).alias("typed"))
 
-    def checked(read: Column) -> Column:
-        found = read["found"]
-        whole = (F.size(found) == 2) & (found[1][_END] == 1) & found[0][_END].isNull()
-        fields = [_as_written(text, f, found[0][f.name], read["typed"]) for f in schema.fields]
-        return F.struct(*[F.when(whole, c).alias(f.name) for f, c in zip(schema.fields, fields)])
+    def whole(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (found[1][_END] == 1) & found[0][_END].isNull(), found[0].dropFields(_END))
 
-    return F.transform(F.array(both), checked)[0]
+    def checked(row: Column) -> Column:
+        right = F.transform(F.array(_types(text, schema)), lambda types: F.when(types.isNotNull(), _corrected(text, schema, row, types)))
+        return F.when(row.isNotNull(), F.coalesce(right[0], row))
 
+    # Each step reads the one before through a lambda, so none is computed twice.
+    parsed = F.transform(F.array(F.from_json(message, wanted, PARSE_OPTIONS)), whole)
+    return F.transform(parsed, checked)[0]
 
-def _typed_values(text: Column, schema: T.StructType) -> Column:
-    """The message as a variant, if a text field may hold another JSON type or a number may be quoted; else null.
+
+def _types(text: Column, schema: T.StructType) -> Column:
+    """The JSON type of each key, if a text field may hold another type or a number may be quoted; else null.
 
     Variants know no bare NaN or Infinity; a 0 in its place has the same type.
     """
@@ -65,24 +66,32 @@ def _typed_values(text: Column, schema: T.StructType) -> Column:
     unquoted = rf'"(?:{texts})"\s*+:\s*+[^"]|' if texts else ""
     doubtful = text.rlike(unquoted + r"\\u00[2-7]|NaN|INF|Infinity")
     plain = F.regexp_replace(text, r"([:,\[]\s*+)[+-]?(?:NaN|INF|Infinity)(?=\s*+[,}\]])", "$10")
-    return F.when(doubtful, F.try_parse_json(plain))
-
-
-def _as_written(text: Column, field: T.StructField, value: Column, typed: Column) -> Column:
-    """A parsed field, put right where Spark's reader converts a value of another JSON type."""
-    if not isinstance(field.dataType, (T.StringType, T.DoubleType)):
-        return value
-    kind = F.schema_of_variant(F.try_variant_get(typed, f"$['{field.name}']", "variant"))
-    if isinstance(field.dataType, T.DoubleType):
-        odd = F.isnan(value) | F.abs(value).isin(float("inf"))
-        return F.when(~(odd & F.coalesce(kind == "STRING", F.lit(False))), value)
-    # The reader rewrites numbers (13.50 as 13.5), so the text of the equal one under this key is taken.
-    numbers = F.regexp_extract_all(text, F.lit(rf'"{re.escape(field.name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
-    written = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
-    return (
-        F.when(typed.isNull() | value.isNull() | (kind == "STRING"), value)
-        .when(kind.rlike("^(?:BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.get(written, F.lit(0)), value))
-    )
+    values = F.try_parse_json(plain).try_cast("map<string,variant>")
+    return F.when(doubtful, F.transform_values(values, lambda _, value: F.schema_of_variant(value)))
+
+
+def _corrected(text: Column, schema: T.StructType, row: Column, types: Column) -> Column:
+    """A parsed message, put right where Spark's reader converted values of another JSON type."""
+
+    def as_text(value: Column, name: Column) -> Column:
+        # The reader rewrites numbers (13.50 as 13.5), so the text of the equal one under this key is taken.
+        number = F.concat(F.lit(r'"\Q'), name, F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+        written = F.filter(F.regexp_extract_all(text, number, 1), lambda n: n.try_cast("double") == value.try_cast("double"))
+        return F.when(types[name] == "STRING", value).when(
+            types[name].rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), F.coalesce(F.get(written, F.lit(0)), value)
+        )
+
+    def as_number(value: Column, name: Column) -> Column:
+        return F.when(types[name] != "STRING", value)
+
+    fields = {}
+    for kind, correct in ((T.StringType, as_text), (T.DoubleType, as_number)):
+        names = [f.name for f in schema.fields if isinstance(f.dataType, kind)]
+        if names:
+            listed = F.array(*[F.lit(n) for n in names])
+            values = F.transform(F.array(*[row[n] for n in names]), lambda v, i: correct(v, F.get(listed, i)))
+            fields |= {n: values[i] for i, n in enumerate(names)}
+    return F.struct(*[(fields[n] if n in fields else row[n]).alias(n) for n in schema.fieldNames()])
 
 
 def utc_iso_millis(ts: Column) -> Column:

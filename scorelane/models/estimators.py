@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -94,13 +94,21 @@ def fit_kmeans(train: DataFrame, features: Sequence[str], k: int, **overrides) -
     stable across refits that find the same centres.  The assembled training
     rows are kept in memory for the iterations and released afterwards.
     """
-    km = KMeans(featuresCol="features", predictionCol="_raw_cluster", k=k, **{**KMEANS_PARAMS, **overrides})
-    assemble, km_model = fit_on_cached(train, features, km).stages
-    centres = ordered_centres([c.tolist() for c in km_model.clusterCenters()])
-    renumber = SQLTransformer(
-        statement=f"SELECT *, CAST({nearest_centre_sql(features, centres)} AS INT) AS prediction FROM __THIS__"
-    )
-    return PipelineModel(stages=[assemble, km_model, renumber])
+    km = KMeans(featuresCol="features", k=k, **{**KMEANS_PARAMS, **overrides})
+    return with_features(fit_on_cached(train, features, km).stages[-1], features)
+
+
+def with_features(model: Model, features: Sequence[str]) -> PipelineModel:
+    """A fitted model, such as one saved alone, together with the steps that it needs around it.
+
+    The features are packed in the given order, which must be that of its training, and clusters get their lasting numbers.
+    """
+    stages = [assembler(features), model.setFeaturesCol("features")]
+    if isinstance(model, KMeansModel):
+        model.setPredictionCol("_raw_cluster")
+        nearest = nearest_centre_sql(features, ordered_centres([c.tolist() for c in model.clusterCenters()]))
+        stages.append(SQLTransformer(statement=f"SELECT *, CAST({nearest} AS INT) AS prediction FROM __THIS__"))
+    return PipelineModel(stages=stages)
 
 
 # Review text: letters and digits of any script form words; everything else

@@ -141,10 +141,13 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- training -------------------------------------------------------------
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_records(raw: DataFrame) -> DataFrame:
     """Usable cleaned rows tagged with their keyed side."""
-    rows = cleaning.usable_clinical(raw_records(spark, data_dir))
-    return splits.keyed_split(rows, "id", SPLIT_SEED, TRAIN_PCT)
+    return splits.keyed_split(cleaning.usable_clinical(raw), "id", SPLIT_SEED, TRAIN_PCT)
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_records(raw_records(spark, data_dir))
 
 
 def train_logistic_model(split: DataFrame):

@@ -36,12 +36,16 @@ def scorable(df: DataFrame) -> DataFrame:
     return df.filter(cleaning.valid_numbers(FEATURES))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_readings(rows: DataFrame) -> DataFrame:
     """Labelled, valid readings tagged with their side."""
-    rows = scorable(readings(spark, data_dir)).filter(F.col(LABEL).isNotNull())
+    rows = scorable(rows).filter(F.col(LABEL).isNotNull())
     return splits.row_hash_split(rows, schemas.ENERGY.fieldNames(), SPLIT_SEED, TRAIN_PCT)
 
 
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_readings(readings(spark, data_dir))
+
+
 def train_gbt_model(split: DataFrame):
     return estimators.fit_gbt(split.filter(F.col("side") == "train"), FEATURES, LABEL)
 

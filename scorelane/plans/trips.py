@@ -40,9 +40,13 @@ def usable(df: DataFrame) -> DataFrame:
     return df.filter(cleaning.valid_numbers(FEATURES))
 
 
+def split_pickups(rows: DataFrame) -> DataFrame:
+    """Pickups with a position tagged with their side."""
+    return splits.row_hash_split(usable(rows), schemas.TRIP.fieldNames(), SPLIT_SEED, TRAIN_PCT)
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = usable(conform(spark, data_dir))
-    return splits.row_hash_split(rows, schemas.TRIP.fieldNames(), SPLIT_SEED, TRAIN_PCT)
+    return split_pickups(conform(spark, data_dir))
 
 
 def train_kmeans_model(split: DataFrame, k: int):

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from scorelane import storage
 from scorelane.plans import clinical, energy, reviews, trips
 from scorelane.plans.messages import log_source
-from scorelane.sources import keyed, topics
+from scorelane.sources import keyed, models, topics
 from scorelane.sources.tables import table_path
 from scorelane.streaming import scoring
 
@@ -148,6 +148,29 @@ def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_topics(spark: SparkSession, data_dir: str, model_paths: dict[str, str]) -> DataFrame:
+    """Score each model's topic from the earliest record with the model saved at its path, with or without its feature list.
+
+    ``model_paths`` has any of the keys logistic, mlp, gbt and kmeans.  One row per model and valid record: model, partition,
+    offset, prediction (for kmeans the cluster number).
+    """
+    runs = []
+    for name, path in model_paths.items():
+        job = JOBS[f"stream_{name}"][0](models.load_model(spark, path))
+        paths = RunPaths(storage.fresh_dir(spark, f"predict-{name}"))
+        records = topics.read_records_stream(spark, log_source(data_dir, job.spec.topic), "earliest", paths.checkpoint)
+        sink = scoring.PredictionSink(paths.out)
+        runs.append((name, paths, scoring.start_scoring_stream(spark, job, records, sink, paths.checkpoint, paths.dead, available_now=True)))
+    scoring.run_streams(spark, [query for *_, query in runs])
+    schema = "partition int, offset long, prediction double"
+    out = spark.createDataFrame([], f"model string, {schema}")
+    for name, paths, _ in runs:
+        if storage.exists(spark, paths.out):
+            rows = spark.read.schema(schema).parquet(paths.out)
+            out = out.unionByName(rows.select(F.lit(name).alias("model"), "partition", "offset", "prediction"))
+    return out
+
+
 def stream_fail_on_invalid(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
     """Run the clinical stream with invalid handling 'error' and restart it once.
 

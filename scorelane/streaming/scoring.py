@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelane.schemas import _struct
 from scorelane.functions.messages import ENCODE_OPTIONS, agent_timestamp, location, vector_json
+from scorelane.models.estimators import with_features
 from scorelane.operators import messages as msg
-from scorelane.operators.features import assemble
+from scorelane.operators.cleaning import select_features
 from scorelane.sources import topics
 from scorelane.sources.keyed import append_rows
 
@@ -54,10 +55,11 @@ class ScoringJob:
     stamped: bool = True
 
     def score(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        if not isinstance(self.model, PipelineModel):
-            # A model saved alone expects its features packed; the topic's required fields are these, in order.
-            rows = assemble(rows, self.spec.required)
-        return self.model.transform(rows).select(*carry, *self.columns())
+        model = self.model
+        if not isinstance(model, PipelineModel):
+            # A model saved alone has no feature list; the topic's required fields are its features, in order.
+            model = with_features(model, select_features(rows, self.spec.required))
+        return model.transform(rows).select(*carry, *self.columns())
 
 
 def _classifier_job(name: str, spec: msg.TopicSpec, model) -> ScoringJob:
@@ -195,6 +197,18 @@ class KeyedSink:
         append_rows(scored, self.path, F.struct(*self.order), batch_id, run)
 
 
+@dataclass
+class PredictionSink:
+    """Write each scored record's place in the topic and its prediction as a table."""
+
+    path: str
+    carry: tuple[str, ...] = ("partition", "offset")
+
+    def write(self, scored: DataFrame, batch_id: int, run: str) -> None:
+        rows = scored.select(*self.carry, F.col("prediction").cast("double").alias("prediction"))
+        topics.write_table_batch(rows, self.path, batch_id, run)
+
+
 @dataclass
 class LatencySink:
     """Write one row of figures per micro-batch: how long its valid records waited between broker and scoring."""
