@@ -55,23 +55,25 @@ def _counted(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBat
             )
 
 
-def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048, n_common: int = COMMON) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8), n_tokens, over_limit (more than ``limit`` tokens).
 
     The file at ``tokenizer_path`` must describe a tokenizer that drops white space.  A null text counts as
-    empty.  ``docs`` needs a unique doc_id and text; other columns are ignored.  Rows stay one to one.
+    empty.  ``docs`` needs doc_id, which may repeat or be null, and text; other columns are ignored.  Rows stay one to
+    one.  Every task holds the counts of the ``n_common`` commonest pre-tokens; that number never changes the result.
     """
     spark = docs.sparkSession
     words = docs.select("text").mapInArrow(_frequencies, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = saved(spark, words.mapInArrow(lambda b: _pieces(b, tokenizer_path), "word string, n long, pieces long"), "word-pieces")
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "pieces").collect()
+    common = words.orderBy(F.desc("n"), "word").limit(n_common).select("word", "pieces").collect()
     held = spark.sparkContext.broadcast(([r["word"] for r in common], np.array([r["pieces"] for r in common], np.int64)))
     schema = "doc_id long, n_bytes long, known long, rare array<string>"
-    parts = saved(spark, docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _counted(b, held), schema), "word-counts")
-    rest = parts.select("doc_id", F.explode("rare").alias("word")).join(words.select("word", "pieces"), "word")
-    rest = rest.groupBy("doc_id").agg(F.sum("pieces").alias("rest"))
+    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _counted(b, held), schema)
+    parts = saved(spark, parts.withColumn("row", F.monotonically_increasing_id()), "word-counts")
+    rest = parts.select("row", F.explode("rare").alias("word")).join(words.select("word", "pieces"), "word")
+    rest = rest.groupBy("row").agg(F.sum("pieces").alias("rest"))
     total = F.col("known") + F.coalesce("rest", F.lit(0))
-    return parts.join(rest, "doc_id", "left").select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
+    return parts.join(rest, "row", "left").select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record if an equal payload is already archived; the latter holds no payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    """A response record, or a revisit record if an equal payload is already archived; the latter holds no payload.
+
+    A page without an id gets a random record id.
+    """
+    own = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     kind = "response" if refers_to is None else "revisit"
     body = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if refers_to is None:
         body += payload
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", "WARC-Date: 1970-01-01T00:00:00Z",
-        f"WARC-Target-URI: {quote(url or f'urn:page:{page_id}', safe=':/?#[]@!$&()*+,;=%~-._')}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{own}>", "WARC-Date: 1970-01-01T00:00:00Z",
+        f"WARC-Target-URI: {quote(url or own, safe=':/?#[]@!$&()*+,;=%~-._')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}",
     ]
     if refers_to is not None:
@@ -129,8 +133,9 @@ def _normalise_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
         yield pa.RecordBatch.from_pylist([{"path": p, "records": n} for p, n in done], schema=pa.schema([("path", pa.string()), ("records", pa.int64())]))
 
 
-def _page(urn: str) -> int:
-    return int(urn.strip("<>").rpartition(":")[2])
+def _page(urn: str) -> int | None:
+    kind, _, own = urn.strip("<>").rpartition(":")
+    return int(own) if kind == "urn:page" else None
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +170,17 @@ def write_one_stream_archives(pages: DataFrame, folder: str, min_payload: int =
     """(path, records) of new archives under ``folder``, each one gzip stream, with a record per page.
 
     Of pages with equal payloads of at least ``min_payload`` bytes, that with the smallest page_id is a response and
-    the others revisit it.  A null html is an empty payload.  ``pages`` needs a unique page_id, url and html.
+    the others revisit it.  A null html is an empty payload.  Every row gets its own record: repeated rows of the
+    smallest page_id are all responses, and a page without an id is a response only if no equal payload has one.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html")
-    digests = saved(pages.sparkSession, rows.where(F.octet_length(html) >= min_payload).select("page_id", F.sha2(html, 256).alias("digest")), "digests")
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha2(html, 256).alias("digest"))
+    digests = saved(pages.sparkSession, rows.where(F.octet_length(html) >= min_payload).select("page_id", "digest"), "digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = digests.join(firsts, "digest").where("page_id <> first").select("page_id", "first")
-    rows = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", F.coalesce("first", "page_id").alias("first"))
+    revisits = digests.join(firsts, "digest").where("first IS NOT NULL AND NOT page_id <=> first")
+    revisits = revisits.select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "first").distinct()
+    same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    rows = rows.join(revisits, same, "left").select("page_id", "url", "html", F.coalesce("first", "page_id").alias("first"))
     return saved(pages.sparkSession, rows.mapInArrow(lambda b: _write_archive(b, folder), _FILES), "archives")
 
 

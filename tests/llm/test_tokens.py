@@ -44,6 +44,15 @@ def test_counts_equal_the_tokenizer(docs, ids, path):
     assert token_counts(docs.limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("n_common", [0, 1, 1000])
+def test_counts_do_not_depend_on_ids_or_listed_words(spark, path, n_common):
+    rows = [(i, t) for i in (1, 1, None) for t in TEXTS]
+    own = Tokenizer.from_file(path)
+    want = sorted((i or 0, len(own.encode(t or "", add_special_tokens=False).ids)) for i, t in rows)
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string"), path, n_common=n_common).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in got) == want
+
+
 def test_sequences_hold_every_token_once(docs, ids, path):
     pieces = pack_documents(docs, path, 512).collect()
     parts, sequences = defaultdict(list), defaultdict(list)

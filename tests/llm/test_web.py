@@ -27,6 +27,16 @@ def test_archives_return_every_page(spark, small, scratch):
     assert warc.read_archives(warc.write_one_stream_archives(df.limit(0), f"{scratch}/c")).count() == 0
 
 
+def test_every_row_has_one_record_whatever_its_id(spark, scratch):
+    rows = [(None, "same"), (7, "same"), (7, "same"), (3, "same"), (3, "other"), (None, "alone"), (None, "alone"), (7, None)]
+    df = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string")
+    got = warc.read_archives(warc.normalise_archives(warc.write_one_stream_archives(df, f"{scratch}/a"), f"{scratch}/b")).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in got) == [
+        (0, 4, "revisit", 3), (0, 5, "response", 0), (0, 5, "response", 0), (3, 4, "response", 0), (3, 5, "response", 0),
+        (7, 0, "response", 0), (7, 4, "revisit", 3), (7, 4, "revisit", 3),
+    ]
+
+
 def test_each_record_is_a_member():
     records = [warc.record(i, f"http://x/{i}", b"payload %d" % i * i, None) for i in range(5)]
     out = io.BytesIO()
