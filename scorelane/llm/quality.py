@@ -1,10 +1,9 @@
 """Quality rules for documents: simple text counts and a language model's perplexity.
 
-The model is an interpolated modified Kneser-Ney model of character trigrams, one per
-language, counted by Spark over the whole corpus.  A trigram's key has 21 bits: ASCII
-characters count as themselves and other UTF-8 bytes share 32 further symbols.  So a
-language's model, kept as an array of sorted keys with their log-probabilities, has at
-most 2^21 entries however much text was counted.
+The model is an interpolated modified Kneser-Ney model of runs of five characters, one for
+every language, counted and smoothed by Spark over the whole corpus.  Characters of all
+scripts count whole, and perplexity is that of a word.  A document's text must not vouch for itself, so each of its runs is
+judged as if that one occurrence had not been counted.
 
 A document is rejected if its perplexity lies outside its language's band: above for
 debris such as symbols or shouting, below for text that says the same over and over.
@@ -13,95 +12,136 @@ debris such as symbols or shouting, below for text that says the same over and o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.dataset as pa_dataset
+import xxhash
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelane import storage
 from scorelane.llm.tables import saved
 from scorelane.llm.words import runs, word_hashes
 from scorelane.sources.tables import load_table
 
-#: Languages with a model of their own, the commonest ones; all others share one model.
-LANGUAGES = 64
-OTHER = ""
-KEY_BITS = 7
-#: Trigrams of a language that a task gathers before it adds them up.
+#: Characters in a run; the last one is predicted from the others.
+ORDER = 5
+CHARACTERS = [f"c{i}" for i in range(ORDER)]
+#: Characters that a task gathers before it counts their runs.
 COUNTED_AT_ONCE = 4_000_000
-#: Trigrams in a block; a document's perplexity is the median of its blocks'.
-BLOCK = 80
+#: Words in a block; a document's perplexity is the median of its blocks'.
+BLOCK = 16
 #: A document may be off the median of its language by this share of log-perplexity ...
 SLACK = 0.02
 #: ... and by this many robust standard deviations of a text of its length.
 DEVIATIONS = 4.5
 
 _SPACE, _SYMBOLS = b" \t\n\r\x0b\x0c", b"#*$%&|<>"
-_FOLD = np.array([32 if b in _SPACE else b if 32 <= b < 128 else b & 31 for b in range(256)], dtype=np.int32)
+#: By code point, 128 for all others: ASCII punctuation alone is no word, so it makes the words beside it dearer.
+_IN_WORD = np.array([chr(i).isalnum() for i in range(128)] + [True])
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def trigram_keys(text: bytes) -> np.ndarray:
-    """Key of every trigram, beginning with the first character after two spaces."""
-    s = _FOLD[np.frombuffer(b"  " + text + b" ", np.uint8)]
-    return (s[:-2] << 2 * KEY_BITS) | (s[1:-1] << KEY_BITS) | s[2:]
+def characters(text: str) -> np.ndarray:
+    """Code points of a text with four spaces before and one after it; ASCII white space counts as a space."""
+    s = np.frombuffer((" " * (ORDER - 1) + text + " ").encode("utf-32-le"), np.uint32)
+    return np.where((s >= 9) & (s <= 13), np.uint32(32), s)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts of counts 0, 1, 2 and 3 or more."""
-    n = np.bincount(np.minimum(counts, 5).astype(int), minlength=6)[1:5].astype(float)
-    if not n.all():
-        return np.array([0.0, 0.5, 0.75, 0.9])
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0.0, *(i + 1 - (i + 2) * y * n[i + 1] / n[i] for i in range(3))], 0.0, [0, 0.95, 1.95, 2.95])
+def run_hashes(chars: np.ndarray, language: str) -> np.ndarray:
+    """A 64-bit hash for the run that begins at each character, different in each language."""
+    h = np.full(len(chars) - ORDER + 1, xxhash.xxh3_64_intdigest(language.encode()), np.uint64)
+    for i in range(ORDER):
+        h = h * _FACTOR + chars[i : i + len(h)]
+    return h
 
 
-def _order(keys: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probability of each key's last symbol after its others, given the next lower order's probabilities."""
-    context = keys >> KEY_BITS
-    _, at = np.unique(context, return_inverse=True)
-    discount = _discounts(counts)[np.minimum(counts, 3).astype(int)]
-    total = np.bincount(at, counts)
-    return (counts - discount) / total[at] + np.bincount(at, discount)[at] / total[at] * lower
+def _counted(language: str, texts: list[np.ndarray]) -> pa.RecordBatch:
+    hashes = [run_hashes(t, language) for t in texts]
+    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    # Codes ascend in the order of first appearance.
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+    first += (ORDER - 1) * np.searchsorted(np.cumsum([len(h) for h in hashes]), first, side="right")
+    chars = np.concatenate(texts).astype(np.int32)
+    columns = [pa.array(coded.dictionary.to_numpy().view(np.int64)), *(pa.array(chars[first + i]) for i in range(ORDER)), pa.array(np.bincount(codes))]
+    return pa.RecordBatch.from_arrays([pa.array([language] * len(first), pa.string()), *columns], ["language", "hash", *CHARACTERS, "n"])
 
 
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities of the counted trigrams (ascending distinct keys)."""
-    two = 1 << 2 * KEY_BITS
-    pairs, after = np.unique(keys & (two - 1), return_inverse=True)
-    pair_counts = np.bincount(after).astype(float)
-    ones, last = np.unique(pairs & ((1 << KEY_BITS) - 1), return_inverse=True)
-    one_counts = np.bincount(last).astype(float)
-    p1 = one_counts / one_counts.sum()
-    p2 = _order(pairs, pair_counts, p1[last])
-    return np.log(_order(keys, counts.astype(float), p2[after]))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        waiting: dict[str, list[np.ndarray]] = {}
+        size = 0
+        for language, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            chars = characters(text.as_py() or "")
+            waiting.setdefault(language, []).append(chars)
+            size += len(chars)
+            if size > COUNTED_AT_ONCE:
+                yield from (_counted(*x) for x in waiting.items())
+                waiting, size = {}, 0
+        yield from (_counted(*x) for x in waiting.items())
 
 
-def _language(lang: str | None, known: frozenset[str]) -> str:
-    return lang if lang in known else OTHER
+def count_runs(docs: DataFrame) -> DataFrame:
+    """How often each run of characters occurs in each language: language, hash, c0 to c4 (code points), n."""
+    schema = f"language string, hash long, {', '.join(f'{c} int' for c in CHARACTERS)}, n long"
+    return docs.select("language", "text").mapInArrow(_runs, schema).groupBy("language", "hash", *CHARACTERS).agg(F.sum("n").alias("n"))
 
 
-def _trigrams(batches: Iterator[pa.RecordBatch], known: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
-    waiting: dict[str, list[np.ndarray]] = {}
+def _with_discounts(level: DataFrame) -> DataFrame:
+    """Add the modified Kneser-Ney discounts d1, d2 and d3 (for three or more) of each language."""
+    seen = level.groupBy("language").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
+    y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+    found = [i - (i + 1) * y * F.try_divide(f"n{i + 1}", f"n{i}") for i in range(1, 4)]
+    discounts = [
+        F.coalesce(F.least(F.greatest(d, F.lit(0.1)), F.lit(i - 0.05)), F.lit(usual)).alias(f"d{i}")
+        for i, (d, usual) in enumerate(zip(found, (0.5, 0.75, 0.9), strict=True), 1)
+    ]
+    return level.join(F.broadcast(seen.select("language", *discounts)), "language")
 
-    def add(lang: str) -> None:
-        own = counts.setdefault(lang, np.zeros(1 << 3 * KEY_BITS, np.int64))
-        own += np.bincount(np.concatenate(waiting.pop(lang)), minlength=len(own))
 
-    for batch in batches:
-        sizes: dict[str, int] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            lang = _language(lang, known)
-            waiting.setdefault(lang, []).append(trigram_keys((text.as_py() or "").encode()))
-            sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
-            if sizes[lang] > COUNTED_AT_ONCE:
-                add(lang)
-                sizes[lang] = 0
-        for lang in list(waiting):
-            add(lang)
-    for lang, own in counts.items():
-        keys = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys, pa.int64()), pa.array(own[keys])], ["lang", "key", "n"])
+def _discount(n: Column) -> Column:
+    return F.when(n <= 0, 0.0).when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Add to counted runs the probability ``p`` of the last character after the others, and ``p_others``.
+
+    ``p_others`` is that probability with one occurrence of the run less.  Shorter runs, to which rare ones fall back,
+    count once for each character found before them.
+    """
+    levels = [counts]
+    for k in range(1, ORDER):
+        levels.append(levels[-1].groupBy("language", *CHARACTERS[k:]).agg(F.count("*").alias("n")))
+    shorter = None
+    for k in reversed(range(ORDER)):
+        level = _with_discounts(levels[k])
+        if shorter is None:
+            level = level.withColumns({"lower": F.lit(1 / 0x110000), "lower_others": F.lit(1 / 0x110000)})
+        else:
+            level = level.join(shorter, ["language", *CHARACTERS[k + 1 :]])
+        n, after = F.col("n"), Window.partitionBy("language", *CHARACTERS[k:-1])
+        level = level.withColumns({"total": F.sum("n").over(after), "spare": F.sum(_discount(n)).over(after)})
+        p = (n - _discount(n) + F.col("spare") * F.col("lower")) / F.col("total")
+        # The last occurrence of a run takes one from the count of the shorter run, too.
+        lower = F.when(n == 1, F.col("lower_others")).otherwise(F.col("lower"))
+        spare = F.col("spare") - _discount(n) + _discount(n - 1)
+        others = F.when(F.col("total") > 1, (n - 1 - _discount(n - 1) + spare * lower) / (F.col("total") - 1)).otherwise(lower)
+        if k:
+            shorter = level.select("language", *CHARACTERS[k:], p.alias("lower"), others.alias("lower_others"))
+    return level.select(*counts.columns, p.alias("p"), others.alias("p_others"))
+
+
+@lru_cache(maxsize=1)
+def _model(path: str) -> tuple[np.ndarray, np.ndarray]:
+    files, base = arrow_fs.FileSystem.from_uri(path)
+    table = pa_dataset.dataset(base, filesystem=files, format="parquet").to_table()
+    keys = table["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table["log_p"].to_numpy()[order]
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -121,29 +161,35 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
-def log_perplexity(logs: np.ndarray) -> float:
-    """Median over blocks of about ``BLOCK`` trigrams, so that a quotation in a text does not decide."""
-    edges = np.linspace(0, len(logs), max(1, len(logs) // BLOCK) + 1).astype(np.int64)
-    return -float(np.median(np.add.reduceat(logs, edges[:-1], dtype=np.float64) / np.diff(edges)))
+def word_starts(chars: np.ndarray) -> np.ndarray:
+    """Where each word has its first letter; a word lies between spaces and has a character besides ASCII punctuation."""
+    inside = np.flatnonzero(_IN_WORD[np.minimum(chars, 128)])
+    return inside[np.diff(np.cumsum(chars == 32)[inside], prepend=-1) > 0]
+
+
+def log_perplexity(logs: np.ndarray, words: np.ndarray) -> float:
+    """Negative log-probability of a word: the median over blocks of about ``BLOCK`` words, so that a quotation does not decide.
+
+    ``words`` tells where each word begins in ``logs``.
+    """
+    edges = np.linspace(0, len(words), max(1, len(words) // BLOCK) + 1).astype(np.int64)
+    starts = np.append(0, words[edges[1:-1]])
+    return -float(np.median(np.add.reduceat(logs, starts, dtype=np.float64) / np.maximum(np.diff(edges), 1)))
 
 
-def _scored(batches: Iterator[pa.RecordBatch], known: frozenset[str], model) -> Iterator[pa.RecordBatch]:
-    tables: dict[str, np.ndarray] = {}
+def _scored(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        langs, rows = [], []
-        for lang, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-            lang, text = _language(lang, known), text.as_py()
-            if lang not in tables:
-                keys, logs = model.value[lang]
-                tables[lang] = np.zeros(1 << 3 * KEY_BITS, np.float32)
-                tables[lang][keys] = logs
-            found = tables[lang][trigram_keys((text or "").encode())]
-            langs.append(lang)
-            rows.append((*text_counts(text), len(found), log_perplexity(found)))
-        columns = list(zip(*rows, strict=True)) or [()] * 7
+        keys, logs = _model(model)
+        rows = []
+        for language, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+            text = text.as_py()
+            chars = characters(text or "")
+            found = logs[np.searchsorted(keys, run_hashes(chars, language))]
+            rows.append((*text_counts(text), log_perplexity(found, word_starts(chars[ORDER - 1 :]))))
+        columns = list(zip(*rows, strict=True)) or [()] * 6
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(langs, pa.string()), *(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.float64())],
-            ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_scored", "log_perplexity"],
+            [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.float64())],
+            ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
         )
 
 
@@ -154,28 +200,22 @@ def quality_rules(docs: DataFrame, slack: float = SLACK, deviations: float = DEV
     ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` lines that repeat an earlier one, and
     ``n_repeat_words`` words in five-word windows that occur twice or more.  ``base_failed`` marks documents with
     fewer than ten words or over 20% repeated ones; ``kept`` is false for these and for those whose perplexity is
-    outside the band of their language.  A null text counts as empty; a null or rare language shares one model.
+    outside the band of their language.  A null text counts as empty, a null language as one of its own.
     ``docs`` needs a unique doc_id, text and lang.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    common = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    known = frozenset(r["lang"] for r in common)
-    counted = docs.select("lang", "text").mapInArrow(lambda b: _trigrams(b, known), "lang string, key long, n long")
-    counted = counted.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
-    model = {}
-    for lang, own in counted.groupby("lang"):
-        own = own.sort_values("key")
-        model[lang] = own["key"].to_numpy(), kneser_ney(own["key"].to_numpy(), own["n"].to_numpy()).astype(np.float32)
-    held = spark.sparkContext.broadcast(model)
-    schema = "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_scored long, log_perplexity double"
-    rows = docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(lambda b: _scored(b, known, held), schema)
-    rows = saved(spark, rows, "quality")
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("language"), "text")
+    model = storage.fresh_dir(spark, "language-model")
+    runs_found = kneser_ney(saved(spark, count_runs(docs), "character-runs"))
+    runs_found.select("hash", F.log("p_others").cast("float").alias("log_p")).write.parquet(model)
+    schema = "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+    rows = saved(spark, docs.mapInArrow(lambda b: _scored(b, model), schema), "quality")
 
     usable = rows.where("n_words >= 10")
     middle = usable.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
-    off = usable.join(F.broadcast(middle), "language").withColumn("off", F.abs(F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_scored"))
+    off = usable.join(F.broadcast(middle), "language").withColumn("off", F.abs(F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_words"))
     spread = off.groupBy("language", "middle").agg((1.4826 * F.percentile_approx("off", 0.5, 10_000)).alias("spread"))
-    allowed = F.lit(slack) * F.col("middle") + F.lit(deviations) * F.col("spread") / F.sqrt("n_scored")
+    allowed = F.lit(slack) * F.col("middle") + F.lit(deviations) * F.col("spread") / F.sqrt(F.greatest("n_words", F.lit(1)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         rows.join(F.broadcast(spread), "language", "left")

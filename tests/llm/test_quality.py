@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from scorelane.llm.quality import KEY_BITS, kneser_ney, quality_rules, text_counts, trigram_keys
+from scorelane.llm.quality import count_runs, kneser_ney, quality_rules, text_counts
 
 # Made-up texts with unusual white space, repeated lines and symbols.
 TEXTS = [None, "", " \n\t", "a b c d e a b c d e f", "x\u00a0y #1 <b>|&", "same line\nsame line\n\nsame line \n", "a " * 40, "é 😀\x0bz\x1cq", "one two three four five six seven " * 3]
@@ -31,11 +31,19 @@ def test_counts(spark, small):
         assert text_counts(text) == plain_counts(text), text and text[:80]
 
 
-def test_model_leaves_little_for_unseen_trigrams():
-    keys, counts = np.unique(trigram_keys(b"the cat sat on the mat and the dog ate the cat food " * 5), return_counts=True)
-    p = np.exp(kneser_ney(keys, counts))
-    total = np.bincount(np.unique(keys >> KEY_BITS, return_inverse=True)[1], p)
-    assert (p > 0).all() and (total <= 1 + 1e-9).all() and total.mean() > 0.7
+def test_model_leaves_little_for_unseen_trigrams(spark):
+    text = "the cat sat on the mat and the dog ate the cat food " * 5
+    rows = kneser_ney(count_runs(spark.createDataFrame([("en", text)], "language string, text string"))).toPandas()
+    total = rows.groupby(["c0", "c1", "c2", "c3"])["p"].sum()
+    assert (rows["p"] > 0).all() and (total <= 1 + 1e-9).all() and total.mean() > 0.7
+
+
+def test_runs_are_whole_characters_of_any_script(spark):
+    texts = [("ru", "дом"), ("ru", "ДОМ"), ("zh", "房子"), ("ja", "房子"), ("ja", "房\t子")]
+    rows = count_runs(spark.createDataFrame(texts, "language string, text string")).collect()
+    expected = Counter((lang, s[i : i + 5]) for lang, t in texts for s in ["    " + t.replace("\t", " ") + " "] for i in range(len(s) - 4))
+    assert {(r["language"], "".join(chr(r[f"c{i}"]) for i in range(5))): r["n"] for r in rows} == expected
+    assert len({r["hash"] for r in rows}) == len(expected)
 
 
 def test_junk_is_rejected_and_clean_text_kept(spark, small):
