@@ -222,3 +222,11 @@ def test_mlp_fits_agree_across_processes(spark, tiny):
     assert runs[0] == runs[1]
     here = clinical.train_mlp_model(clinical.split_rows(spark, tiny))
     assert [tuple(w) for w in inspect.mlp_weights(here)] == runs[0]
+
+
+def test_trees_are_fitted_on_all_rows_as_weighted_bins(spark):
+    rows = spark.range(20_000).selectExpr("id % 3 * 1.0 as few", "pow(id % 9973, 2) as many", "id % 7 * 1.0 as y")
+    binned = estimators.binned_rows(rows, ["few", "many"], "y", 8).toPandas()
+    assert len(binned) <= 24 and set(binned["few"]) == {0.0, 1.0, 2.0} and binned["many"].nunique() == 8
+    assert binned["n_rows"].sum() == 20_000
+    assert abs((binned["n_rows"] * binned["y"]).sum() - sum(i % 7 for i in range(20_000))) < 1e-6
