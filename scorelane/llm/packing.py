@@ -1,12 +1,13 @@
 """Pack tokenised documents into as few fixed-length sequences as possible.
 
 The pieces' lengths form a histogram of at most ``capacity`` entries, whatever the
-corpus holds.  A configuration is a set of lengths that fit one sequence.  The linear
-program over all configurations (cover every length, use the fewest sequences) is
-solved by multiplicative weights: lengths covered least so far weigh most, and a
-knapsack dynamic program finds the configuration of the greatest weight.  Whole copies
-of the configurations are taken, and what rounding leaves is packed largest first.
-Spark then numbers the pieces of each length and looks up their places in that plan.
+corpus holds.  A configuration is a set of lengths that fit one sequence.  A knapsack
+dynamic program prices every room in a sequence by the lengths still to be packed, those
+packed least so far being worth most.  By these prices a configuration is built around
+each length in turn, and copies of those that leave no room are taken until nearly all
+tokens have their place, so that the mixture of lengths lasts.  The small rest is packed
+largest first.  Spark then numbers the pieces of each length and looks up their places in
+that plan.
 """
 
 from __future__ import annotations
@@ -25,48 +26,66 @@ from scorelane.llm.tables import saved
 from scorelane.llm.tokens import encoded, in_slices
 from scorelane.sources.tables import load_table
 
-#: Configurations priced; more come closer to the optimum.
-STEPS = 150
+#: Times that the lengths are priced anew while all tokens are packed; more come closer to the optimum.
+PRICINGS = 40
+#: Share of the tokens that is left for packing largest first.
+REST = 0.1
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """Counts by index into ``lengths`` (ascending) that fit ``capacity`` and have the greatest total price."""
-    best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def room_values(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
+    """The greatest total worth of ``lengths`` (ascending, each as often as wanted) that fit each room from 0 to ``capacity``."""
+    best = np.zeros(capacity + 1)
     fits = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(int(lengths[0]), capacity + 1):
-        value = prices[: fits[room]] + best[room - lengths[: fits[room]]]
-        i = int(value.argmax())
-        if value[i] > best[room - 1]:
-            best[room], pick[room] = value[i], i
-        else:
-            best[room] = best[room - 1]
+        best[room] = max(best[room - 1], (worth[: fits[room]] + best[room - lengths[: fits[room]]]).max())
+    return best
+
+
+def configuration(first: int, lengths: np.ndarray, left: np.ndarray, worth: np.ndarray, best: np.ndarray) -> dict[int, int]:
+    """Counts by index into ``lengths``: the length ``first`` and, of the pieces ``left``, those worth most beside it."""
+    left, room, i = left.copy(), len(best) - 1, first
     counts: dict[int, int] = {}
-    room = capacity
-    while room > 0:
-        i = int(pick[room])
-        if i < 0:
-            room -= 1
-        else:
-            counts[i] = counts.get(i, 0) + 1
-            room -= int(lengths[i])
-    return counts
-
-
-def fractional_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how often to use each, so that all together cover about ``demand``."""
-    covered, chosen, rate = np.zeros(len(lengths)), [], 12.0
-    for _ in range(steps):
-        weight = np.exp(-rate * (covered / demand - (covered / demand).min()))
-        counts = best_configuration(lengths, weight * lengths / weight.max() + 1e-9 * lengths, capacity)
-        index, each = np.fromiter(counts, int), np.fromiter(counts.values(), float)
-        amount = (demand[index] / each).min() / 4
-        covered[index] += amount * each
-        chosen.append((counts, amount))
-    scale = 1 / max(1.0, (covered / demand).max())
-    return [(counts, amount * scale) for counts, amount in chosen]
-
-
-def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = STEPS) -> list[tuple[list[int], int]]:
+    while True:
+        counts[i] = counts.get(i, 0) + 1
+        left[i] -= 1
+        room -= int(lengths[i])
+        fits = int(np.searchsorted(lengths, room, side="right"))
+        if not left[:fits].any():
+            return counts
+        i = int(np.where(left[:fits] > 0, worth[:fits] + best[room - lengths[:fits]], -1).argmax())
+
+
+def full_sequences(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Configurations as full as any can be, and copies of each, for all but about ``REST`` of the tokens."""
+    left, total = demand.copy(), int(lengths @ demand)
+    chosen: dict[tuple[tuple[int, int], ...], int] = {}
+    waiting = total
+    while waiting > REST * total:
+        open_ = np.flatnonzero(left)
+        sizes, share, before = lengths[open_], left[open_] / demand[open_], waiting
+        # The extra worth of a whole sequence is below that of one token, so it decides between equally full ones only.
+        worth = sizes * (1 + (share + 0.1 * sizes / capacity) / (4 * capacity))
+        best = room_values(sizes, worth, capacity)
+        for first in np.argsort(-share * sizes, kind="stable"):
+            if not left[open_[first]]:
+                continue
+            counts = configuration(int(first), sizes, left[open_], worth, best)
+            if sum(int(sizes[i]) * n for i, n in counts.items()) < int(best[capacity]):
+                continue
+            copies = -(-min(int(left[open_[i]]) // n for i, n in counts.items()) // 4)
+            for i, n in counts.items():
+                left[open_[i]] -= n * copies
+                waiting -= int(sizes[i]) * n * copies
+            key = tuple(sorted((int(open_[i]), n) for i, n in counts.items()))
+            chosen[key] = chosen.get(key, 0) + copies
+            if waiting <= before - total / PRICINGS:
+                break
+        if waiting == before:
+            break
+    return [(dict(key), copies) for key, copies in chosen.items()]
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """(lengths in one sequence, number of such sequences) that hold exactly the pieces of ``histogram``."""
     lengths = np.array(sorted(histogram), dtype=np.int64)
     if not len(lengths):
@@ -75,14 +94,12 @@ def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = STEPS)
     plan = []
 
     def take(counts: dict[int, int], copies: int) -> None:
-        if copies > 0:
-            for i, n in counts.items():
-                left[i] -= n * copies
-            plan.append(([int(lengths[i]) for i, n in counts.items() for _ in range(n)], copies))
+        for i, n in counts.items():
+            left[i] -= n * copies
+        plan.append(([int(lengths[i]) for i, n in counts.items() for _ in range(n)], copies))
 
-    by_fill = sorted(fractional_plan(lengths, left.astype(float), capacity, steps), key=lambda x: -sum(lengths[i] * n for i, n in x[0].items()))
-    for counts, amount in by_fill:
-        take(counts, min(int(amount), *(int(left[i]) // n for i, n in counts.items())))
+    for counts, copies in full_sequences(lengths, left, capacity):
+        take(counts, copies)
     while (open_ := np.flatnonzero(left)).size:
         counts, room, top = {}, capacity, len(open_)
         while (top := min(top, int(np.searchsorted(lengths[open_], room, side="right")))) > 0:

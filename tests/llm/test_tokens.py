@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from scorelane.llm.packing import pack_documents, plan_sequences
+from scorelane.llm.packing import full_sequences, pack_documents, plan_sequences
 from scorelane.llm.sharding import minimax_cuts, shard_documents
 from scorelane.llm.token_counts import token_counts
 
@@ -76,6 +76,15 @@ def test_plan_is_optimal_where_the_optimum_is_known():
     assert plan_sequences({}, 100) == [] and plan_sequences({100: 3}, 100) == [([100], 3)]
 
 
+def test_full_configurations_pack_nearly_all_tokens():
+    lengths, demand = np.unique(np.random.default_rng(4).geometric(1 / 60, 3000).clip(1, 512), return_counts=True)
+    chosen = full_sequences(lengths, demand, 512)
+    assert all(sum(int(lengths[i]) * n for i, n in counts.items()) == 512 for counts, _ in chosen)
+    assert 512 * sum(copies for _, copies in chosen) >= 0.85 * (lengths @ demand)
+    plan = plan_sequences(dict(zip(lengths.tolist(), demand.tolist(), strict=True)), 512)
+    assert sum(copies for _, copies in plan) <= (lengths @ demand) / 512 + 2
+
+
 def test_cuts_are_the_best_contiguous_ones():
     rng = np.random.default_rng(2)
     for _ in range(60):
