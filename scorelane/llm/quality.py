@@ -15,7 +15,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as pa_dataset
 import xxhash
 from pyarrow import fs as arrow_fs
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from scorelane import storage
 from scorelane.llm.tables import saved
-from scorelane.llm.words import runs, word_hashes
+from scorelane.llm.tokens import in_slices
+from scorelane.llm.words import runs
 from scorelane.sources.tables import load_table
 
 #: Characters in a run; the last one is predicted from the others.
@@ -32,6 +35,8 @@ ORDER = 5
 CHARACTERS = [f"c{i}" for i in range(ORDER)]
 #: Characters that a task gathers before it counts their runs.
 COUNTED_AT_ONCE = 4_000_000
+#: Bytes of text that are scored together, unless one text is longer.
+SCORED_AT_ONCE = 2 << 20
 #: Words in a block; a document's perplexity is the median of its blocks'.
 BLOCK = 16
 #: A document may be off the median of its language by this share of log-perplexity ...
@@ -136,35 +141,59 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _model(path: str) -> tuple[np.ndarray, np.ndarray]:
+def _model(path: str) -> tuple[pd.Index, np.ndarray]:
     files, base = arrow_fs.FileSystem.from_uri(path)
     table = pa_dataset.dataset(base, filesystem=files, format="parquet").to_table()
-    keys = table["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table["log_p"].to_numpy()[order]
-
-
-def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
-    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of a text."""
-    text = text or ""
-    data = text.encode()
-    words = data.split()
-    chars = len(text) - len(data) + len(data.translate(None, _SPACE))
-    symbols = len(data) - len(data.translate(None, _SYMBOLS))
-    lines = [line for line in data.split(b"\n") if line.strip()]
-    windows, repeated = runs(word_hashes(words), 5), 0
-    ordered = np.sort(windows)
-    if (again := ordered[1:][ordered[1:] == ordered[:-1]]).size:
-        starts = np.flatnonzero(np.isin(windows, again))
-        covered = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + 5, minlength=len(words) + 1)
-        repeated = int(np.count_nonzero(np.cumsum(covered)))
-    return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
+    # An index finds a run by its hash, many times faster than a search among sorted ones.
+    return pd.Index(table["hash"].to_numpy()), table["log_p"].to_numpy()
+
+
+def text_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's words begin (and, last, where all end), and a number for each word, the same for equal words."""
+    split = pc.ascii_split_whitespace(texts)
+    bounds, words = split.offsets.to_numpy() - split.offsets[0].as_py(), split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    return before[bounds], words.filter(filled).dictionary_encode().indices.to_numpy()
+
+
+def repeated_words(bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each text, its words in five-word windows that occur twice or more in it."""
+    of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    windows = runs(words.astype(np.uint64), 5)
+    inside = np.flatnonzero(of[: len(windows)] == of[len(of) - len(windows) :])
+    keys = windows[inside] + of[inside].astype(np.uint64) * _FACTOR
+    starts = inside[pd.Series(keys).duplicated(keep=False).to_numpy()]
+    covered = np.zeros(len(words), bool)
+    for i in range(5):
+        covered[starts + i] = True
+    return np.bincount(of[covered], minlength=len(bounds) - 1)
+
+
+def count_texts(texts: pa.StringArray) -> list[np.ndarray]:
+    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each text; a null text counts as empty."""
+    texts = pc.fill_null(texts, "")
+    bounds, words = text_words(texts)
+    chars, symbols, lines = [], [], []
+    for text in texts.to_pylist():
+        data = text.encode()
+        chars.append(len(text) - len(data) + len(data.translate(None, _SPACE)))
+        symbols.append(len(data) - len(data.translate(None, _SYMBOLS)))
+        filled = [line for line in data.split(b"\n") if line.strip()]
+        lines.append(len(filled) - len(set(filled)))
+    return [np.diff(bounds), *(np.array(x, np.int64) for x in (chars, symbols, lines)), repeated_words(bounds, words)]
+
+
+def text_counts(text: str | None) -> tuple[int, ...]:
+    """The counts of a single text."""
+    return tuple(int(c[0]) for c in count_texts(pa.array([text], pa.string())))
 
 
 def word_starts(chars: np.ndarray) -> np.ndarray:
     """Where each word has its first letter; a word lies between spaces and has a character besides ASCII punctuation."""
-    inside = np.flatnonzero(_IN_WORD[np.minimum(chars, 128)])
-    return inside[np.diff(np.cumsum(chars == 32)[inside], prepend=-1) > 0]
+    inside = _IN_WORD[np.minimum(chars, 128)]
+    begins = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    return begins[np.diff(np.cumsum(chars == 32, dtype=np.int32)[begins], prepend=-1) > 0]
 
 
 def log_perplexity(logs: np.ndarray, words: np.ndarray) -> float:
@@ -178,19 +207,18 @@ def log_perplexity(logs: np.ndarray, words: np.ndarray) -> float:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    index, log_p = _model(model)
     for batch in batches:
-        keys, logs = _model(model)
-        rows = []
-        for language, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-            text = text.as_py()
-            chars = characters(text or "")
-            found = logs[np.searchsorted(keys, run_hashes(chars, language))]
-            rows.append((*text_counts(text), log_perplexity(found, word_starts(chars[ORDER - 1 :]))))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.float64())],
-            ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
-        )
+        for some in in_slices(batch, at_once=SCORED_AT_ONCE):
+            texts = [characters(text or "") for text in some.column("text").to_pylist()]
+            hashes = [run_hashes(t, language) for language, t in zip(some.column("language").to_pylist(), texts, strict=True)]
+            ends = np.cumsum([len(h) for h in hashes])
+            found = np.split(log_p[index.get_indexer(np.concatenate(hashes).view(np.int64))], ends[:-1]) if hashes else []
+            perplexity = [log_perplexity(logs, word_starts(t[ORDER - 1 :])) for logs, t in zip(found, texts, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [some.column("doc_id"), some.column("language"), *(pa.array(c, pa.int64()) for c in count_texts(some.column("text"))), pa.array(perplexity, pa.float64())],
+                ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
+            )
 
 
 def quality_rules(docs: DataFrame, slack: float = SLACK, deviations: float = DEVIATIONS) -> DataFrame:

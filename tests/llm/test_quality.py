@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from scorelane.llm.quality import count_runs, kneser_ney, quality_rules, text_counts
+from scorelane.llm.quality import count_runs, count_texts, kneser_ney, quality_rules, text_counts
 
 # Made-up texts with unusual white space, repeated lines and symbols.
 TEXTS = [None, "", " \n\t", "a b c d e a b c d e f", "x\u00a0y #1 <b>|&", "same line\nsame line\n\nsame line \n", "a " * 40, "é 😀\x0bz\x1cq", "one two three four five six seven " * 3]
@@ -31,6 +32,12 @@ def test_counts(spark, small):
         assert text_counts(text) == plain_counts(text), text and text[:80]
 
 
+def test_texts_counted_together_do_not_repeat_each_other():
+    texts = pa.array([*TEXTS, "one two three four five", "one two three four five", *reversed(TEXTS)])
+    assert list(zip(*(c.tolist() for c in count_texts(texts)), strict=True)) == [plain_counts(t) for t in texts.to_pylist()]
+    assert [len(c) for c in count_texts(texts[:0])] == [0] * 5
+
+
 def test_model_leaves_little_for_unseen_trigrams(spark):
     text = "the cat sat on the mat and the dog ate the cat food " * 5
     rows = kneser_ney(count_runs(spark.createDataFrame([("en", text)], "language string, text string"))).toPandas()
