@@ -316,7 +316,20 @@ def progress_table(spark: SparkSession, reports: list[tuple]) -> DataFrame:
     return spark.createDataFrame(reports, schema).filter("n_input > 0")
 
 
-def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+#: Micro-batches in which a report drains a folder log of many files.
+REPORTED_BATCHES = 40
+
+
+def files_per_report(spark: SparkSession, source: topics.TopicSource, batches: int = REPORTED_BATCHES) -> int:
+    """How many files a micro-batch takes so that about ``batches`` drain the log: one, unless there are more files.
+
+    Each micro-batch has a fixed cost, and one file keeps few cores busy.
+    """
+    names = [name for name, _ in storage.list_dir(spark, source.path)]
+    return max(1, -(-sum(not name.startswith(("_", ".")) for name in names) // batches))
+
+
+def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Drain the clinical topic through its scoring stream and report each micro-batch's size and speed.
 
     ``n_input`` is what the source read: on a log shared by several topics it
@@ -324,7 +337,8 @@ def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int =
     """
     job = build_job(spark, data_dir, "stream_logistic")
     paths = RunPaths(storage.fresh_dir(spark, "stream-throughput"))
-    source = replace(log_source(data_dir, job.spec.topic), max_files_per_trigger=files_per_batch)
+    source = log_source(data_dir, job.spec.topic)
+    source = replace(source, max_files_per_trigger=files_per_batch or files_per_report(spark, source))
     reports = ProgressReports()
     spark.streams.addListener(reports)
     try:
