@@ -350,14 +350,15 @@ def stream_throughput(spark: SparkSession, data_dir: str, files_per_batch: int |
     return progress_table(spark, reports.of(str(query.runId)))
 
 
-def evaluate_stream_latency(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def evaluate_stream_latency(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per micro-batch of the clinical scoring stream, the seconds from a message's broker time to its processing time.
 
     The figures come from the scored records inside each micro-batch, so every batch with a valid record has its row.
     """
     job = build_job(spark, data_dir, "stream_logistic")
     paths = RunPaths(storage.fresh_dir(spark, "stream-latency"))
-    source = replace(log_source(data_dir, job.spec.topic), max_files_per_trigger=files_per_batch)
+    source = log_source(data_dir, job.spec.topic)
+    source = replace(source, max_files_per_trigger=files_per_batch or files_per_report(spark, source))
     records = topics.read_records_stream(spark, source, "earliest", paths.checkpoint)
     scoring.start_scoring_stream(spark, job, records, scoring.LatencySink(paths.out), paths.checkpoint, paths.dead, available_now=True).awaitTermination()
     figures = "batch_id long, agent_timestamp string, n_messages long, oldest timestamp, newest timestamp, min_latency double, mean_latency double, max_latency double"
