@@ -33,8 +33,8 @@ from scorelane.sources.tables import load_table
 #: Characters in a run; the last one is predicted from the others.
 ORDER = 5
 CHARACTERS = [f"c{i}" for i in range(ORDER)]
-#: Characters that a task gathers before it counts their runs.
-COUNTED_AT_ONCE = 4_000_000
+#: Characters that a task gathers before it counts their runs; each takes about 40 bytes of a worker's memory meanwhile.
+COUNTED_AT_ONCE = 2_000_000
 #: Bytes of text that are scored together, unless one text is longer.
 SCORED_AT_ONCE = 2 << 20
 #: Words in a block; a document's perplexity is the median of its blocks'.
@@ -65,13 +65,12 @@ def run_hashes(chars: np.ndarray, language: str) -> np.ndarray:
 
 
 def _counted(language: str, texts: list[np.ndarray]) -> pa.RecordBatch:
-    hashes = [run_hashes(t, language) for t in texts]
-    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    coded = pa.array(np.concatenate([run_hashes(t, language) for t in texts])).dictionary_encode()
     codes = coded.indices.to_numpy()
     # Codes ascend in the order of first appearance.
-    first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-    first += (ORDER - 1) * np.searchsorted(np.cumsum([len(h) for h in hashes]), first, side="right")
-    chars = np.concatenate(texts).astype(np.int32)
+    first = np.searchsorted(np.maximum.accumulate(codes), np.arange(len(coded.dictionary), dtype=codes.dtype))
+    first += (ORDER - 1) * np.searchsorted(np.cumsum([len(t) - ORDER + 1 for t in texts]), first, side="right")
+    chars = np.concatenate(texts).view(np.int32)
     columns = [pa.array(coded.dictionary.to_numpy().view(np.int64)), *(pa.array(chars[first + i]) for i in range(ORDER)), pa.array(np.bincount(codes))]
     return pa.RecordBatch.from_arrays([pa.array([language] * len(first), pa.string()), *columns], ["language", "hash", *CHARACTERS, "n"])
 
@@ -88,6 +87,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from (_counted(*x) for x in waiting.items())
                 waiting, size = {}, 0
         yield from (_counted(*x) for x in waiting.items())
+    # Workers live on after a task, and the next ones need the room.
+    pa.default_memory_pool().release_unused()
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
@@ -219,6 +220,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
                 [some.column("doc_id"), some.column("language"), *(pa.array(c, pa.int64()) for c in count_texts(some.column("text"))), pa.array(perplexity, pa.float64())],
                 ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
             )
+    pa.default_memory_pool().release_unused()
 
 
 def quality_rules(docs: DataFrame, slack: float = SLACK, deviations: float = DEVIATIONS) -> DataFrame:

@@ -21,7 +21,7 @@ import regex
 #: Distinct pre-tokens whose ids a worker keeps; frequent ones come early, so later ones are encoded anew.
 KEPT_WORDS = 1 << 20
 #: Bytes of text that are split together, unless one text is longer.
-SPLIT_AT_ONCE = 8 << 20
+SPLIT_AT_ONCE = 2 << 20
 
 # Characters that lower-casing and Unicode composition treat alike in Arrow and in the tokenizer.
 _PLAIN = r"\t-\r -~\x{a0}-\x{12f}\x{131}-\x{24f}\x{2010}-\x{2027}\x{2030}-\x{205e}\x{20ac}"

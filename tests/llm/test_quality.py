@@ -1,12 +1,13 @@
 """Text counts against plain Python, the language model's probabilities, and verdicts on known junk."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from scorelane.llm.quality import count_runs, count_texts, kneser_ney, quality_rules, text_counts
+from scorelane.llm.quality import _runs, count_runs, count_texts, kneser_ney, quality_rules, text_counts
 
 # Made-up texts with unusual white space, repeated lines and symbols.
 TEXTS = [None, "", " \n\t", "a b c d e a b c d e f", "x\u00a0y #1 <b>|&", "same line\nsame line\n\nsame line \n", "a " * 40, "é 😀\x0bz\x1cq", "one two three four five six seven " * 3]
@@ -53,6 +54,17 @@ def test_runs_are_whole_characters_of_any_script(spark):
     assert len({r["hash"] for r in rows}) == len(expected)
 
 
+def test_counting_many_texts_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"language": ["en"] * 60, "text": ["one two three four " * 5_000] * 60})
+    tracemalloc.start()
+    try:
+        counted = sum(batch.column(7).to_numpy().sum() for batch in _runs(iter([texts])))
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    assert counted == 60 * (19 * 5_000 + 1)
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
     # Made-up junk: random letters.
