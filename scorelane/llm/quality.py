@@ -33,7 +33,7 @@ from scorelane.sources.tables import load_table
 #: Characters in a run; the last one is predicted from the others.
 ORDER = 5
 CHARACTERS = [f"c{i}" for i in range(ORDER)]
-#: Characters that a task gathers before it counts their runs; each takes about 40 bytes of a worker's memory meanwhile.
+#: Characters that a task gathers before it counts their runs; each takes about 20 bytes of a worker's memory meanwhile.
 COUNTED_AT_ONCE = 2_000_000
 #: Bytes of text that are scored together, unless one text is longer.
 SCORED_AT_ONCE = 2 << 20
