@@ -12,7 +12,6 @@ debris such as symbols or shouting, below for text that says the same over and o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ CHARACTERS = [f"c{i}" for i in range(ORDER)]
 #: Characters that a task gathers before it counts their runs; each takes about 20 bytes of a worker's memory meanwhile.
 COUNTED_AT_ONCE = 2_000_000
 #: Bytes of text that are scored together, unless one text is longer.
-SCORED_AT_ONCE = 2 << 20
+SCORED_AT_ONCE = 1 << 20
 #: Words in a block; a document's perplexity is the median of its blocks'.
 BLOCK = 16
 #: A document may be off the median of its language by this share of log-perplexity ...
@@ -141,7 +140,6 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return level.select(*counts.columns, p.alias("p"), others.alias("p_others"))
 
 
-@lru_cache(maxsize=1)
 def _model(path: str) -> tuple[pd.Index, np.ndarray]:
     files, base = arrow_fs.FileSystem.from_uri(path)
     table = pa_dataset.dataset(base, filesystem=files, format="parquet").to_table()
@@ -208,6 +206,7 @@ def log_perplexity(logs: np.ndarray, words: np.ndarray) -> float:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    # Each task reads the model anew: a worker that kept it would carry it through all later steps.
     index, log_p = _model(model)
     for batch in batches:
         for some in in_slices(batch, at_once=SCORED_AT_ONCE):
@@ -220,6 +219,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
                 [some.column("doc_id"), some.column("language"), *(pa.array(c, pa.int64()) for c in count_texts(some.column("text"))), pa.array(perplexity, pa.float64())],
                 ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
             )
+    del index, log_p
     pa.default_memory_pool().release_unused()
 
 

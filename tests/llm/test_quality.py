@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from scorelane.llm.quality import _runs, count_runs, count_texts, kneser_ney, quality_rules, text_counts
+from scorelane.llm.quality import _runs, _scored, count_runs, count_texts, kneser_ney, quality_rules, text_counts
 
 # Made-up texts with unusual white space, repeated lines and symbols.
 TEXTS = [None, "", " \n\t", "a b c d e a b c d e f", "x\u00a0y #1 <b>|&", "same line\nsame line\n\nsame line \n", "a " * 40, "é 😀\x0bz\x1cq", "one two three four five six seven " * 3]
@@ -65,6 +66,18 @@ def test_counting_many_texts_takes_little_memory():
     assert counted == 60 * (19 * 5_000 + 1)
 
 
+def test_scoring_leaves_no_model_behind(tmp_path):
+    n = 1_000_000
+    pq.write_table(pa.table({"hash": np.arange(n), "log_p": np.full(n, -1, np.float32)}), tmp_path / "part-0.parquet")
+    docs = pa.RecordBatch.from_pydict({"doc_id": [1], "language": ["en"], "text": ["one two three four"]})
+    tracemalloc.start()
+    try:
+        assert [batch.num_rows for batch in _scored(iter([docs]), tmp_path.as_uri())] == [1]
+        assert tracemalloc.get_traced_memory()[0] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
     # Made-up junk: random letters.
